@@ -8,17 +8,20 @@ write it first and return it read back).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import metrics
+from cardlake.plans import cards, curation, feeds, metrics, restatements
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
-from cardlake.plans.tables import EXPORT, MERGED, curated, export_settings, read_table
+from cardlake.plans.tables import EXPORT, MERGED, RESTATED, curated, export_settings, read_table
 from cardlake.schema import TS, curated_schema
 from cardlake.settings import QualityRules
-from cardlake.sources.curated import scan_parquet_partitioned
+from cardlake.sources import curated as sink
+from cardlake.workspace import fresh_folder
 
 RULES = QualityRules()
 
@@ -128,21 +131,21 @@ def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the standard job on txn_export and return the written dataset."""
     settings = export_settings(spark, tables_dir, EXPORT)
     run_curation(spark, settings, RULES)
-    return scan_parquet_partitioned(spark, settings.output_path, curated_schema())
+    return sink.scan_parquet_partitioned(spark, settings.output_path, curated_schema())
 
 
 def curate_merged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard job on the feed whose time arrives as one text column."""
     settings = export_settings(spark, tables_dir, MERGED)
     run_curation(spark, settings, RULES)
-    return scan_parquet_partitioned(spark, settings.output_path, curated_schema())
+    return sink.scan_parquet_partitioned(spark, settings.output_path, curated_schema())
 
 
 def outlier_filter_toggle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard job with the z-score filter switched off."""
     settings = export_settings(spark, tables_dir, EXPORT, use_z_score_filter=False)
     run_curation(spark, settings, RULES)
-    return scan_parquet_partitioned(spark, settings.output_path, curated_schema())
+    return sink.scan_parquet_partitioned(spark, settings.output_path, curated_schema())
 
 
 # --- metrics over the published dataset -------------------------------------
@@ -255,3 +258,87 @@ def flag_multi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.flag_multi_state(deduplicated(spark, tables_dir))
 
 
+
+
+# --- card-level reports ---------------------------------------------------------
+
+def multi_state_card_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.multi_state_card_list(deduplicated(spark, tables_dir))
+
+
+def fast_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.fast_burst_sessions(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
+
+
+def flag_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flagged, _ = curation.curate_all_rules(export_rows(spark, tables_dir), RULES, use_z_score_filter=False)
+    return cards.flag_precision_recall(flagged)
+
+
+# --- the job with every declared rule ---------------------------------------------
+
+def curate_transactions_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    settings = export_settings(spark, tables_dir, EXPORT)
+    curation.run_curation_all_rules(spark, settings, RULES)
+    return sink.scan_parquet_partitioned(spark, settings.output_path, curated_schema(extra_flags=True))
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts entering and leaving each stage of the full-rules job, from its own run."""
+    settings = export_settings(spark, tables_dir, EXPORT)
+    run = curation.run_curation_all_rules(spark, settings, RULES)
+    return spark.createDataFrame(run.audits["stages"], "stage string, rows_in bigint, rows_out bigint")
+
+
+def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the standard job with a quarantine table beside the dataset and return that table."""
+    settings = export_settings(spark, tables_dir, EXPORT)
+    settings = replace(settings, quarantine_path=settings.output_path + "-quarantine")
+    curation.run_curation(spark, settings, RULES)
+    return spark.read.parquet(settings.quarantine_path)
+
+
+# --- sinks and scans ---------------------------------------------------------------
+
+def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated rows written partitioned by category, read back with the written schema."""
+    path = fresh_folder(spark, "sink")
+    sink.sink_parquet_partitioned(curation.curate(export_rows(spark, tables_dir), RULES), path, ["category"])
+    return sink.scan_parquet_partitioned(spark, path, curated_schema())
+
+
+def sink_compression(spark: SparkSession, tables_dir: str, codec: str = "snappy") -> DataFrame:
+    path = fresh_folder(spark, f"sink-{codec}")
+    sink.sink_parquet_partitioned(curation.curate(export_rows(spark, tables_dir), RULES), path,
+                                  ["category"], compression=codec)
+    return sink.scan_parquet_partitioned(spark, path, curated_schema())
+
+
+def scan_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published curated dataset read back with its schema."""
+    return curated(spark, tables_dir)
+
+
+# --- both feeds and corrections ------------------------------------------------------
+
+def dedup_across_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.dedup_across_feeds(export_rows(spark, tables_dir), read_table(spark, tables_dir, MERGED))
+
+
+def curate_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fresh_folder(spark, "curated-all-feeds")
+    rows = feeds.curate_all_feeds(export_rows(spark, tables_dir), read_table(spark, tables_dir, MERGED), RULES)
+    sink.sink_parquet_partitioned(rows, path, ["category"])
+    return sink.scan_parquet_partitioned(spark, path, curated_schema())
+
+
+def restated_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.restated_label_changes(export_rows(spark, tables_dir), read_table(spark, tables_dir, RESTATED), RULES)
+
+
+def upsert_restated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate txn_export into a fresh dataset, then merge the corrections into it in place."""
+    settings = export_settings(spark, tables_dir, EXPORT)
+    curation.run_curation(spark, settings, RULES)
+    winners = feeds.curated_restatements(read_table(spark, tables_dir, RESTATED), RULES)
+    return restatements.upsert_restated_transactions(spark, settings.output_path, winners)

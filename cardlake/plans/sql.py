@@ -179,3 +179,172 @@ CARD_FRAUD_PROFILE_SQL = (
     "min(trans_date_trans_time) AS first_time, max(trans_date_trans_time) AS last_time, "
     "CAST(count(DISTINCT merchant) AS BIGINT) AS merchants FROM curated GROUP BY cc_num"
 )
+
+_RAW_ORDER = ("ssn cc_num first last gender street city state zip lat long city_pop job dob acct_num "
+              "profile trans_num trans_date trans_time unix_time category amt is_fraud merchant "
+              "merch_lat merch_long").split()
+_TYPED_CTE = f"typed AS ({_typed_select('txn_export', False)})"
+_KEPT_CTE = f"{_TYPED_CTE}, kept AS (SELECT * FROM typed WHERE {_CRITICAL_OK})"
+_STATS = ("SELECT avg(amt) FILTER (WHERE isfinite(amt)) AS m, "
+          "stddev_samp(amt) FILTER (WHERE isfinite(amt)) AS sd FROM kept")
+_IN_BOUNDS = "isfinite(amt) AND (s.sd IS NULL OR s.sd = 0 OR (amt >= s.m - 3 * s.sd AND amt <= s.m + 3 * s.sd))"
+
+CAST_COLUMNS_SQL = "SELECT " + ", ".join(_TYPES[c](c) if c in _TYPES else c for c in _RAW_ORDER) + " FROM txn_export"
+MERGE_DATE_TIME_SQL = "SELECT " + ", ".join(
+    f"{_ts(chr(40) + 'trans_date || ' + chr(39) + ' ' + chr(39) + ' || trans_time' + chr(41))} AS trans_date_trans_time"
+    if c == "trans_date_trans_time" else c for c in _TYPED_ORDER
+) + " FROM txn_export"
+HOUR_OF_DAY_SQL = (f"WITH {_TYPED_CTE} SELECT trans_num, trans_date_trans_time, "
+                   "CAST(hour(trans_date_trans_time) AS INTEGER) AS hour_of_day FROM typed")
+DAY_OF_WEEK_SQL = (f"WITH {_TYPED_CTE} SELECT trans_num, trans_date_trans_time, "
+                   "coalesce(strftime(trans_date_trans_time, '%a'), 'Unknown') AS day_of_week FROM typed")
+TRANSACTION_PERIOD_SQL = (f"WITH {_TYPED_CTE}, enriched AS (SELECT *, {_ENRICH} FROM typed) "
+                          "SELECT trans_num, trans_date_trans_time, transaction_period FROM enriched")
+PERIOD_FROM_MAPPING_SQL = (f"WITH {_TYPED_CTE}, enriched AS (SELECT *, {_ENRICH} FROM typed) "
+                           "SELECT trans_num, trans_date_trans_time, hour_of_day, transaction_period FROM enriched")
+ENRICH_TIME_FEATURES_SQL = f"WITH {_TYPED_CTE} SELECT *, {_ENRICH} FROM typed"
+FILL_NULL_DEFAULTS_SQL = f"WITH {_TYPED_CTE} SELECT {_FILLED} FROM typed"
+DROP_NULL_CRITICAL_SQL = f"WITH {_KEPT_CTE} SELECT * FROM kept"
+NULL_DROP_AUDIT_SQL = (
+    f"WITH {_TYPED_CTE} SELECT CAST(count(*) AS BIGINT) AS rows_before, "
+    f"CAST(count_if({_CRITICAL_OK}) AS BIGINT) AS rows_after, "
+    f"CAST(count(*) - count_if({_CRITICAL_OK}) AS BIGINT) AS rows_dropped FROM typed"
+)
+COLUMN_MEAN_STDDEV_SQL = f"WITH {_KEPT_CTE} SELECT m AS mean, sd AS stddev FROM ({_STATS})"
+ZSCORE_OUTLIER_FILTER_SQL = (
+    f"WITH {_KEPT_CTE}, s AS ({_STATS}) SELECT kept.* FROM kept CROSS JOIN s WHERE {_IN_BOUNDS}"
+)
+ZSCORE_OUTLIER_MULTI_COLUMN_SQL = (
+    f"WITH {_KEPT_CTE}, s AS ({_STATS}), p AS (SELECT avg(city_pop) AS m, stddev_samp(city_pop) AS sd FROM kept) "
+    f"SELECT kept.* FROM kept CROSS JOIN s CROSS JOIN p WHERE {_IN_BOUNDS} AND city_pop IS NOT NULL "
+    "AND (p.sd IS NULL OR p.sd = 0 OR (city_pop >= p.m - 3 * p.sd AND city_pop <= p.m + 3 * p.sd))"
+)
+APPLY_NULL_POLICY_SQL = f"WITH {_KEPT_CTE} SELECT {_FILLED} FROM kept"
+APPLY_QUALITY_RULES_SQL = (
+    f"WITH {_KEPT_CTE}, filled AS (SELECT {_FILLED}, {_ENRICH} FROM kept), s AS ({_STATS}) "
+    f"SELECT filled.* FROM filled CROSS JOIN s WHERE {_IN_BOUNDS}"
+)
+DROP_INTERNAL_COLUMNS_SQL = "SELECT " + ", ".join(
+    c for c in _RAW_ORDER if c not in ("acct_num", "profile")) + " FROM txn_export"
+DEFAULT_PARTITION_VALUE_SQL = "SELECT " + ", ".join(
+    "CASE WHEN category IS NULL OR category = '' THEN 'desconhecido' ELSE category END AS category"
+    if c == "category" else c for c in _RAW_ORDER) + " FROM txn_export"
+
+_DEDUP_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST" for c in ["trans_date_trans_time"] + [c for c in _TYPED_ORDER if c not in ("trans_num", "trans_date_trans_time")]
+)
+
+
+def _dedup_cte(source: str, name: str = "dedup") -> str:
+    return (
+        f"{name}_ranked AS (SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY {_DEDUP_ORDER}) AS _rn "
+        f"FROM {source} WHERE trans_num IS NOT NULL), "
+        f"{name} AS (SELECT * EXCLUDE (_rn) FROM {name}_ranked WHERE _rn = 1 "
+        f"UNION ALL SELECT * FROM {source} WHERE trans_num IS NULL)"
+    )
+
+
+_DEDUP_CTE = f"{_KEPT_CTE}, {_dedup_cte('kept')}"
+DROP_DUPLICATE_TRANSACTIONS_SQL = f"WITH {_DEDUP_CTE} SELECT * FROM dedup"
+FLAG_HIGH_VALUE_SQL = (
+    f"WITH {_DEDUP_CTE} SELECT *, CASE WHEN amt > 10000 THEN 1 ELSE 0 END AS possible_fraud_high_value FROM dedup"
+)
+_GAPS = (
+    "gaps AS (SELECT *, CAST(epoch(trans_date_trans_time) - lag(epoch(trans_date_trans_time)) OVER "
+    "(PARTITION BY cc_num ORDER BY trans_date_trans_time, trans_num ASC NULLS LAST) AS BIGINT) AS time_diff "
+    "FROM dedup WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL "
+    "UNION ALL SELECT *, CAST(NULL AS BIGINT) FROM dedup WHERE trans_date_trans_time IS NULL OR cc_num IS NULL)"
+)
+FLAG_FAST_TRANSACTIONS_SQL = (
+    f"WITH {_DEDUP_CTE}, {_GAPS} SELECT *, "
+    "CASE WHEN time_diff < 10 THEN 1 ELSE 0 END AS possible_fraud_fast_transactions FROM gaps"
+)
+FLAG_MULTI_STATE_SQL = (
+    f"WITH {_DEDUP_CTE}, m AS (SELECT cc_num, count(DISTINCT state) AS n FROM dedup GROUP BY cc_num) "
+    "SELECT d.*, CASE WHEN m.n >= 2 THEN 1 ELSE 0 END AS possible_fraud_multi_state "
+    "FROM dedup d LEFT JOIN m ON d.cc_num = m.cc_num"
+)
+MULTI_STATE_CARD_LIST_SQL = (
+    f"WITH {_DEDUP_CTE} SELECT cc_num, list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS states, "
+    f"CAST(count(*) AS BIGINT) AS transactions, CAST(count_if({_FRAUD}) AS BIGINT) AS frauds "
+    "FROM dedup WHERE cc_num IS NOT NULL GROUP BY cc_num HAVING count(DISTINCT state) >= 2"
+)
+FAST_BURST_SESSIONS_SQL = (
+    f"WITH {_DEDUP_CTE}, {_GAPS}, runs AS (SELECT *, sum(CASE WHEN time_diff < 10 THEN 0 ELSE 1 END) OVER "
+    "(PARTITION BY cc_num ORDER BY trans_date_trans_time, trans_num ASC NULLS LAST ROWS UNBOUNDED PRECEDING) AS run "
+    "FROM gaps WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL) "
+    "SELECT cc_num, min(trans_date_trans_time) AS burst_start, max(trans_date_trans_time) AS burst_end, "
+    f"CAST(count(*) AS BIGINT) AS transactions, {_round2('sum(amt)')} AS total_amount, "
+    f"CAST(count_if({_FRAUD}) AS BIGINT) AS frauds FROM runs GROUP BY cc_num, run HAVING count(*) >= 2"
+)
+DUPLICATE_AUDIT_SQL = (
+    "WITH v AS (SELECT *, count(*) AS n FROM txn_export WHERE trans_num IS NOT NULL GROUP BY ALL) "
+    "SELECT trans_num, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS versions "
+    "FROM v GROUP BY trans_num HAVING sum(n) >= 2"
+)
+_MERGED_LAYOUT = ", ".join(
+    "trans_date || ' ' || trans_time AS trans_date_trans_time" if c == "trans_date_trans_time" else c
+    for c in _TYPED_ORDER
+)
+CROSS_FEED_CONFLICTS_SQL = (
+    f"WITH a AS (SELECT {_MERGED_LAYOUT}, 1 AS src FROM txn_export), "
+    f"b AS (SELECT {', '.join(_TYPED_ORDER)}, 2 AS src FROM txn_export_merged), "
+    "u AS (SELECT * FROM a UNION ALL SELECT * FROM b), "
+    f"v AS (SELECT {', '.join(_TYPED_ORDER)}, count_if(src = 1) AS na, count_if(src = 2) AS nb FROM u "
+    f"WHERE trans_num IS NOT NULL GROUP BY {', '.join(_TYPED_ORDER)}) "
+    "SELECT trans_num, CAST(sum(na) AS BIGINT) AS rows_export, CAST(sum(nb) AS BIGINT) AS rows_merged, "
+    "count(*) = 1 AS agree FROM v GROUP BY trans_num HAVING sum(na) > 0 AND sum(nb) > 0"
+)
+_DECLARED = [
+    ("ssn", "string"), ("cc_num", "string"), ("first", "string"), ("last", "string"), ("gender", "string"),
+    ("street", "string"), ("city", "string"), ("state", "string"), ("job", "string"), ("category", "string"),
+    ("merchant", "string"), ("zip", "integer"), ("city_pop", "integer"), ("unix_time", "integer"),
+    ("is_fraud", "integer"), ("lat", "double"), ("long", "double"), ("amt", "double"), ("merch_lat", "double"),
+    ("merch_long", "double"), ("trans_date_trans_time", "timestamp"),
+]
+
+
+def _fails(c: str, kind: str) -> str:
+    if kind == "integer":
+        return f"NOT coalesce(regexp_full_match({c}, '{_INT}') AND TRY_CAST({c} AS INTEGER) IS NOT NULL, false)"
+    if kind == "double":
+        return f"NOT coalesce({c} = 'NaN' OR (regexp_full_match({c}, '{_DEC}') AND TRY_CAST({c} AS DOUBLE) IS NOT NULL), false)"
+    if kind == "timestamp":
+        return f"({_ts(c)}) IS NULL"
+    if kind == "date":
+        return (f"NOT coalesce(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL, false)")
+    return "false"
+
+
+VALIDATE_COLUMN_TYPES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, '{k}' AS expected_type, CAST(count({c}) AS BIGINT) AS non_null, "
+    f"CAST(count_if({c} IS NOT NULL AND {_fails(c, k)}) AS BIGINT) AS failed FROM txn_export_merged"
+    for c, k in _DECLARED
+)
+_CONTRACT = [
+    ("ssn", "string", True), ("cc_num", "string", False), ("first", "string", True), ("last", "string", True),
+    ("gender", "string", True), ("street", "string", True), ("city", "string", True), ("state", "string", True),
+    ("zip", "integer", True), ("lat", "double", True), ("long", "double", True), ("city_pop", "integer", True),
+    ("job", "string", True), ("dob", "date", True), ("acct_num", "string", True), ("profile", "string", True),
+    ("trans_num", "string", False), ("trans_date_trans_time", "timestamp", False), ("unix_time", "integer", False),
+    ("category", "string", True), ("amt", "double", False), ("is_fraud", "integer", False),
+    ("merchant", "string", True), ("merch_lat", "double", True), ("merch_long", "double", True),
+]
+_ABSENT = ["day_of_week", "hour_of_day", "transaction_period", "possible_fraud_high_value",
+           "possible_fraud_fast_transactions"]
+VALIDATE_SCHEMA_CONTRACT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{c}' AS field, true AS present, "
+        f"CAST({'0' if nullable else f'count_if({c} IS NULL)'} AS BIGINT) AS null_violations, "
+        f"CAST(count_if({c} IS NOT NULL AND {_fails(c, k)}) AS BIGINT) AS format_violations FROM txn_export_merged"
+        for c, k, nullable in _CONTRACT
+    ]
+    + [f"SELECT '{c}', false, CAST(0 AS BIGINT), CAST(0 AS BIGINT)" for c in _ABSENT]
+)
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({c}) AS BIGINT) AS nulls, "
+    f"CAST(count_if(regexp_full_match({c}, '\\s*')) AS BIGINT) AS blanks, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM txn_export"
+    for c in _RAW_ORDER
+)
