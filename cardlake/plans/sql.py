@@ -348,3 +348,87 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM txn_export"
     for c in _RAW_ORDER
 )
+
+_FLAG_COLS = "possible_fraud_high_value, possible_fraud_fast_transactions, possible_fraud_multi_state"
+_ALL_RULES_CTE = (
+    f"{_TYPED_CTE}, enriched AS (SELECT *, {_ENRICH} FROM typed), "
+    f"kept AS (SELECT * FROM enriched WHERE {_CRITICAL_OK}), {_dedup_cte('kept')}, {_GAPS}, "
+    "m AS (SELECT cc_num, count(DISTINCT state) AS n FROM dedup GROUP BY cc_num), "
+    "flagged AS (SELECT g.*, CASE WHEN g.amt > 10000 THEN 1 ELSE 0 END AS possible_fraud_high_value, "
+    "CASE WHEN g.time_diff < 10 THEN 1 ELSE 0 END AS possible_fraud_fast_transactions, "
+    "CASE WHEN m.n >= 2 THEN 1 ELSE 0 END AS possible_fraud_multi_state "
+    "FROM gaps g LEFT JOIN m ON g.cc_num = m.cc_num), "
+    f"filled AS (SELECT {_FILLED}, hour_of_day, day_of_week, transaction_period, {_FLAG_COLS} FROM flagged), "
+    "s AS (SELECT avg(amt) FILTER (WHERE isfinite(amt)) AS m, stddev_samp(amt) FILTER (WHERE isfinite(amt)) AS sd FROM filled)"
+)
+CURATE_TRANSACTIONS_ALL_RULES_SQL = (
+    f"WITH {_ALL_RULES_CTE} SELECT {_CURATED_COLUMNS}, {_FLAG_COLS} FROM filled CROSS JOIN s WHERE {_IN_BOUNDS}"
+)
+FLAG_PRECISION_RECALL_SQL = (
+    f"WITH {_ALL_RULES_CTE}, t AS (SELECT count_if({_FRAUD}) AS frauds, "
+    "count_if(possible_fraud_high_value = 1) AS f1, count_if(possible_fraud_high_value = 1 AND is_fraud = 1) AS h1, "
+    "count_if(possible_fraud_fast_transactions = 1) AS f2, count_if(possible_fraud_fast_transactions = 1 AND is_fraud = 1) AS h2, "
+    "count_if(possible_fraud_multi_state = 1) AS f3, count_if(possible_fraud_multi_state = 1 AND is_fraud = 1) AS h3 FROM filled) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS flag, CAST(f{i} AS BIGINT) AS flagged, CAST(h{i} AS BIGINT) AS flagged_fraud, "
+        f"h{i} / nullif(f{i}, 0) AS precision, h{i} / nullif(frauds, 0) AS recall FROM t"
+        for i, name in ((1, "high_value"), (2, "fast_transactions"), (3, "multi_state"))
+    )
+)
+STAGE_ROW_COUNTS_SQL = (
+    f"WITH {_ALL_RULES_CTE}, c AS (SELECT (SELECT count(*) FROM typed) AS r, (SELECT count(*) FROM kept) AS k, "
+    f"(SELECT count(*) FROM dedup) AS d, (SELECT count(*) FROM filled CROSS JOIN s WHERE {_IN_BOUNDS}) AS o) "
+    "SELECT 'read' AS stage, CAST(r AS BIGINT) AS rows_in, CAST(r AS BIGINT) AS rows_out FROM c "
+    "UNION ALL SELECT 'critical_null', r, k FROM c UNION ALL SELECT 'deduplicate', k, d FROM c "
+    "UNION ALL SELECT 'outlier', d, o FROM c"
+)
+_FEEDS_CTE = (
+    f"ta AS ({_typed_select('txn_export', False)}), tb AS ({_typed_select('txn_export_merged', True)}), "
+    "feeds AS (SELECT * FROM ta UNION ALL SELECT * FROM tb)"
+)
+DEDUP_ACROSS_FEEDS_SQL = f"WITH {_FEEDS_CTE}, {_dedup_cte('feeds')} SELECT * FROM dedup"
+CURATE_ALL_FEEDS_SQL = (
+    f"WITH {_FEEDS_CTE}, enriched AS (SELECT *, {_ENRICH} FROM feeds), "
+    f"kept AS (SELECT * FROM enriched WHERE {_CRITICAL_OK}), {_dedup_cte('kept')}, "
+    f"filled AS (SELECT {_FILLED}, hour_of_day, day_of_week, transaction_period FROM dedup), "
+    "s AS (SELECT avg(amt) FILTER (WHERE isfinite(amt)) AS m, stddev_samp(amt) FILTER (WHERE isfinite(amt)) AS sd FROM filled) "
+    f"SELECT {_CURATED_COLUMNS} FROM filled CROSS JOIN s WHERE {_IN_BOUNDS}"
+)
+_RESTATED_TYPED = _typed_select("txn_restated", False).replace(
+    " FROM txn_restated", f", {_ts('restated_at')} AS restated_at FROM txn_restated"
+)
+_CATEGORY_DEFAULT = "CASE WHEN category IS NULL OR category = '' THEN 'desconhecido' ELSE category END"
+_WINNER_ORDER = ", ".join(
+    ["restated_at DESC NULLS LAST", "CASE WHEN is_fraud = 1 THEN 0 ELSE 1 END"]
+    + [f"{c} ASC NULLS LAST" for c in _TYPED_ORDER if c != "trans_num"]
+    + ["restated_at ASC NULLS LAST", "hour_of_day ASC NULLS LAST", "day_of_week ASC NULLS LAST",
+       "transaction_period ASC NULLS LAST"]
+)
+_WINNERS_CTE = (
+    f"rt AS ({_RESTATED_TYPED}), re AS (SELECT *, {_ENRICH} FROM rt), "
+    f"rk AS (SELECT * FROM re WHERE {_CRITICAL_OK}), "
+    f"rf AS (SELECT {_FILLED.replace('category,', _CATEGORY_DEFAULT + ' AS category,')}, restated_at, hour_of_day, "
+    "day_of_week, transaction_period FROM rk), "
+    f"rw_ranked AS (SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY {_WINNER_ORDER}) AS _rn FROM rf), "
+    "winners AS (SELECT * EXCLUDE (_rn) FROM rw_ranked WHERE _rn = 1)"
+)
+RESTATED_LABEL_CHANGES_SQL = (
+    f"WITH {_DEDUP_CTE}, {_WINNERS_CTE} SELECT d.trans_num, d.is_fraud AS old_is_fraud, w.is_fraud AS new_is_fraud, "
+    "w.restated_at FROM dedup d JOIN winners w ON d.trans_num = w.trans_num "
+    "WHERE d.is_fraud IS DISTINCT FROM w.is_fraud"
+)
+UPSERT_RESTATED_TRANSACTIONS_SQL = (
+    f"WITH {CURATED_CTE}, {_WINNERS_CTE} SELECT * FROM curated c WHERE NOT EXISTS "
+    "(SELECT 1 FROM winners w WHERE w.trans_num = c.trans_num) "
+    f"UNION ALL SELECT {_CURATED_COLUMNS} FROM winners"
+)
+QUARANTINE_REJECTED_ROWS_SQL = (
+    f"WITH r AS (SELECT *, {_TYPES['amt']('amt').replace(' AS amt', '')} AS t_amt, "
+    f"{_TYPES['is_fraud']('is_fraud').replace(' AS is_fraud', '')} AS t_fraud FROM txn_export), "
+    "c AS (SELECT *, cc_num IS NULL OR t_amt IS NULL OR isnan(t_amt) OR t_fraud IS NULL AS crit FROM r), "
+    "s AS (SELECT avg(t_amt) FILTER (WHERE isfinite(t_amt)) AS m, stddev_samp(t_amt) FILTER (WHERE isfinite(t_amt)) AS sd "
+    "FROM c WHERE NOT crit), "
+    "q AS (SELECT c.*, CASE WHEN crit THEN 'critical_null' WHEN NOT (isfinite(t_amt) AND (s.sd IS NULL OR s.sd = 0 "
+    "OR (t_amt >= s.m - 3 * s.sd AND t_amt <= s.m + 3 * s.sd))) THEN 'outlier' END AS reason FROM c CROSS JOIN s) "
+    f"SELECT {', '.join(_RAW_ORDER)}, reason FROM q WHERE reason IS NOT NULL"
+)
