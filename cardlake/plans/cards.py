@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.rates import is_fraud, round2
 from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, flag_fast_transactions
 from cardlake.schema import TS
 
-FRAUD = is_fraud(F.col("is_fraud"))
+
+def _fraud() -> Column:
+    return is_fraud(F.col("is_fraud"))
 
 
 def multi_state_card_list(rows: DataFrame, card: str = "cc_num", state: str = "state") -> DataFrame:
@@ -21,7 +23,7 @@ def multi_state_card_list(rows: DataFrame, card: str = "cc_num", state: str = "s
     per_card = rows.where(F.col(card).isNotNull()).groupBy(card).agg(
         F.array_sort(F.collect_set(state)).alias("states"),
         F.count(F.lit(1)).alias("transactions"),
-        F.count_if(FRAUD).alias("frauds"),
+        F.count_if(_fraud()).alias("frauds"),
     )
     return per_card.where(F.size("states") >= 2).select(card, "states", "transactions", "frauds")
 
@@ -70,7 +72,7 @@ def fast_burst_sessions(
         F.max(TS).alias("burst_end"),
         F.count(F.lit(1)).alias("transactions"),
         round2(F.sum("amt")).alias("total_amount"),
-        F.count_if(FRAUD).alias("frauds"),
+        F.count_if(_fraud()).alias("frauds"),
     )
     return bursts.where(F.col("transactions") >= 2).select(
         card, "burst_start", "burst_end", "transactions", "total_amount", "frauds"
@@ -86,11 +88,11 @@ FLAG_NAMES = {
 
 def flag_precision_recall(flagged: DataFrame) -> DataFrame:
     """Per declared flag: flagged rows, flagged frauds, precision and recall (fractions)."""
-    aggs = [F.count_if(FRAUD).alias("_frauds")]
+    aggs = [F.count_if(_fraud()).alias("_frauds")]
     for name, col in FLAG_NAMES.items():
         hit = F.col(col) == 1
         aggs.append(F.count_if(hit).alias(f"_f_{name}"))
-        aggs.append(F.count_if(hit & FRAUD).alias(f"_h_{name}"))
+        aggs.append(F.count_if(hit & _fraud()).alias(f"_h_{name}"))
     totals = flagged.agg(*aggs)
     rows = [
         F.struct(

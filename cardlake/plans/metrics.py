@@ -15,13 +15,15 @@ from cardlake.functions.rates import fraud_rate_pct, is_fraud, round2
 from cardlake.functions.timeparts import utc_date
 from cardlake.schema import TS
 
-FRAUD = is_fraud(F.col("is_fraud"))
+
+def _fraud() -> Column:
+    return is_fraud(F.col("is_fraud"))
 
 
 def _counts() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(FRAUD).alias("total_fraud"),
+        F.count_if(_fraud()).alias("total_fraud"),
     ]
 
 
@@ -34,7 +36,7 @@ def fraud_summary(curated: DataFrame) -> DataFrame:
     return curated.agg(
         *_counts(),
         F.avg("amt").alias("_avg"),
-        F.avg(F.when(FRAUD, F.col("amt"))).alias("_avg_fraud"),
+        F.avg(F.when(_fraud(), F.col("amt"))).alias("_avg_fraud"),
     ).select(
         "total_transactions",
         "total_fraud",
@@ -144,7 +146,7 @@ def daily_fraud_trend(curated: DataFrame) -> DataFrame:
     daily = curated.where(F.col(TS).isNotNull()).groupBy(utc_date(F.col(TS)).alias("day")).agg(
         *_counts(),
         F.sum("amt").alias("_amount"),
-        F.sum(F.when(FRAUD, F.col("amt")).otherwise(F.lit(0.0))).alias("_fraud_amount"),
+        F.sum(F.when(_fraud(), F.col("amt")).otherwise(F.lit(0.0))).alias("_fraud_amount"),
     )
     return daily.select(
         "day", "total_transactions", "total_fraud", _rate(),
@@ -186,7 +188,7 @@ def card_fraud_profile(curated: DataFrame) -> DataFrame:
     """Per card: rows, frauds, total amount, first and last time, distinct merchants."""
     return curated.where(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.count_if(FRAUD).alias("frauds"),
+        F.count_if(_fraud()).alias("frauds"),
         round2(F.sum("amt")).alias("total_amount"),
         F.min(TS).alias("first_time"),
         F.max(TS).alias("last_time"),
