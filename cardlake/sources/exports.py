@@ -23,9 +23,12 @@ def _csv_reader(spark: SparkSession, separator: str):
     )
 
 
-def header_columns(spark: SparkSession, path: str, separator: str = "|") -> list[str]:
+def header_columns(spark: SparkSession, path: str, separator: str = "|", glob: str | None = None) -> list[str]:
     """Column names from the header of the delimited file(s) at ``path``."""
-    return _csv_reader(spark, separator).option("pathGlobFilter", "*.csv").csv(path).columns
+    reader = _csv_reader(spark, separator)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.csv(path).columns
 
 
 def scan_csv_delimited(spark: SparkSession, path: str, separator: str = "|") -> DataFrame:
@@ -45,7 +48,7 @@ def scan_csv_directory(spark: SparkSession, folder: str, separator: str = "|") -
     lists the columns in another order than the first file's header.
     """
     try:
-        columns = header_columns(spark, folder, separator)
+        columns = header_columns(spark, folder, separator, glob="*.csv")
     except AnalysisException as err:
         raise FileNotFoundError(f"no .csv export file in {folder}") from err
     if not columns:
