@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import cards, curation, feeds, metrics, restatements
+from cardlake.plans import cards, curation, feeds, metrics, model, restatements
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
 from cardlake.plans.tables import EXPORT, MERGED, RESTATED, curated, export_settings, read_table
@@ -342,3 +342,11 @@ def upsert_restated_transactions(spark: SparkSession, tables_dir: str) -> DataFr
     curation.run_curation(spark, settings, RULES)
     winners = feeds.curated_restatements(read_table(spark, tables_dir, RESTATED), RULES)
     return restatements.upsert_restated_transactions(spark, settings.output_path, winners)
+
+
+# --- fraud score ------------------------------------------------------------------------
+
+def fraud_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores for curated rows from May 2026 on, from a model trained on earlier rows."""
+    scored, _ = model.fraud_risk_model(curated(spark, tables_dir))
+    return scored
