@@ -25,6 +25,16 @@ def flag_high_value(df: DataFrame, threshold: float = 10000.0, amount: str = "am
     )
 
 
+def card_order(df: DataFrame, card: str, tie: str, secs: str = "_secs") -> list:
+    """Event-time order within a card: time, then ``tie`` and the other columns, NULL last.
+
+    Rows that share a time and a NULL ``tie`` are ordered by their remaining
+    columns in table order, so the result never depends on row arrival.
+    """
+    rest = [c for c in df.columns if c not in (card, tie) and not c.startswith("_")]
+    return [F.col(secs).asc(), F.col(tie).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
+
+
 def previous_time_gap(
     df: DataFrame,
     card: str = "cc_num",
@@ -34,7 +44,7 @@ def previous_time_gap(
 ) -> DataFrame:
     """Add ``time_diff``: whole seconds since the card's previous timed row.
 
-    Timed rows of a card are ordered by time, then ``tie`` (NULL last).  Rows
+    Timed rows of a card are ordered by :func:`card_order`.  Rows
     without a time (or card) get NULL and are nobody's predecessor.
 
     Rows are windowed per (card, bucket of ``bucket_seconds``), so a hot card is
@@ -48,9 +58,7 @@ def previous_time_gap(
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096))
     bucket = F.when(timed, F.floor(secs / bucket_seconds)).otherwise(spread)
     rows = df.withColumns({"_secs": F.when(timed, secs), "_bucket": bucket})
-    in_bucket = Window.partitionBy(card, "_bucket").orderBy(
-        F.col("_secs").asc(), F.col(tie).asc_nulls_last()
-    )
+    in_bucket = Window.partitionBy(card, "_bucket").orderBy(*card_order(df, card, tie))
     rows = rows.withColumn("_prev", F.lag("_secs").over(in_bucket))
     last_per_bucket = (
         rows.where(F.col("_secs").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.rates import is_fraud, round2
-from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, flag_fast_transactions
+from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, card_order, flag_fast_transactions
 from cardlake.schema import TS
 
 
@@ -53,7 +53,7 @@ def fast_burst_sessions(
     )
     in_bucket = (
         Window.partitionBy(card, "_bucket")
-        .orderBy(F.col("_secs").asc(), F.col("trans_num").asc_nulls_last())
+        .orderBy(*card_order(rows, card, "trans_num"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     timed = timed.withColumn("_run_start", F.max("_start").over(in_bucket))

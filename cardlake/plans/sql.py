@@ -249,9 +249,12 @@ DROP_DUPLICATE_TRANSACTIONS_SQL = f"WITH {_DEDUP_CTE} SELECT * FROM dedup"
 FLAG_HIGH_VALUE_SQL = (
     f"WITH {_DEDUP_CTE} SELECT *, CASE WHEN amt > 10000 THEN 1 ELSE 0 END AS possible_fraud_high_value FROM dedup"
 )
+_CARD_ORDER = "trans_date_trans_time, trans_num ASC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS LAST" for c in _TYPED_ORDER if c not in ("trans_num", "trans_date_trans_time", "cc_num")
+)
 _GAPS = (
     "gaps AS (SELECT *, CAST(epoch(trans_date_trans_time) - lag(epoch(trans_date_trans_time)) OVER "
-    "(PARTITION BY cc_num ORDER BY trans_date_trans_time, trans_num ASC NULLS LAST) AS BIGINT) AS time_diff "
+    f"(PARTITION BY cc_num ORDER BY {_CARD_ORDER}) AS BIGINT) AS time_diff "
     "FROM dedup WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL "
     "UNION ALL SELECT *, CAST(NULL AS BIGINT) FROM dedup WHERE trans_date_trans_time IS NULL OR cc_num IS NULL)"
 )
@@ -271,7 +274,7 @@ MULTI_STATE_CARD_LIST_SQL = (
 )
 FAST_BURST_SESSIONS_SQL = (
     f"WITH {_DEDUP_CTE}, {_GAPS}, runs AS (SELECT *, sum(CASE WHEN time_diff < 10 THEN 0 ELSE 1 END) OVER "
-    "(PARTITION BY cc_num ORDER BY trans_date_trans_time, trans_num ASC NULLS LAST ROWS UNBOUNDED PRECEDING) AS run "
+    f"(PARTITION BY cc_num ORDER BY {_CARD_ORDER} ROWS UNBOUNDED PRECEDING) AS run "
     "FROM gaps WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL) "
     "SELECT cc_num, min(trans_date_trans_time) AS burst_start, max(trans_date_trans_time) AS burst_end, "
     f"CAST(count(*) AS BIGINT) AS transactions, {_round2('sum(amt)')} AS total_amount, "
