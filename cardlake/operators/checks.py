@@ -20,15 +20,28 @@ def _unpivot_struct_rows(df: DataFrame, structs: list, names: Sequence[str]) ->
     return df.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
-def validate_column_types(raw: DataFrame, declared: Mapping[str, str] = DECLARED_TYPES) -> DataFrame:
-    """Per declared column present: expected_type, non-NULL values and values that fail to convert."""
-    present = [c for c in declared if c in raw.columns]
+def type_check_aggregates(raw: DataFrame, declared: Mapping[str, str] = DECLARED_TYPES) -> list:
+    """Aggregates ``nn_<c>`` (non-NULL values) and ``bad_<c>`` (values failing their declared type)."""
     aggs = []
-    for c in present:
+    for c in [c for c in declared if c in raw.columns]:
         col = F.col(c)
         aggs.append(F.count(col).alias(f"nn_{c}"))
         aggs.append(F.count_if(col.isNotNull() & ~parses_as(col, declared[c])).alias(f"bad_{c}"))
-    totals = raw.agg(*aggs)
+    return aggs
+
+
+def type_report_rows(values: Mapping[str, int], declared: Mapping[str, str] = DECLARED_TYPES) -> list[tuple]:
+    """(column, expected_type, non_null, failed) from the values of :func:`type_check_aggregates`."""
+    return [
+        (c, declared[c], int(values[f"nn_{c}"]), int(values[f"bad_{c}"]))
+        for c in declared if f"nn_{c}" in values
+    ]
+
+
+def validate_column_types(raw: DataFrame, declared: Mapping[str, str] = DECLARED_TYPES) -> DataFrame:
+    """Per declared column present: expected_type, non-NULL values and values that fail to convert."""
+    present = [c for c in declared if c in raw.columns]
+    totals = raw.agg(*type_check_aggregates(raw, declared))
     structs = [
         F.struct(
             F.lit(c).alias("column"), F.lit(declared[c]).alias("expected_type"),

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.operators.checks import type_check_aggregates, type_report_rows
 from cardlake.operators.dedup import drop_duplicate_transactions
 from cardlake.operators.enrich import enrich_time_features
 from cardlake.operators.nulls import (
@@ -115,6 +116,9 @@ def curate_all_rules(raw: DataFrame, rules: QualityRules | None = None, use_z_sc
     """
     rules = rules or QualityRules()
     observations: dict[str, Observation] = {}
+    # The type report on the raw text rides along the same pass as observed metrics.
+    observations["type_report"] = Observation("type_report")
+    raw = raw.observe(observations["type_report"], *type_check_aggregates(raw))
     df, observations["read"] = _count_stage(typed_rows(raw, rules), "read")
     df, observations["critical_null"] = _count_stage(drop_null_critical(df, rules.critical), "critical_null")
     if rules.drop_duplicates:
@@ -141,14 +145,15 @@ def stage_counts(observations: dict[str, Observation]) -> list[tuple[str, int, i
 
 def run_curation_all_rules(spark: SparkSession, settings: JobSettings, rules: QualityRules | None = None) -> CurationRun:
     """The job with every declared rule on: type report, dedup, flags, optional filter, write."""
-    from cardlake.operators.checks import validate_column_types
-
     rules = rules or QualityRules()
     raw = read_export(spark, settings.raw_path, settings.raw_format, settings.separator)
     run = CurationRun(settings.output_path)
-    run.audits["type_report"] = validate_column_types(raw)
     curated, observations = curate_all_rules(raw, rules, settings.use_z_score_filter, settings.partition_keys)
     sink_parquet_partitioned(curated, settings.output_path, settings.partition_keys, settings.compression)
+    run.audits["type_report"] = type_report_rows(observations["type_report"].get)
+    for column, expected, _, failed in run.audits["type_report"]:
+        if failed:
+            log.warning("Column %s: %d values are not of type %s", column, failed, expected)
     run.audits["stages"] = stage_counts(observations)
     for stage, rows_in, rows_out in run.audits["stages"]:
         if rows_in > rows_out:

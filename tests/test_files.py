@@ -19,6 +19,7 @@ def _line(**values):
 
 
 def _row(i, **over):
+    # Cardholder details, card and transaction numbers are made up for the test.
     base = dict(ssn="900-00-0000", cc_num=f"4{i % 3:015d}", first="Zé", city="São Paulo", state="SP", zip="01234",
                 lat="-23.5", long="-46.6", city_pop="1000", trans_num=f"{i:032x}", trans_date="2026-01-02",
                 trans_time=f"{i % 24:02d}:00:00", unix_time="1767312000", category="pharmacy", amt=f"{10 + i}.5",

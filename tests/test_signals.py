@@ -11,6 +11,7 @@ from cardlake.plans.cards import fast_burst_sessions, multi_state_card_list
 
 
 def _rows(seed=3):
+    # Cards, states and amounts are made up for the test.
     rng = random.Random(seed)
     start = datetime.datetime(2026, 1, 1)
     rows = []
