@@ -78,6 +78,15 @@ class CurationRun:
     audits: dict = field(default_factory=dict)
 
 
+def _read_raw(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    raw = read_export(spark, settings.raw_path, settings.raw_format, settings.separator)
+    if settings.spread_input:
+        from cardlake.plans.tables import spread_small_input
+
+        raw = spread_small_input(raw)
+    return raw
+
+
 def run_curation(spark: SparkSession, settings: JobSettings, rules: QualityRules | None = None) -> CurationRun:
     """Run the standard job from its settings: read, curate, write, log the drop audit.
 
@@ -86,7 +95,7 @@ def run_curation(spark: SparkSession, settings: JobSettings, rules: QualityRules
     those need) and one for the write.
     """
     rules = rules or QualityRules()
-    raw = read_export(spark, settings.raw_path, settings.raw_format, settings.separator)
+    raw = _read_raw(spark, settings)
     typed, audit = observe_null_drop(typed_rows(raw, rules), rules.critical)
     curated = publishable(apply_quality_rules(typed, rules, settings.use_z_score_filter), settings.partition_keys)
     sink_parquet_partitioned(curated, settings.output_path, settings.partition_keys, settings.compression)
@@ -146,7 +155,7 @@ def stage_counts(observations: dict[str, Observation]) -> list[tuple[str, int, i
 def run_curation_all_rules(spark: SparkSession, settings: JobSettings, rules: QualityRules | None = None) -> CurationRun:
     """The job with every declared rule on: type report, dedup, flags, optional filter, write."""
     rules = rules or QualityRules()
-    raw = read_export(spark, settings.raw_path, settings.raw_format, settings.separator)
+    raw = _read_raw(spark, settings)
     run = CurationRun(settings.output_path)
     curated, observations = curate_all_rules(raw, rules, settings.use_z_score_filter, settings.partition_keys)
     sink_parquet_partitioned(curated, settings.output_path, settings.partition_keys, settings.compression)

@@ -30,14 +30,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    A landed table stored as one unsplittable file is read by a single task,
+    and all typing before the first shuffle would then run on one core.  Large
+    inputs already have many partitions and pass unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def export_settings(spark: SparkSession, tables_dir: str, name: str = EXPORT, **overrides) -> JobSettings:
     """Job settings reading a landed feed and writing to a fresh shared folder."""
     values = dict(
         raw_path=table_path(tables_dir, name),
+        spread_input=True,
         output_path=fresh_folder(spark, f"curated-{name}"),
         raw_format="parquet",
     )
