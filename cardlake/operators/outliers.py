@@ -47,17 +47,18 @@ def within_bounds(value: Column, mean: Column, sd: Column, k: float) -> Column:
     return finite(x) & (sd.isNull() | (sd == 0) | in_range)
 
 
-def zscore_filter(df: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
+def zscore_filter(df: DataFrame, thresholds: Mapping[str, float], stats_from: DataFrame | None = None) -> DataFrame:
     """Keep rows whose every rule column lies within its z-score bounds.
 
-    The statistics row is computed once over the input and attached with a
-    broadcast join against that single row, so the plan stays lazy and the
-    statistics are never recomputed on the result.
+    The statistics row is computed once over the input (or over ``stats_from``,
+    a cheaper source holding the same values of the rule columns) and attached
+    with a broadcast join against that single row, so the plan stays lazy and
+    the statistics are never recomputed on the result.
     """
     if not thresholds:
         return df
     columns = list(thresholds)
-    stats = column_stats(df, columns)
+    stats = column_stats(df if stats_from is None else stats_from, columns)
     joined = df.crossJoin(F.broadcast(stats))
     keep = F.lit(True)
     for name, k in thresholds.items():

@@ -119,9 +119,11 @@ def curate_all_rules(raw: DataFrame, rules: QualityRules | None = None, use_z_sc
                      partition_keys=("category",)) -> tuple[DataFrame, dict[str, Observation]]:
     """Curation with every declared rule on; returns the rows and per-stage row observations.
 
-    The flagged rows are written once to the shared folder before the outlier
-    statistics, so the deduplication shuffle and the per-card windows run once
-    although the statistics and the filter both read their result.
+    The deduplicated rows are written once to the shared folder.  The outlier
+    statistics then read only the amount column of that table, and the flags
+    (per-card windows and joins) read it once, so neither the deduplication
+    shuffle nor the flags run twice.  Flags add no rows, so the statistics over
+    the deduplicated rows are those of the rows reaching the filter.
     """
     rules = rules or QualityRules()
     observations: dict[str, Observation] = {}
@@ -133,12 +135,12 @@ def curate_all_rules(raw: DataFrame, rules: QualityRules | None = None, use_z_sc
     if rules.drop_duplicates:
         df = drop_duplicate_transactions(df)
     df, observations["deduplicate"] = _count_stage(df, "deduplicate")
-    df = add_fraud_flags(df, rules)
-    df = materialize(fill_null_defaults(df, rules.fills), "flagged")
+    deduplicated = materialize(df, "deduplicated")
+    flagged = fill_null_defaults(add_fraud_flags(deduplicated, rules), rules.fills)
     if use_z_score_filter:
-        df = zscore_filter(df, outlier_thresholds(rules))
-    df, observations["outlier"] = _count_stage(df, "outlier")
-    return publishable(df, partition_keys, FLAG_COLUMNS), observations
+        flagged = zscore_filter(flagged, outlier_thresholds(rules), stats_from=deduplicated)
+    flagged, observations["outlier"] = _count_stage(flagged, "outlier")
+    return publishable(flagged, partition_keys, FLAG_COLUMNS), observations
 
 
 def stage_counts(observations: dict[str, Observation]) -> list[tuple[str, int, int]]:
