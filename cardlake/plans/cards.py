@@ -28,19 +28,18 @@ def multi_state_card_list(rows: DataFrame, card: str = "cc_num", state: str = "s
     return per_card.where(F.size("states") >= 2).select(card, "states", "transactions", "frauds")
 
 
-def fast_burst_sessions(
+def label_bursts(
     rows: DataFrame,
     limit_seconds: int = 10,
     card: str = "cc_num",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Maximal runs of a card's timed rows, each within the fast limit of the previous one.
+    """Timed rows of each card labelled with ``_burst``, the start time of their run.
 
-    Every row is labelled with the start time of its run: within a (card,
-    bucket) window, the latest run start seen so far; for rows before the first
-    start of their bucket, the latest start of the card's earlier buckets,
-    carried by a per-bucket table.  Runs are then partial aggregates keyed by
-    (card, start), so a card with many bursts is spread over many tasks.
+    A run is a maximal sequence of a card's rows, each within the fast limit of
+    the previous one.  Within a (card, bucket) window a row takes the latest run
+    start seen so far; rows before the first start of their bucket take the
+    latest start of the card's earlier buckets, carried by a per-bucket table.
     """
     flagged = flag_fast_transactions(rows, limit_seconds, card, bucket_seconds=bucket_seconds)
     timed = flagged.where(F.col(card).isNotNull() & F.col(TS).isNotNull())
@@ -64,9 +63,23 @@ def fast_burst_sessions(
         ))
         .select(card, "_bucket", "_carry")
     )
-    labelled = timed.join(carried, [card, "_bucket"], "left").withColumn(
+    return timed.join(carried, [card, "_bucket"], "left").withColumn(
         "_burst", F.coalesce(F.col("_run_start"), F.col("_carry"))
     )
+
+
+def fast_burst_sessions(
+    rows: DataFrame,
+    limit_seconds: int = 10,
+    card: str = "cc_num",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Maximal runs of at least two of a card's timed rows, each within the fast limit of the previous one.
+
+    Runs are partial aggregates keyed by (card, run start), so a card with many
+    bursts is spread over many tasks.
+    """
+    labelled = label_bursts(rows, limit_seconds, card, bucket_seconds)
     bursts = labelled.groupBy(card, "_burst").agg(
         F.min(TS).alias("burst_start"),
         F.max(TS).alias("burst_end"),
@@ -79,6 +92,32 @@ def fast_burst_sessions(
     )
 
 
+def merchant_burst_exposure(
+    rows: DataFrame,
+    limit_seconds: int = 10,
+    card: str = "cc_num",
+    default_merchant: str = "Desconhecido",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Per merchant: timed transactions, those inside fast-burst runs, their share and frauds.
+
+    Run sizes are a partial aggregate per (card, run start) joined back to the
+    rows on that key, which spreads even a card with many runs.
+    """
+    labelled = label_bursts(rows, limit_seconds, card, bucket_seconds)
+    sizes = labelled.groupBy(card, "_burst").agg(F.count(F.lit(1)).alias("_run_rows"))
+    members = labelled.join(sizes, [card, "_burst"]).withColumn("_in_burst", F.col("_run_rows") >= 2)
+    merchant = F.coalesce(F.col("merchant"), F.lit(default_merchant))
+    per_merchant = members.groupBy(merchant.alias("merchant")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("_in_burst")).alias("burst_transactions"),
+        F.count_if(F.col("_in_burst") & _fraud()).alias("burst_frauds"),
+    )
+    return per_merchant.withColumn(
+        "burst_share", F.col("burst_transactions") / F.col("transactions")
+    ).select("merchant", "transactions", "burst_transactions", "burst_share", "burst_frauds")
+
+
 FLAG_NAMES = {
     "high_value": "possible_fraud_high_value",
     "fast_transactions": "possible_fraud_fast_transactions",

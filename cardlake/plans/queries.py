@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import cards, curation, feeds, metrics, model, restatements
+from cardlake.plans import arrivals, cards, curation, feeds, metrics, model, restatements
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
 from cardlake.plans.tables import EXPORT, MERGED, RESTATED, curated, export_settings, read_table
@@ -350,3 +350,15 @@ def fraud_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores for curated rows from May 2026 on, from a model trained on earlier rows."""
     scored, _ = model.fraud_risk_model(curated(spark, tables_dir))
     return scored
+
+
+# --- arrival and burst reports --------------------------------------------------------
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lateness of txn_export rows against the rows delivered before them, per band."""
+    landed = spark.read.parquet(f"{tables_dir.rstrip('/')}/{EXPORT}.parquet")
+    return arrivals.late_arrival_profile(landed)
+
+
+def merchant_burst_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.merchant_burst_exposure(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)

@@ -435,3 +435,12 @@ QUARANTINE_REJECTED_ROWS_SQL = (
     "OR (t_amt >= s.m - 3 * s.sd AND t_amt <= s.m + 3 * s.sd))) THEN 'outlier' END AS reason FROM c CROSS JOIN s) "
     f"SELECT {', '.join(_RAW_ORDER)}, reason FROM q WHERE reason IS NOT NULL"
 )
+MERCHANT_BURST_EXPOSURE_SQL = (
+    f"WITH {_DEDUP_CTE}, {_GAPS}, runs AS (SELECT *, sum(CASE WHEN time_diff < 10 THEN 0 ELSE 1 END) OVER "
+    f"(PARTITION BY cc_num ORDER BY {_CARD_ORDER} ROWS UNBOUNDED PRECEDING) AS run "
+    "FROM gaps WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL), "
+    "sized AS (SELECT *, count(*) OVER (PARTITION BY cc_num, run) AS n FROM runs) "
+    "SELECT coalesce(merchant, 'Desconhecido') AS merchant, CAST(count(*) AS BIGINT) AS transactions, "
+    "CAST(count_if(n >= 2) AS BIGINT) AS burst_transactions, count_if(n >= 2) / count(*) AS burst_share, "
+    f"CAST(count_if(n >= 2 AND {_FRAUD}) AS BIGINT) AS burst_frauds FROM sized GROUP BY 1"
+)

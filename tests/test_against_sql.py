@@ -65,6 +65,7 @@ PAIRS = {
     "dedup_across_feeds": "DEDUP_ACROSS_FEEDS_SQL",
     "restated_label_changes": "RESTATED_LABEL_CHANGES_SQL",
     "upsert_restated_transactions": "UPSERT_RESTATED_TRANSACTIONS_SQL",
+    "merchant_burst_exposure": "MERCHANT_BURST_EXPOSURE_SQL",
 }
 
 
