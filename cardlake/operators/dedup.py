@@ -36,13 +36,16 @@ def first_per_key(
     for i, name in enumerate(ordered):
         fields.append(F.col(name).isNull().alias(f"_n{i}"))
         fields.append(F.col(name).alias(name))
-    # Rows without a key are each their own group, so they are never merged.
-    solo = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    # Rows without a key group by their whole content and keep their copy count,
+    # so every such row comes back, repeats included, and the plan stays deterministic.
+    whole_row = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in df.columns]))
     best = (
-        df.groupBy(F.col(key).alias("_key"), solo.alias("_solo"))
-        .agg(F.min(F.struct(*fields)).alias("_best"))
+        df.groupBy(F.col(key).alias("_key"), whole_row.alias("_row"))
+        .agg(F.min(F.struct(*fields)).alias("_best"), F.count(F.lit(1)).alias("_copies"))
     )
-    return best.select(*[
+    copies = F.when(F.col("_key").isNull(), F.col("_copies")).otherwise(F.lit(1)).cast("int")
+    expanded = best.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    return expanded.select(*[
         F.col("_key").alias(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns
     ])
 
