@@ -27,6 +27,7 @@ RULES = QualityRules()
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily export as landed text."""
     return read_table(spark, tables_dir, EXPORT)
 
 
@@ -36,45 +37,55 @@ def typed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def critical_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export rows without a missing critical value."""
     return nulls.drop_null_critical(typed_export(spark, tables_dir), RULES.critical)
 
 
 def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export rows after the critical drop, one per transaction number."""
     return _dedup(critical_kept(spark, tables_dir))
 
 
 # --- typing and enrichment -------------------------------------------------
 
 def merge_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """txn_export with trans_date and trans_time replaced by the UTC timestamp trans_date_trans_time."""
     return typing.merge_date_time(export_rows(spark, tables_dir))
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """txn_export with the nine numeric columns typed; junk text becomes NULL."""
     return typing.cast_columns(export_rows(spark, tables_dir))
 
 
 def _time_feature(spark: SparkSession, tables_dir: str, feature: str) -> DataFrame:
+    """One time feature with trans_num and the timestamp."""
     rows = enrich.enrich_time_features(typing.merge_date_time(export_rows(spark, tables_dir)))
     return rows.select("trans_num", TS, feature)
 
 
 def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """trans_num, timestamp and its UTC hour for every export row."""
     return _time_feature(spark, tables_dir, "hour_of_day")
 
 
 def day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """trans_num, timestamp and its UTC weekday ('Unknown' without a time)."""
     return _time_feature(spark, tables_dir, "day_of_week")
 
 
 def transaction_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """trans_num, timestamp and its period of day (Madrugada, Manhã, Tarde, Noite)."""
     return _time_feature(spark, tables_dir, "transaction_period")
 
 
 def enrich_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export rows with hour_of_day, day_of_week and transaction_period appended."""
     return enrich.enrich_time_features(typed_export(spark, tables_dir))
 
 
 def period_from_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period of day recomputed from hour_of_day through the configured label-to-hours mapping."""
     rows = enrich.enrich_time_features(typed_export(spark, tables_dir))
     return enrich.period_from_mapping(rows, RULES.period_mapping, RULES.period_fallback).select(
         "trans_num", TS, "hour_of_day", "transaction_period"
@@ -84,44 +95,54 @@ def period_from_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- null and outlier rules ------------------------------------------------
 
 def fill_null_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export rows with missing merchant, city, state and coordinates filled by defaults."""
     return nulls.fill_null_defaults(typed_export(spark, tables_dir), RULES.fills)
 
 
 def drop_null_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export rows without a missing card number, amount or fraud label."""
     return critical_kept(spark, tables_dir)
 
 
 def null_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after the critical-NULL drop, and the difference."""
     return nulls.null_drop_audit(typed_export(spark, tables_dir), RULES.critical)
 
 
 def apply_null_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Critical-NULL drop, then default fills, on the typed export."""
     return nulls.apply_null_policy(typed_export(spark, tables_dir), RULES.critical, RULES.fills)
 
 
 def column_mean_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample standard deviation of amt over the rows left after the critical drop."""
     return outliers.column_mean_stddev(critical_kept(spark, tables_dir), "amt")
 
 
 def zscore_outlier_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after the critical drop whose amount is within three sample deviations of the mean."""
     return outliers.zscore_filter(critical_kept(spark, tables_dir), {"amt": 3.0})
 
 
 def zscore_outlier_multi_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows within three sample deviations on both amt and city_pop, statistics from one pass."""
     return outliers.zscore_filter(critical_kept(spark, tables_dir), {"amt": 3.0, "city_pop": 3.0})
 
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched export rows after the null policy and the z-score rule on amt."""
     return _apply_rules(enrich.enrich_time_features(typed_export(spark, tables_dir)), RULES)
 
 
 # --- publishing steps ------------------------------------------------------
 
 def drop_internal_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """txn_export without the internal profile, acct_num and time_diff columns."""
     return publishing.drop_internal_columns(export_rows(spark, tables_dir))
 
 
 def default_partition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """txn_export with NULL or empty category replaced by 'desconhecido'."""
     return publishing.default_partition_value(export_rows(spark, tables_dir))
 
 
@@ -151,110 +172,136 @@ def outlier_filter_toggle(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- metrics over the published dataset -------------------------------------
 
 def fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, fraud count, fraud rate and mean amounts over the published dataset."""
     return metrics.fraud_summary(curated(spark, tables_dir))
 
 
 def fraud_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud count and rate per category, most fraud first."""
     return metrics.fraud_by_category(curated(spark, tables_dir))
 
 
 def fraud_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud count and rate per period of day, most fraud first."""
     return metrics.fraud_by_period(curated(spark, tables_dir))
 
 
 def order_by_fraud_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category breakdown with an explicit 1-based position."""
     return metrics.order_by_fraud_count(metrics.fraud_by_category(curated(spark, tables_dir)), "category")
 
 
 def fraud_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per weekday."""
     return metrics.fraud_by_day_of_week(curated(spark, tables_dir))
 
 
 def fraud_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per UTC hour (rows without a time left out)."""
     return metrics.fraud_by_hour_of_day(curated(spark, tables_dir))
 
 
 def fraud_by_category_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per category and period of day."""
     return metrics.fraud_by_category_period(curated(spark, tables_dir))
 
 
 def fraud_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category-by-period counts with both subtotals and the grand total."""
     return metrics.fraud_rate_cube(curated(spark, tables_dir))
 
 
 def fraud_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per cardholder state after fills."""
     return metrics.fraud_by_state(curated(spark, tables_dir))
 
 
 def top_fraud_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 merchants with most fraud, with their rates."""
     return metrics.top_fraud_merchants(curated(spark, tables_dir), 20)
 
 
 def top_active_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most active cards and their share of all curated rows."""
     return metrics.top_active_cards(curated(spark, tables_dir), 10)
 
 
 def daily_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: transactions, frauds, rate, total and fraud amounts."""
     return metrics.daily_fraud_trend(curated(spark, tables_dir))
 
 
 def rolling_7day_category_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling transactions, frauds and rate per category and active day."""
     return metrics.rolling_7day_category_fraud(curated(spark, tables_dir))
 
 
 def category_fraud_drilldown(spark: SparkSession, tables_dir: str, category: str = "online_retail") -> DataFrame:
+    """The headline figures for one category, reading only its partition."""
     return metrics.category_fraud_drilldown(curated(spark, tables_dir), category)
 
 
 def card_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card: transactions, frauds, total amount, first and last time, distinct merchants."""
     return metrics.card_fraud_profile(curated(spark, tables_dir))
 
 
 def amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the amount per category."""
     return metrics.amount_quantiles_by_category(curated(spark, tables_dir))
 
 
 def approx_distinct_cards_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cards per category, exact for small categories."""
     return metrics.approx_distinct_cards_by_category(curated(spark, tables_dir))
 
 
 # --- raw-feed reports ---------------------------------------------------------
 
 def validate_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared column of the merged feed: non-NULL values and values failing their type."""
     return checks.validate_column_types(read_table(spark, tables_dir, MERGED))
 
 
 def validate_schema_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field of the schema contract: presence, NULL and format violations on the merged feed."""
     return checks.validate_schema_contract(read_table(spark, tables_dir, MERGED))
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export column: rows, NULLs, blank values and exact distinct values."""
     return checks.column_null_profile(export_rows(spark, tables_dir))
 
 
 def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction numbers delivered more than once, with copies and distinct versions."""
     return checks.duplicate_audit(export_rows(spark, tables_dir))
 
 
 def cross_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction numbers in both export feeds, their row counts and whether all rows agree."""
     return checks.cross_feed_conflicts(export_rows(spark, tables_dir), read_table(spark, tables_dir, MERGED))
 
 
 # --- deduplication and signals -------------------------------------------------
 
 def drop_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per transaction number after the critical drop; rows without a number all stay."""
     return deduplicated(spark, tables_dir)
 
 
 def flag_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated rows flagged when the amount exceeds the high-value threshold."""
     return signals.flag_high_value(deduplicated(spark, tables_dir), RULES.high_value_threshold)
 
 
 def flag_fast_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated rows with the gap to the card's previous transaction and the fast flag."""
     return signals.flag_fast_transactions(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
 
 
 def flag_multi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated rows flagged when their card shows two or more states."""
     return signals.flag_multi_state(deduplicated(spark, tables_dir))
 
 
@@ -263,14 +310,17 @@ def flag_multi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- card-level reports ---------------------------------------------------------
 
 def multi_state_card_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards with two or more states, the states, their transactions and frauds."""
     return cards.multi_state_card_list(deduplicated(spark, tables_dir))
 
 
 def fast_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fast-burst review cases: runs of a card's transactions within the fast limit of each other."""
     return cards.fast_burst_sessions(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
 
 
 def flag_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared flag: flagged rows, flagged frauds, precision and recall (filter off)."""
     flagged, _ = curation.curate_all_rules(export_rows(spark, tables_dir), RULES, use_z_score_filter=False)
     return cards.flag_precision_recall(flagged)
 
@@ -278,6 +328,7 @@ def flag_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the job with every declared rule ---------------------------------------------
 
 def curate_transactions_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job with every declared rule on and return the written dataset."""
     settings = export_settings(spark, tables_dir, EXPORT)
     curation.run_curation_all_rules(spark, settings, RULES)
     return sink.scan_parquet_partitioned(spark, settings.output_path, curated_schema(extra_flags=True))
@@ -308,6 +359,7 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_compression(spark: SparkSession, tables_dir: str, codec: str = "snappy") -> DataFrame:
+    """Curated rows written with the given Parquet codec, read back."""
     path = fresh_folder(spark, f"sink-{codec}")
     sink.sink_parquet_partitioned(curation.curate(export_rows(spark, tables_dir), RULES), path,
                                   ["category"], compression=codec)
@@ -322,10 +374,12 @@ def scan_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- both feeds and corrections ------------------------------------------------------
 
 def dedup_across_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per transaction number over both export feeds."""
     return feeds.dedup_across_feeds(export_rows(spark, tables_dir), read_table(spark, tables_dir, MERGED))
 
 
 def curate_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both export feeds curated together, one row per transaction number, written and read back."""
     path = fresh_folder(spark, "curated-all-feeds")
     rows = feeds.curate_all_feeds(export_rows(spark, tables_dir), read_table(spark, tables_dir, MERGED), RULES)
     sink.sink_parquet_partitioned(rows, path, ["category"])
@@ -333,6 +387,7 @@ def curate_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restated_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose winning restatement changes the fraud label."""
     return feeds.restated_label_changes(export_rows(spark, tables_dir), read_table(spark, tables_dir, RESTATED), RULES)
 
 
@@ -361,4 +416,5 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merchant_burst_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant: timed transactions, those inside fast-burst runs, share and frauds."""
     return cards.merchant_burst_exposure(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
