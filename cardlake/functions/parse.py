@@ -18,7 +18,6 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The only accepted timestamp layout, zero-padded: yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def strict_int(text: Column) -> Column:

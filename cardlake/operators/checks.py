@@ -15,7 +15,7 @@ from cardlake.functions.parse import parses_as, strict_date
 from cardlake.schema import CONTRACT_FIELDS, DECLARED_TYPES, TS
 
 
-def _unpivot_struct_rows(df: DataFrame, structs: list, names: Sequence[str]) -> DataFrame:
+def _unpivot_struct_rows(df: DataFrame, structs: list) -> DataFrame:
     """One aggregate row of structs -> one row per struct."""
     return df.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
@@ -49,7 +49,7 @@ def validate_column_types(raw: DataFrame, declared: Mapping[str, str] = DECLARED
         )
         for c in present
     ]
-    return _unpivot_struct_rows(totals, structs, present)
+    return _unpivot_struct_rows(totals, structs)
 
 
 def validate_schema_contract(
@@ -83,7 +83,7 @@ def validate_schema_contract(
                 F.lit(0).cast("bigint").alias("null_violations"),
                 F.lit(0).cast("bigint").alias("format_violations"),
             ))
-    return _unpivot_struct_rows(totals, structs, [f[0] for f in fields])
+    return _unpivot_struct_rows(totals, structs)
 
 
 def column_null_profile(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -56,13 +56,6 @@ def drop_duplicate_transactions(df: DataFrame, key: str = "trans_num", ts: str =
     return first_per_key(df, key, leading=leading)
 
 
-def dedup_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """rows_in, rows_out and rows_removed of a deduplication."""
-    return before.agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(
-        after.agg(F.count(F.lit(1)).alias("rows_out"))
-    ).withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
-
-
 def latest_restatement(df: DataFrame, key: str = "trans_num", restated_at: str = "restated_at",
                        label: str = "is_fraud") -> DataFrame:
     """The winning restatement per key.

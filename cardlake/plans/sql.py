@@ -88,7 +88,6 @@ def _curated_cte(table: str, merged: bool, zscore: bool = True) -> str:
 
 CURATED_CTE = _curated_cte("txn_export", merged=False)
 
-TYPED_EXPORT_SQL = f"WITH typed AS ({_typed_select('txn_export', False)}) SELECT * FROM typed"
 CURATED_TRANSACTIONS_SQL = f"WITH {CURATED_CTE} SELECT * FROM curated"
 CURATED_MERGED_FEED_SQL = f"WITH {_curated_cte('txn_export_merged', merged=True)} SELECT * FROM curated"
 CURATED_WITHOUT_OUTLIER_FILTER_SQL = (

@@ -3,8 +3,6 @@
 import datetime
 import random
 
-import pandas as pd
-from pyspark.sql import functions as F
 
 from cardlake.operators.signals import flag_fast_transactions, flag_multi_state
 from cardlake.plans.cards import fast_burst_sessions, multi_state_card_list
