@@ -1,10 +1,10 @@
 """Declared fraud signals: high value, fast successive transactions, several states per card.
 
 A single fleet card may carry a large share of all rows, so no signal puts all
-of a card's rows into one task.  Per-card ordering is done per (card, time
-bucket) and stitched across bucket edges through a small per-bucket table;
-per-card facts come from partially aggregated tables joined back, which
-adaptive execution splits when one card dominates.
+of a card's rows into one task.  Per-card ordering is done per (card, minute)
+and stitched across minute edges through a per-bucket table with one row per
+active card-minute; per-card facts come from partially aggregated tables
+joined back, which adaptive execution splits when one card dominates.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from cardlake.schema import TS
 
-DEFAULT_BUCKET_SECONDS = 600
+# Width of the time buckets that split a card's rows.  No task then holds more
+# than one card-minute of rows, and the per-card carry table has at most one row
+# per active minute of the card: both bounds depend on time, not on data volume.
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def flag_high_value(df: DataFrame, threshold: float = 10000.0, amount: str = "amt") -> DataFrame:
