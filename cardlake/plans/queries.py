@@ -17,7 +17,7 @@ from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
 from cardlake.plans import arrivals, cards, curation, feeds, metrics, model, restatements
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
-from cardlake.plans.tables import EXPORT, MERGED, RESTATED, curated, export_settings, read_table
+from cardlake.plans.tables import EXPORT, MERGED, RESTATED, curated, export_settings, publish, read_table
 from cardlake.schema import TS, curated_schema
 from cardlake.settings import QualityRules
 from cardlake.sources import curated as sink
@@ -149,9 +149,10 @@ def default_partition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- whole jobs --------------------------------------------------------------
 
 def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the standard job on txn_export and return the written dataset."""
+    """Run the standard job on txn_export, publish it for the metrics and return it."""
     settings = export_settings(spark, tables_dir, EXPORT)
     run_curation(spark, settings, RULES)
+    publish(spark, tables_dir, settings.output_path, EXPORT)
     return sink.scan_parquet_partitioned(spark, settings.output_path, curated_schema())
 
 

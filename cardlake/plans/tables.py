@@ -59,6 +59,12 @@ def export_settings(spark: SparkSession, tables_dir: str, name: str = EXPORT, **
     return JobSettings(**values)
 
 
+def publish(spark: SparkSession, tables_dir: str, path: str, name: str = EXPORT) -> None:
+    """Make ``path``, a standard curation of the feed, the dataset the metrics read."""
+    with _lock:
+        _published[(spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)] = path
+
+
 def published_curated_path(spark: SparkSession, tables_dir: str, name: str = EXPORT) -> str:
     """Path of the standard curated dataset of one feed, written on first use."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
