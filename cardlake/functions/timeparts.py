@@ -40,6 +40,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_date_number(ts: Column) -> Column:
+    """Days since 1970-01-01 of the instant's UTC date."""
+    return F.floor(epoch_seconds(ts) / SECONDS_PER_DAY).cast("int")
+
+
 def utc_weekday(ts: Column, unknown: str = UNKNOWN_DAY) -> Column:
     """'Mon' ... 'Sun' of the UTC date; ``unknown`` when the instant is NULL."""
     return F.coalesce(F.dayname(utc_date(ts)), F.lit(unknown))
