@@ -38,6 +38,55 @@ def card_order(df: DataFrame, card: str, tie: str, secs: str = "_secs") -> list:
     return [F.col(secs).asc(), F.col(tie).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
 
 
+def card_order_key(df: DataFrame, card: str, tie: str, secs: str = "_secs"):
+    """A struct that sorts like :func:`card_order`, for ``max_by``/``min_by`` over a card's rows."""
+    rest = [c for c in df.columns if c not in (card, tie) and not c.startswith("_")]
+    fields = [F.col(secs).alias("_s"), F.col(tie).isNull().alias("_tn"), F.col(tie).alias("_t")]
+    for i, c in enumerate(rest):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    return F.struct(*fields)
+
+
+def previous_value(
+    df: DataFrame,
+    column: str,
+    card: str = "cc_num",
+    ts: str = TS,
+    tie: str = "trans_num",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``previous_<column>``: the last non-NULL value of ``column`` among the card's earlier timed rows.
+
+    Same layout as :func:`previous_time_gap`: a window per (card, minute), and
+    for rows before the bucket's first value, the last value of the card's
+    earlier buckets from a per-bucket table (one row per active card-minute).
+    """
+    secs = F.unix_seconds(F.col(ts))
+    timed = F.col(card).isNotNull() & F.col(ts).isNotNull()
+    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096))
+    rows = df.withColumns({
+        "_secs": F.when(timed, secs),
+        "_bucket": F.when(timed, F.floor(secs / bucket_seconds)).otherwise(spread),
+    })
+    before = (
+        Window.partitionBy(card, "_bucket").orderBy(*card_order(df, card, tie))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = rows.withColumn("_prev", F.last(column, ignorenulls=True).over(before))
+    per_bucket = (
+        rows.where(F.col("_secs").isNotNull() & F.col(column).isNotNull())
+        .groupBy(card, "_bucket")
+        .agg(F.max_by(F.col(column), card_order_key(df, card, tie)).alias("_bucket_last"))
+        .withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(
+            Window.partitionBy(card).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        ))
+        .select(card, "_bucket", "_carry")
+    )
+    joined = rows.join(per_bucket, [card, "_bucket"], "left")
+    previous = F.when(F.col("_secs").isNotNull(), F.coalesce(F.col("_prev"), F.col("_carry")))
+    return joined.select(*[F.col(c) for c in df.columns], previous.alias(f"previous_{column}"))
+
+
 def previous_time_gap(
     df: DataFrame,
     card: str = "cc_num",

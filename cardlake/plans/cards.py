@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.rates import is_fraud, round2
-from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, card_order, flag_fast_transactions
+from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, card_order, flag_fast_transactions, previous_value
 from cardlake.schema import TS
 
 
@@ -118,6 +118,25 @@ def merchant_burst_exposure(
     ).select("merchant", "transactions", "burst_transactions", "burst_share", "burst_frauds")
 
 
+def card_state_changes(rows: DataFrame, card: str = "cc_num", state: str = "state") -> DataFrame:
+    """Each change of a card's state in event-time order: when, from which state, to which.
+
+    A change is a timed row whose non-NULL state differs from the last non-NULL
+    state among the card's earlier timed rows; rows without a state are passed
+    over.  Travel shows as a few changes and returns; a cloned card as
+    alternations between two states.
+    """
+    with_previous = previous_value(rows, state, card)
+    changes = with_previous.where(
+        F.col(state).isNotNull() & F.col(f"previous_{state}").isNotNull()
+        & (F.col(state) != F.col(f"previous_{state}"))
+    )
+    return changes.select(
+        card, F.col(TS).alias("changed_at"), "trans_num",
+        F.col(f"previous_{state}").alias("from_state"), F.col(state).alias("to_state"),
+    )
+
+
 FLAG_NAMES = {
     "high_value": "possible_fraud_high_value",
     "fast_transactions": "possible_fraud_fast_transactions",

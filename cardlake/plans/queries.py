@@ -419,3 +419,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_burst_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant: timed transactions, those inside fast-burst runs, share and frauds."""
     return cards.merchant_burst_exposure(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
+
+
+def card_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of a card's state over the deduplicated rows, in event-time order."""
+    return cards.card_state_changes(deduplicated(spark, tables_dir))

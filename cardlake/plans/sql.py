@@ -443,3 +443,10 @@ MERCHANT_BURST_EXPOSURE_SQL = (
     "CAST(count_if(n >= 2) AS BIGINT) AS burst_transactions, count_if(n >= 2) / count(*) AS burst_share, "
     f"CAST(count_if(n >= 2 AND {_FRAUD}) AS BIGINT) AS burst_frauds FROM sized GROUP BY 1"
 )
+CARD_STATE_CHANGES_SQL = (
+    f"WITH {_DEDUP_CTE}, seq AS (SELECT *, last_value(state IGNORE NULLS) OVER (PARTITION BY cc_num "
+    f"ORDER BY {_CARD_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_state "
+    "FROM dedup WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL) "
+    "SELECT cc_num, trans_date_trans_time AS changed_at, trans_num, prev_state AS from_state, state AS to_state "
+    "FROM seq WHERE state IS NOT NULL AND prev_state IS NOT NULL AND state <> prev_state"
+)

@@ -66,6 +66,7 @@ PAIRS = {
     "restated_label_changes": "RESTATED_LABEL_CHANGES_SQL",
     "upsert_restated_transactions": "UPSERT_RESTATED_TRANSACTIONS_SQL",
     "merchant_burst_exposure": "MERCHANT_BURST_EXPOSURE_SQL",
+    "card_state_changes": "CARD_STATE_CHANGES_SQL",
 }
 
 
