@@ -8,19 +8,28 @@ nothing written by another run is ever touched.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session has none."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    A local-mode session without one gets a fresh scratch folder, since its
+    executors share the machine.  On a cluster a missing setting is an error:
+    a machine-local folder would not be visible to other executors.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        conf_root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        conf_root = context.getConf().get("spark.checkpoint.dir", None)
         if conf_root:
-            spark.sparkContext.setCheckpointDir(conf_root)
-            root = spark.sparkContext.getCheckpointDir()
+            context.setCheckpointDir(conf_root)
+        elif context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
