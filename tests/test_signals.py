@@ -77,3 +77,25 @@ def test_multi_state(spark):
     listed = multi_state_card_list(df).collect()
     assert {r.cc_num for r in listed} == multi
     assert all(r.states == sorted(r.states) for r in listed)
+
+
+def test_previous_state_matches_direct_computation(spark):
+    from cardlake.plans.cards import card_state_changes
+
+    df = spark.createDataFrame(_rows(), SCHEMA).repartition(3)
+    got = sorted((r.cc_num, r.trans_num, r.from_state, r.to_state) for r in card_state_changes(df).collect())
+    pdf = df.toPandas()
+    timed = pdf[pdf.trans_date_trans_time.notna()].copy()
+    timed["_tn"] = timed.trans_num.fillna("￿")
+    timed["_st"] = timed.state.fillna("￿")
+    timed = timed.sort_values(["cc_num", "trans_date_trans_time", "_tn", "amt", "is_fraud", "_st"])
+    want = []
+    for card, group in timed.groupby("cc_num"):
+        last = None
+        for row in group.itertuples():
+            if row.state is not None and last is not None and row.state != last:
+                want.append((card, row.trans_num, last, row.state))
+            if row.state is not None:
+                last = row.state
+    assert got == sorted(want)
+    assert len(want) > 10
