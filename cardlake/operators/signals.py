@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cardlake.schema import TS
 
-# Width of the time buckets that split a card's rows.  No task then holds more
-# than one card-minute of rows, and the per-card carry table has at most one row
-# per active minute of the card: both bounds depend on time, not on data volume.
+# Width of the time buckets that split a card's rows.  No window group then holds
+# more than one card-minute of rows, and the per-card carry table has at most one
+# row per active minute of the card: both bounds depend on time, not data volume.
 DEFAULT_BUCKET_SECONDS = 60
 
 
