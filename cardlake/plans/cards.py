@@ -137,6 +137,75 @@ def card_state_changes(rows: DataFrame, card: str = "cc_num", state: str = "stat
     )
 
 
+VELOCITY_WINDOWS = (("1h", 3600), ("24h", 86400))
+
+
+def card_velocity_features(
+    rows: DataFrame,
+    windows=VELOCITY_WINDOWS,
+    card: str = "cc_num",
+    amount: str = "amt",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Per timed row: count and amount of the card's transactions in [t - w, t) for each window w.
+
+    Counts come from prefix sums over each card's time line instead of a
+    per-card range window.  The time line holds one entry per (card, second)
+    with rows, plus zero-weight probe points at t and t - w; a window per
+    (card, minute) sums the entries before each probe, and a per-card table
+    with one row per active minute carries the totals of earlier minutes.  Both
+    are bounded by time, not by how many rows one card has.
+    """
+    timed = rows.where(F.col(card).isNotNull() & F.col(TS).isNotNull())
+    secs = F.unix_seconds(F.col(TS))
+    real = timed.groupBy(card, secs.alias("_s")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(amount)).alias("_a")
+    ).withColumn("_kind", F.lit(1))
+    offsets = [0] + [w for _, w in windows]
+    probes = (
+        timed.select(card, F.explode(F.array(*[secs - F.lit(w) for w in offsets])).alias("_s"))
+        .distinct()
+        .select(card, "_s", F.lit(0).cast("bigint").alias("_n"), F.lit(0.0).alias("_a"), F.lit(0).alias("_kind"))
+    )
+    entries = real.unionByName(probes).withColumn("_m", F.floor(F.col("_s") / bucket_seconds))
+    before = (
+        Window.partitionBy(card, "_m").orderBy("_s", "_kind")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    entries = entries.withColumns({
+        "_in_n": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+        "_in_a": F.coalesce(F.sum("_a").over(before), F.lit(0.0)),
+    })
+    earlier = Window.partitionBy(card).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = entries.groupBy(card, "_m").agg(F.sum("_n").alias("_mn"), F.sum("_a").alias("_ma")).select(
+        card, "_m",
+        F.coalesce(F.sum("_mn").over(earlier), F.lit(0)).alias("_cn"),
+        F.coalesce(F.sum("_ma").over(earlier), F.lit(0.0)).alias("_ca"),
+    )
+    # Rows and amounts strictly before each probe point.
+    points = entries.where(F.col("_kind") == 0).join(minutes, [card, "_m"]).select(
+        card, "_s",
+        (F.col("_cn") + F.col("_in_n")).alias("_count_before"),
+        (F.col("_ca") + F.col("_in_a")).alias("_amount_before"),
+    )
+    out = timed.withColumn("_t", secs)
+    for label, w in [("now", 0)] + list(windows):
+        probe = points.select(
+            F.col(card).alias(f"_c_{label}"), F.col("_s").alias(f"_s_{label}"),
+            F.col("_count_before").alias(f"_n_{label}"), F.col("_amount_before").alias(f"_a_{label}"),
+        )
+        out = out.join(
+            probe,
+            (F.col(card) == F.col(f"_c_{label}")) & (F.col(f"_s_{label}") == F.col("_t") - F.lit(w)),
+            "left",
+        )
+    features = []
+    for label, _ in windows:
+        features.append((F.col("_n_now") - F.col(f"_n_{label}")).cast("bigint").alias(f"txn_count_{label}"))
+        features.append(round2(F.col("_a_now") - F.col(f"_a_{label}")).alias(f"amount_{label}"))
+    return out.select("trans_num", card, TS, *features)
+
+
 FLAG_NAMES = {
     "high_value": "possible_fraud_high_value",
     "fast_transactions": "possible_fraud_fast_transactions",

@@ -424,3 +424,8 @@ def merchant_burst_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change of a card's state over the deduplicated rows, in event-time order."""
     return cards.card_state_changes(deduplicated(spark, tables_dir))
+
+
+def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per deduplicated timed row: the card's transactions and amount in the previous hour and day."""
+    return cards.card_velocity_features(deduplicated(spark, tables_dir))

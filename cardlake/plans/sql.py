@@ -450,3 +450,14 @@ CARD_STATE_CHANGES_SQL = (
     "SELECT cc_num, trans_date_trans_time AS changed_at, trans_num, prev_state AS from_state, state AS to_state "
     "FROM seq WHERE state IS NOT NULL AND prev_state IS NOT NULL AND state <> prev_state"
 )
+CARD_VELOCITY_FEATURES_SQL = (
+    f"WITH {_DEDUP_CTE}, t AS (SELECT *, CAST(epoch(trans_date_trans_time) AS BIGINT) AS s FROM dedup "
+    "WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL) "
+    "SELECT trans_num, cc_num, trans_date_trans_time, "
+    "CAST(coalesce(count(*) OVER h, 0) AS BIGINT) AS txn_count_1h, "
+    f"{_round2('coalesce(sum(amt) OVER h, 0.0)')} AS amount_1h, "
+    "CAST(coalesce(count(*) OVER d, 0) AS BIGINT) AS txn_count_24h, "
+    f"{_round2('coalesce(sum(amt) OVER d, 0.0)')} AS amount_24h FROM t "
+    "WINDOW h AS (PARTITION BY cc_num ORDER BY s RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING), "
+    "d AS (PARTITION BY cc_num ORDER BY s RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING)"
+)

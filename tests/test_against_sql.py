@@ -67,6 +67,7 @@ PAIRS = {
     "upsert_restated_transactions": "UPSERT_RESTATED_TRANSACTIONS_SQL",
     "merchant_burst_exposure": "MERCHANT_BURST_EXPOSURE_SQL",
     "card_state_changes": "CARD_STATE_CHANGES_SQL",
+    "card_velocity_features": "CARD_VELOCITY_FEATURES_SQL",
 }
 
 
