@@ -231,3 +231,24 @@ def approx_distinct_cards_by_category(curated: DataFrame, rsd: float = 0.01, exa
     return estimates.join(exact, "category", "left").select(
         "category", "rows", F.coalesce("_exact", "_estimate").cast("bigint").alias("cards")
     )
+
+
+def merchant_category_drift(curated: DataFrame) -> DataFrame:
+    """Merchants whose transactions carry two or more category texts.
+
+    Per merchant: transactions, the distinct categories (sorted), the most
+    frequent one (ties to the smaller text) and its share.  Counts are partial
+    aggregates per (merchant, category), so a dominant merchant stays cheap.
+    """
+    pairs = curated.where(F.col("merchant").isNotNull() & F.col("category").isNotNull()).groupBy(
+        "merchant", "category").agg(F.count(F.lit(1)).alias("_n"))
+    per_merchant = pairs.groupBy("merchant").agg(
+        F.sum("_n").cast("bigint").alias("transactions"),
+        F.array_sort(F.collect_list("category")).alias("categories"),
+        F.min_by("category", F.struct((-F.col("_n")).alias("_k"), F.col("category").alias("_c"))).alias("top_category"),
+        F.max("_n").alias("_top"),
+    )
+    return per_merchant.where(F.size("categories") >= 2).select(
+        "merchant", "transactions", "categories", "top_category",
+        (F.col("_top") / F.col("transactions")).alias("top_share"),
+    )

@@ -429,3 +429,8 @@ def card_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per deduplicated timed row: the card's transactions and amount in the previous hour and day."""
     return cards.card_velocity_features(deduplicated(spark, tables_dir))
+
+
+def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants whose curated transactions carry two or more category texts."""
+    return metrics.merchant_category_drift(curated(spark, tables_dir))

@@ -461,3 +461,9 @@ CARD_VELOCITY_FEATURES_SQL = (
     "WINDOW h AS (PARTITION BY cc_num ORDER BY s RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING), "
     "d AS (PARTITION BY cc_num ORDER BY s RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING)"
 )
+MERCHANT_CATEGORY_DRIFT_SQL = (
+    f"WITH {CURATED_CTE}, p AS (SELECT merchant, category, count(*) AS n FROM curated GROUP BY 1, 2) "
+    "SELECT merchant, CAST(sum(n) AS BIGINT) AS transactions, list_sort(list(category)) AS categories, "
+    "arg_min(category, (-n, category)) AS top_category, max(n) / sum(n) AS top_share "
+    "FROM p GROUP BY merchant HAVING count(*) >= 2"
+)

@@ -68,6 +68,7 @@ PAIRS = {
     "merchant_burst_exposure": "MERCHANT_BURST_EXPOSURE_SQL",
     "card_state_changes": "CARD_STATE_CHANGES_SQL",
     "card_velocity_features": "CARD_VELOCITY_FEATURES_SQL",
+    "merchant_category_drift": "MERCHANT_CATEGORY_DRIFT_SQL",
 }
 
 
