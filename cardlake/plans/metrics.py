@@ -252,3 +252,26 @@ def merchant_category_drift(curated: DataFrame) -> DataFrame:
         "merchant", "transactions", "categories", "top_category",
         (F.col("_top") / F.col("transactions")).alias("top_share"),
     )
+
+
+def daily_card_spend_outliers(curated: DataFrame, factor: float = 3.0, min_days: int = 5) -> DataFrame:
+    """Card-days whose spend is at least ``factor`` times the card's median daily spend.
+
+    Spend per (card, UTC day) is a partial aggregate; the exact median runs per
+    card over at most one value per calendar day, so its size is bounded by the
+    time span, not by the card's row count.  Only cards with ``min_days`` or
+    more active days are judged; amounts are rounded to cents before comparing.
+    """
+    daily = (
+        curated.where(F.col("cc_num").isNotNull() & F.col(TS).isNotNull())
+        .groupBy("cc_num", utc_date(F.col(TS)).alias("day"))
+        .agg(F.count(F.lit(1)).alias("transactions"), round2(F.sum("amt")).alias("day_amount"))
+    )
+    per_card = daily.groupBy("cc_num").agg(
+        round2(F.median("day_amount")).alias("median_day_amount"), F.count(F.lit(1)).alias("_days")
+    )
+    judged = daily.join(per_card.where(F.col("_days") >= min_days), "cc_num")
+    ratio = F.try_divide(F.col("day_amount"), F.col("median_day_amount"))
+    return judged.where(
+        (F.col("median_day_amount") > 0) & (F.col("day_amount") >= F.lit(float(factor)) * F.col("median_day_amount"))
+    ).select("cc_num", "day", "transactions", "day_amount", "median_day_amount", ratio.alias("ratio"))

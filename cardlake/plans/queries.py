@@ -434,3 +434,8 @@ def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants whose curated transactions carry two or more category texts."""
     return metrics.merchant_category_drift(curated(spark, tables_dir))
+
+
+def daily_card_spend_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card-days spending at least three times the card's median day (cards with five or more days)."""
+    return metrics.daily_card_spend_outliers(curated(spark, tables_dir))

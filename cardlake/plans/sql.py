@@ -467,3 +467,12 @@ MERCHANT_CATEGORY_DRIFT_SQL = (
     "arg_min(category, (-n, category)) AS top_category, max(n) / sum(n) AS top_share "
     "FROM p GROUP BY merchant HAVING count(*) >= 2"
 )
+DAILY_CARD_SPEND_OUTLIERS_SQL = (
+    f"WITH {CURATED_CTE}, d AS (SELECT cc_num, CAST(trans_date_trans_time AS DATE) AS day, "
+    f"CAST(count(*) AS BIGINT) AS transactions, {_round2('sum(amt)')} AS day_amount FROM curated "
+    "WHERE trans_date_trans_time IS NOT NULL GROUP BY 1, 2), "
+    f"c AS (SELECT cc_num, {_round2('median(day_amount)')} AS median_day_amount, count(*) AS days FROM d GROUP BY 1) "
+    "SELECT d.cc_num, day, transactions, day_amount, median_day_amount, day_amount / median_day_amount AS ratio "
+    "FROM d JOIN c ON d.cc_num = c.cc_num WHERE days >= 5 AND median_day_amount > 0 "
+    "AND day_amount >= 3.0 * median_day_amount"
+)

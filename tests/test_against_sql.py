@@ -69,6 +69,7 @@ PAIRS = {
     "card_state_changes": "CARD_STATE_CHANGES_SQL",
     "card_velocity_features": "CARD_VELOCITY_FEATURES_SQL",
     "merchant_category_drift": "MERCHANT_CATEGORY_DRIFT_SQL",
+    "daily_card_spend_outliers": "DAILY_CARD_SPEND_OUTLIERS_SQL",
 }
 
 
