@@ -70,3 +70,26 @@ def restated_label_changes(export: DataFrame, restated: DataFrame, rules: Qualit
 def curated_restatements(restated: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """Winning restatements in the curated column layout."""
     return winning_restatements(restated, rules).select(*CURATED_COLUMNS)
+
+
+def restatement_lag_profile(restated: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long after the transaction corrections arrive, per category, in hours.
+
+    Over timed restatement rows (both times valid, category defaulted): rows,
+    approximate median and 90th percentile of the lag (mergeable sketches, so
+    a large category never gathers its values in one task) and the exact
+    maximum.
+    """
+    rows = default_partition_value(
+        type_export(restated).withColumn(RESTATED_AT, strict_timestamp(F.col(RESTATED_AT)))
+    )
+    lag = (F.unix_seconds(F.col(RESTATED_AT)) - F.unix_seconds(F.col("trans_date_trans_time"))) / 3600.0
+    timed = rows.where(F.col(RESTATED_AT).isNotNull() & F.col("trans_date_trans_time").isNotNull())
+    return timed.groupBy("category").agg(
+        F.count(F.lit(1)).alias("restatements"),
+        F.percentile_approx(lag, [0.5, 0.9], accuracy).alias("_q"),
+        F.max(lag).alias("max_hours"),
+    ).select(
+        "category", "restatements",
+        F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), "max_hours",
+    )

@@ -439,3 +439,8 @@ def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_card_spend_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card-days spending at least three times the card's median day (cards with five or more days)."""
     return metrics.daily_card_spend_outliers(curated(spark, tables_dir))
+
+
+def restatement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: corrections, and the median, 90th percentile and maximum of their lag in hours."""
+    return feeds.restatement_lag_profile(read_table(spark, tables_dir, RESTATED))

@@ -38,3 +38,26 @@ def test_profile_over_the_export(spark, small_tables):
     assert profile.max_lateness_seconds.max() == late.max()
     on_time = profile.loc[profile.band == "on_time", "rows"]
     assert int(on_time.iloc[0]) == int((late == 0).sum())
+
+
+def test_restatement_lag_quantiles_within_rank_tolerance(spark, small_tables):
+    import math
+
+    from cardlake.plans.queries import restatement_lag_profile
+
+    got = restatement_lag_profile(spark, small_tables).toPandas()
+    raw = pd.read_parquet(os.path.join(small_tables, "txn_restated.parquet"))
+    fmt = "%Y-%m-%d %H:%M:%S"
+    when = pd.to_datetime(raw.trans_date + " " + raw.trans_time, format=fmt, errors="coerce")
+    restated = pd.to_datetime(raw.restated_at, format=fmt, errors="coerce")
+    raw["category"] = raw.category.where(raw.category.notna() & (raw.category != ""), "desconhecido")
+    raw["lag"] = (restated - when).dt.total_seconds() / 3600
+    timed = raw[when.notna() & restated.notna()]
+    assert got.restatements.sum() == len(timed)
+    for row in got.itertuples():
+        lags = timed.loc[timed.category == row.category, "lag"].sort_values().to_numpy()
+        assert row.max_hours == lags.max()
+        for q, v in ((0.5, row.p50_hours), (0.9, row.p90_hours)):
+            exact = math.ceil(q * len(lags))
+            ranks = [i + 1 for i, x in enumerate(lags) if x == v]
+            assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * len(lags))
