@@ -72,14 +72,29 @@ def fraud_by_period(curated: DataFrame) -> DataFrame:
     )
 
 
-def order_by_fraud_count(breakdown: DataFrame, key: str = "category") -> DataFrame:
-    """Explicit 1-based position by total_fraud descending, then key ascending.
+def rank_all(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in ``order``, without gathering the rows in one task.
 
-    The input is one row per group of a low-cardinality key (a dataset
-    partition key), so ranking it in one task is cheap.
+    Rows are range-partitioned by the order, each range counts its rows, and a
+    range's first position is the count of all earlier ranges (one row per
+    range, so broadcasting the offsets is bounded by the partition count).
+    Within a range rows are numbered by a window on the range id.
     """
-    w = Window.orderBy(F.col("total_fraud").desc(), F.col(key).asc())
-    return breakdown.select(F.row_number().over(w).alias("position"), *breakdown.columns)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_offset", F.coalesce(F.sum("_rows").over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_range", "_offset")
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return numbered.join(F.broadcast(offsets), "_range").select(
+        (F.col("_offset") + F.col("_rn")).cast("int").alias(name), *df.columns
+    )
+
+
+def order_by_fraud_count(breakdown: DataFrame, key: str = "category") -> DataFrame:
+    """Explicit 1-based position by total_fraud descending, then key ascending; every group appears."""
+    return rank_all(breakdown, [F.col("total_fraud").desc(), F.col(key).asc()])
 
 
 def fraud_by_day_of_week(curated: DataFrame) -> DataFrame:

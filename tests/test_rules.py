@@ -171,3 +171,15 @@ def test_restatement_winner_rules(spark):
     df = spark.createDataFrame(rows, "trans_num string, restated_at timestamp, is_fraud int, amt double")
     got = {r.trans_num: r.amt for r in latest_restatement(df).collect()}
     assert got == {"k": 3.0, "j": 6.0}
+
+
+def test_rank_all_matches_a_full_sort(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(rng.randint(0, 40), f"k{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "total_fraud int, category string").repartition(5)
+    ranked = metrics.rank_all(df, [F.col("total_fraud").desc(), F.col("category").asc()], partitions=6)
+    got = sorted((r.position, r.total_fraud, r.category) for r in ranked.collect())
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert got == [(i + 1, a, b) for i, (a, b) in enumerate(want)]
