@@ -73,16 +73,29 @@ PAIRS = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck(small_tables):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for table in ("txn_export", "txn_export_merged", "txn_restated"):
-        path = os.path.join(small_tables, f"{table}.parquet")
+        path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(small_tables):
+    return _duck(small_tables)
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_root):
+    """A small copy of the tables with extra NULLs, repeated rows and repeated keys, when present."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.exists(os.path.join(folder, "txn_export.parquet")):
+        pytest.skip("no odd tables next to the scale factors")
+    return folder
+
+
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_query_equals_sql(spark, small_tables, duck, name):
     got = getattr(queries, name)(spark, small_tables)
@@ -90,6 +103,13 @@ def test_query_equals_sql(spark, small_tables, duck, name):
     assert as_bag(got.collect()) == as_bag(want)
 
 
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_query_equals_sql_on_odd_rows(spark, odd_tables, name):
+    got = getattr(queries, name)(spark, odd_tables)
+    want = _duck(odd_tables).execute(getattr(sql, PAIRS[name])).fetchall()
+    assert as_bag(got.collect()) == as_bag(want)
+
+
 def test_breakdown_order_is_part_of_the_answer(spark, small_tables, duck):
     got = [tuple(r) for r in queries.fraud_by_category(spark, small_tables).collect()]
     want = [tuple(r) for r in duck.execute(sql.FRAUD_BY_CATEGORY_SQL).fetchall()]
