@@ -90,13 +90,18 @@ def _read_raw(spark: SparkSession, settings: JobSettings) -> DataFrame:
 def run_curation(spark: SparkSession, settings: JobSettings, rules: QualityRules | None = None) -> CurationRun:
     """Run the standard job from its settings: read, curate, write, log the drop audit.
 
-    Two passes over the input: one for the amount statistics (which also
+    Parquet input is read twice: once for the amount statistics (which also
     carries the NULL-drop audit as observed metrics, reading only the columns
-    those need) and one for the write.
+    those need) and once for the write.  Delimited input is parsed once into a
+    columnar table in the shared folder, which both passes then read.
     """
     rules = rules or QualityRules()
     raw = _read_raw(spark, settings)
     typed, audit = observe_null_drop(typed_rows(raw, rules), rules.critical)
+    if settings.raw_format == "csv" and settings.use_z_score_filter and rules.outliers:
+        # Delimited text is tokenized whole on every read; parse it once into a
+        # columnar table so the statistics pass reads a single column.
+        typed = materialize(typed, "typed-export")
     curated = publishable(apply_quality_rules(typed, rules, settings.use_z_score_filter), settings.partition_keys)
     sink_parquet_partitioned(curated, settings.output_path, settings.partition_keys, settings.compression)
     run = CurationRun(settings.output_path)
