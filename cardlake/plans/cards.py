@@ -206,6 +206,56 @@ def card_velocity_features(
     return out.select("trans_num", card, TS, *features)
 
 
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle (haversine) distance in kilometres between two points in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * 6371.0) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def _located(lat: str, lon: str) -> Column:
+    both = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    return both & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon))
+
+
+def merchant_distance_anomalies(
+    rows: DataFrame,
+    min_km: float = 500.0,
+    within_seconds: int = 3600,
+    card: str = "cc_num",
+) -> DataFrame:
+    """Transactions far from the cardholder's home and from the card's previous merchant within the hour.
+
+    The previous merchant point (location and time of the card's last located
+    transaction) comes from the per-card previous-value operator, so a card
+    with many rows is spread over card-minutes.  Rows without coordinates are
+    neither judged nor used as a previous point.
+    """
+    secs = F.unix_seconds(F.col(TS))
+    point = F.when(
+        _located("merch_lat", "merch_long") & F.col(TS).isNotNull(),
+        F.struct(F.col("merch_lat").alias("lat"), F.col("merch_long").alias("long"), secs.alias("secs")),
+    )
+    with_previous = previous_value(rows.withColumn("_point", point), "_point", card)
+    prev = F.col("previous__point")
+    home_km = distance_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long"))
+    hop_km = distance_km(prev["lat"], prev["long"], F.col("merch_lat"), F.col("merch_long"))
+    hop_seconds = secs - prev["secs"]
+    judged = with_previous.where(
+        F.col("_point").isNotNull() & prev.isNotNull() & _located("lat", "long")
+    ).select(
+        "trans_num", card, TS, "is_fraud",
+        home_km.alias("home_km"), hop_km.alias("hop_km"), hop_seconds.cast("bigint").alias("hop_seconds"),
+    )
+    return judged.where(
+        (F.col("home_km") > min_km) & (F.col("hop_km") > min_km) & (F.col("hop_seconds") < within_seconds)
+    ).select(
+        "trans_num", card, TS, round2(F.col("home_km")).alias("home_km"),
+        round2(F.col("hop_km")).alias("hop_km"), "hop_seconds", "is_fraud",
+    )
+
+
 FLAG_NAMES = {
     "high_value": "possible_fraud_high_value",
     "fast_transactions": "possible_fraud_fast_transactions",

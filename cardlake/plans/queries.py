@@ -444,3 +444,8 @@ def daily_card_spend_outliers(spark: SparkSession, tables_dir: str) -> DataFrame
 def restatement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: corrections, and the median, 90th percentile and maximum of their lag in hours."""
     return feeds.restatement_lag_profile(read_table(spark, tables_dir, RESTATED))
+
+
+def merchant_distance_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated transactions over 500 km from home and from the card's merchant of under an hour before."""
+    return cards.merchant_distance_anomalies(deduplicated(spark, tables_dir))

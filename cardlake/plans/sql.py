@@ -476,3 +476,26 @@ DAILY_CARD_SPEND_OUTLIERS_SQL = (
     "FROM d JOIN c ON d.cc_num = c.cc_num WHERE days >= 5 AND median_day_amount > 0 "
     "AND day_amount >= 3.0 * median_day_amount"
 )
+
+
+def _km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)")
+    return f"(2 * 6371.0 * asin(sqrt(least(1.0, {a}))))"
+
+
+MERCHANT_DISTANCE_ANOMALIES_SQL = (
+    f"WITH {_DEDUP_CTE}, t AS (SELECT *, CASE WHEN merch_lat IS NOT NULL AND merch_long IS NOT NULL "
+    "AND NOT isnan(merch_lat) AND NOT isnan(merch_long) "
+    "THEN {'lat': merch_lat, 'long': merch_long, 'secs': CAST(epoch(trans_date_trans_time) AS BIGINT)} END AS pt "
+    "FROM dedup WHERE trans_date_trans_time IS NOT NULL AND cc_num IS NOT NULL), "
+    "p AS (SELECT *, last_value(pt IGNORE NULLS) OVER (PARTITION BY cc_num "
+    f"ORDER BY {_CARD_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM t), "
+    f"j AS (SELECT trans_num, cc_num, trans_date_trans_time, is_fraud, {_km('lat', 'long', 'merch_lat', 'merch_long')} AS home_km, "
+    f"{_km('prev.lat', 'prev.long', 'merch_lat', 'merch_long')} AS hop_km, "
+    "CAST(epoch(trans_date_trans_time) AS BIGINT) - prev.secs AS hop_seconds FROM p "
+    "WHERE pt IS NOT NULL AND prev IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL "
+    "AND NOT isnan(lat) AND NOT isnan(long)) "
+    f"SELECT trans_num, cc_num, trans_date_trans_time, {_round2('home_km')} AS home_km, {_round2('hop_km')} AS hop_km, "
+    "hop_seconds, is_fraud FROM j WHERE home_km > 500 AND hop_km > 500 AND hop_seconds < 3600"
+)

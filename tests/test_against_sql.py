@@ -70,6 +70,7 @@ PAIRS = {
     "card_velocity_features": "CARD_VELOCITY_FEATURES_SQL",
     "merchant_category_drift": "MERCHANT_CATEGORY_DRIFT_SQL",
     "daily_card_spend_outliers": "DAILY_CARD_SPEND_OUTLIERS_SQL",
+    "merchant_distance_anomalies": "MERCHANT_DISTANCE_ANOMALIES_SQL",
 }
 
 
