@@ -4,6 +4,8 @@
                               [--rules rules.json] [--all-rules] [--no-zscore]
                               [--compression snappy] [--quarantine data/rejected]
     python -m cardlake metrics --curated data/curated
+    python -m cardlake stream --job curate --source data/landing --out data/curated
+                              --checkpoint data/checkpoints/curate [--once]
 
 The session's ``spark.checkpoint.dir`` must name a folder every executor can
 reach when ``--all-rules`` is used (the job writes an intermediate table there).
@@ -20,6 +22,30 @@ from cardlake.plans.curation import run_curation, run_curation_all_rules
 from cardlake.session import build_session
 from cardlake.settings import JobSettings, QualityRules
 from cardlake.sources.curated import scan_parquet_partitioned
+from cardlake.streaming import jobs
+
+
+STREAM_JOBS = {"curate", "category-totals", "hourly-windows", "dedup", "fast-flags", "restated"}
+
+
+def _start_stream(spark, args):
+    once = args.once
+    if args.job == "curate":
+        return jobs.stream_curate_exports(spark, args.source, args.out, args.checkpoint, args.format, trigger_once=once)
+    if args.job == "category-totals":
+        return jobs.stream_fraud_by_category(spark, args.source, args.out, args.checkpoint, args.format,
+                                             trigger_once=once)
+    if args.job == "hourly-windows":
+        return jobs.stream_hourly_fraud_windows(spark, args.source, args.out, args.checkpoint, args.format,
+                                                trigger_once=once)
+    if args.job == "dedup":
+        return jobs.stream_dedup_trans_num(spark, args.source, args.out, args.checkpoint, trigger_once=once)
+    if not args.state:
+        raise SystemExit(f"--state is required for the {args.job} job")
+    if args.job == "fast-flags":
+        return jobs.stream_fast_transaction_flags(spark, args.source, args.state, args.out, args.checkpoint,
+                                                  trigger_once=once)
+    return jobs.stream_upsert_restated(spark, args.source, args.out, args.state, args.checkpoint, trigger_once=once)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,6 +62,14 @@ def main(argv: list[str] | None = None) -> None:
     cur.add_argument("--quarantine", help="also write rejected rows with their reason here")
     met = sub.add_parser("metrics", help="print the fraud metrics of a curated dataset")
     met.add_argument("--curated", required=True)
+    stm = sub.add_parser("stream", help="run a streaming job over arriving export files")
+    stm.add_argument("--job", required=True, choices=sorted(STREAM_JOBS))
+    stm.add_argument("--source", required=True, help="folder where export files arrive")
+    stm.add_argument("--out", required=True, help="dataset, update log or change log to write")
+    stm.add_argument("--checkpoint", required=True)
+    stm.add_argument("--state", help="history or candidates folder for the fast and restated jobs")
+    stm.add_argument("--format", default="parquet", choices=["csv", "parquet"])
+    stm.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
@@ -52,6 +86,9 @@ def main(argv: list[str] | None = None) -> None:
         )
         run = (run_curation_all_rules if args.all_rules else run_curation)(spark, settings, rules)
         print(json.dumps({k: v for k, v in run.audits.items() if k != "type_report"}, default=str))
+    elif args.command == "stream":
+        query = _start_stream(spark, args)
+        query.awaitTermination()
     else:
         curated = scan_parquet_partitioned(spark, args.curated)
         for title, frame in (

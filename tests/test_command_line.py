@@ -31,3 +31,15 @@ def test_curate_then_metrics(spark, scratch, capsys):
     main(["metrics", "--curated", out])
     printed = capsys.readouterr().out
     assert "== summary" in printed and "grocery" in printed
+
+
+def test_stream_command_curates_arrived_files(spark, scratch):
+    from tests.helpers import export_rows
+
+    src, out, ck = (os.path.join(scratch, n) for n in ("landing", "live", "ck"))
+    # Export rows made up for the test.
+    rows = [dict(cc_num="4000000000000001", trans_num=f"t{i}", trans_date="2026-01-04", trans_time="10:00:00",
+                 amt="12.5", is_fraud="0", category="grocery") for i in range(3)]
+    export_rows(spark, rows).coalesce(1).write.parquet(os.path.join(src, "a-0"))
+    main(["stream", "--job", "curate", "--source", src, "--out", out, "--checkpoint", ck, "--once"])
+    assert spark.read.parquet(out).count() == 3
