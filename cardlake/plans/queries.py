@@ -8,9 +8,11 @@ write it first and return it read back).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
@@ -24,6 +26,7 @@ from cardlake.sources import curated as sink
 from cardlake.workspace import fresh_folder
 
 RULES = QualityRules()
+log = logging.getLogger(__name__)
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,13 +107,22 @@ def drop_null_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return critical_kept(spark, tables_dir)
 
 
+def _log_null_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute the critical-NULL drop audit (one aggregate), log a positive count, return it."""
+    audit = nulls.null_drop_audit(typed_export(spark, tables_dir), RULES.critical).first()
+    if audit.rows_dropped > 0:
+        log.warning("Dropped %d rows with NULL in critical columns %s", audit.rows_dropped, list(RULES.critical))
+    return spark.createDataFrame([audit], "rows_before bigint, rows_after bigint, rows_dropped bigint")
+
+
 def null_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows before and after the critical-NULL drop, and the difference."""
-    return nulls.null_drop_audit(typed_export(spark, tables_dir), RULES.critical)
+    """Rows before and after the critical-NULL drop, and the difference (logged when positive)."""
+    return _log_null_drop(spark, tables_dir)
 
 
 def apply_null_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Critical-NULL drop, then default fills, on the typed export."""
+    """Critical-NULL drop (its audit logged), then default fills, on the typed export."""
+    _log_null_drop(spark, tables_dir)
     return nulls.apply_null_policy(typed_export(spark, tables_dir), RULES.critical, RULES.fills)
 
 
@@ -287,8 +299,20 @@ def cross_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- deduplication and signals -------------------------------------------------
 
 def drop_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per transaction number after the critical drop; rows without a number all stay."""
-    return deduplicated(spark, tables_dir)
+    """One row per transaction number after the critical drop; rows without a number all stay.
+
+    The number of rows removed is computed from one aggregate (rows, keyless
+    rows, distinct numbers) and logged.
+    """
+    kept = critical_kept(spark, tables_dir)
+    counts = kept.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("trans_num").isNull()).alias("keyless"),
+        F.count_distinct("trans_num").alias("numbers"),
+    ).first()
+    removed = counts.rows - counts.keyless - counts.numbers
+    log.warning("Deduplication by trans_num removes %d of %d rows", removed, counts.rows)
+    return _dedup(kept)
 
 
 def flag_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
