@@ -36,9 +36,13 @@ def first_per_key(
     for i, name in enumerate(ordered):
         fields.append(F.col(name).isNull().alias(f"_n{i}"))
         fields.append(F.col(name).alias(name))
-    # Rows without a key group by their whole content and keep their copy count,
-    # so every such row comes back, repeats included, and the plan stays deterministic.
-    whole_row = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in df.columns]))
+    # Rows without a key group by their whole content (within the input partition
+    # they come from) and keep their copy count, so every such row comes back,
+    # repeats included, and no re-expanded group exceeds one input partition.
+    whole_row = F.when(
+        F.col(key).isNull(),
+        F.struct(F.spark_partition_id().alias("_part"), *[F.col(c) for c in df.columns]),
+    )
     best = (
         df.groupBy(F.col(key).alias("_key"), whole_row.alias("_row"))
         .agg(F.min(F.struct(*fields)).alias("_best"), F.count(F.lit(1)).alias("_copies"))
