@@ -1,4 +1,4 @@
-"""Card-level reports: multi-state cards, fast-burst review cases, flag quality."""
+"""Card-level reports: multi-state cards, state changes, velocity, bursts, travel anomalies, flag quality."""
 
 from __future__ import annotations
 
