@@ -19,6 +19,7 @@ from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
 from cardlake.plans import arrivals, cards, curation, feeds, metrics, model, restatements
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
+from cardlake.plans.materialize import materialize
 from cardlake.plans.tables import EXPORT, MERGED, RESTATED, curated, export_settings, publish, read_table
 from cardlake.schema import TS, curated_schema
 from cardlake.settings import QualityRules
@@ -49,6 +50,16 @@ def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dedup(critical_kept(spark, tables_dir))
 
 
+def deduplicated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated rows written once to the shared folder and read back.
+
+    Per-card reports read the deduplicated rows from several branches (ordered
+    windows, per-bucket carries, joins); reading a written table keeps the
+    deduplication shuffle from running once per branch.
+    """
+    return materialize(deduplicated(spark, tables_dir), "deduplicated")
+
+
 # --- typing and enrichment -------------------------------------------------
 
 def merge_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,12 +333,12 @@ def flag_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_fast_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated rows with the gap to the card's previous transaction and the fast flag."""
-    return signals.flag_fast_transactions(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
+    return signals.flag_fast_transactions(deduplicated_table(spark, tables_dir), RULES.fast_transaction_seconds)
 
 
 def flag_multi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated rows flagged when their card shows two or more states."""
-    return signals.flag_multi_state(deduplicated(spark, tables_dir))
+    return signals.flag_multi_state(deduplicated_table(spark, tables_dir))
 
 
 
@@ -336,12 +347,12 @@ def flag_multi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_state_card_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with two or more states, the states, their transactions and frauds."""
-    return cards.multi_state_card_list(deduplicated(spark, tables_dir))
+    return cards.multi_state_card_list(deduplicated_table(spark, tables_dir))
 
 
 def fast_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fast-burst review cases: runs of a card's transactions within the fast limit of each other."""
-    return cards.fast_burst_sessions(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
+    return cards.fast_burst_sessions(deduplicated_table(spark, tables_dir), RULES.fast_transaction_seconds)
 
 
 def flag_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,17 +453,17 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_burst_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant: timed transactions, those inside fast-burst runs, share and frauds."""
-    return cards.merchant_burst_exposure(deduplicated(spark, tables_dir), RULES.fast_transaction_seconds)
+    return cards.merchant_burst_exposure(deduplicated_table(spark, tables_dir), RULES.fast_transaction_seconds)
 
 
 def card_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change of a card's state over the deduplicated rows, in event-time order."""
-    return cards.card_state_changes(deduplicated(spark, tables_dir))
+    return cards.card_state_changes(deduplicated_table(spark, tables_dir))
 
 
 def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per deduplicated timed row: the card's transactions and amount in the previous hour and day."""
-    return cards.card_velocity_features(deduplicated(spark, tables_dir))
+    return cards.card_velocity_features(deduplicated_table(spark, tables_dir))
 
 
 def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,4 +483,4 @@ def restatement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_distance_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated transactions over 500 km from home and from the card's merchant of under an hour before."""
-    return cards.merchant_distance_anomalies(deduplicated(spark, tables_dir))
+    return cards.merchant_distance_anomalies(deduplicated_table(spark, tables_dir))
