@@ -61,3 +61,19 @@ def test_restatement_lag_quantiles_within_rank_tolerance(spark, small_tables):
             exact = math.ceil(q * len(lags))
             ranks = [i + 1 for i, x in enumerate(lags) if x == v]
             assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * len(lags))
+
+
+def test_lateness_carries_across_files(spark, scratch):
+    import time
+
+    # Two made-up deliveries: the second file arrives later but holds earlier times.
+    first = [dict(trans_num=f"a{i}", trans_date="2026-01-05", trans_time=f"1{i}:00:00") for i in range(3)]
+    second = [dict(trans_num="b0", trans_date="2026-01-05", trans_time="11:30:00"),
+              dict(trans_num="b1", trans_date="2026-01-05", trans_time="13:00:00")]
+    folder = os.path.join(scratch, "landed")
+    export_rows(spark, first).coalesce(1).write.parquet(os.path.join(folder, "d=1"))
+    time.sleep(1.1)
+    export_rows(spark, second).coalesce(1).write.parquet(os.path.join(folder, "d=2"))
+    got = {r.trans_num: r.lateness_seconds
+           for r in arrival_lateness(spark.read.parquet(folder), block_rows=2).collect()}
+    assert got == {"a0": 0, "a1": 0, "a2": 0, "b0": 1800, "b1": 0}
