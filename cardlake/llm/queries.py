@@ -10,15 +10,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import mixing, sharding, warc
+from cardlake.llm import mixing, sharding, toxicity, warc
 from cardlake.llm.text import word_count
 from cardlake.workspace import fresh_folder
 
+# Labelled documents that a classifier is trained on at most; one task holds them.
+MAX_LABELLED = 10_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, folder: str, held_out_fold: int = 0, folds: int = 5):
+    """A toxicity model from the labelled documents outside one fold of document ids."""
+    learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != held_out_fold
+    chosen = (
+        _table(spark, folder, "labels").where(learned & F.col("toxic").isin(0, 1))
+        .groupBy("doc_id").agg(F.max("toxic").alias("label"))
+        .orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+    )
+    texts = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.train(texts.join(F.broadcast(chosen), "doc_id"), MAX_LABELLED)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document; the fold ``held_out`` was kept from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return toxicity.score(docs, toxicity_model(spark, folder)).select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at target weights takes from each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
