@@ -7,8 +7,11 @@ the others become revisit records that refer to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,13 +92,13 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), escaped, F.lit("\r\n")), F.lit(""))
 
 
-def write_archives(records: DataFrame, path: str, date: str) -> None:
-    """Writes ``deduplicated_records`` as uncompressed WARC 1.1 files with fresh headers.
+def write_archives(records: DataFrame, path: str, date: str, records_per_archive: int = 10_000) -> None:
+    """Writes ``deduplicated_records`` as gzipped WARC 1.1 files with fresh headers.
 
     ``date`` is the WARC-Date of all records.  Spark's text writer puts the
     two line breaks that end a record after each row, and works with any
-    storage that Spark can write.  Rows are rebalanced first, so files have
-    about the advisory partition size and a hot payload does not swell one.
+    storage that Spark can write.  An archive is read back by one task, so a
+    new one begins after ``records_per_archive`` records.
     """
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
@@ -121,21 +124,22 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
     )
     (
         records.withColumn("block", block).select(record.alias("value"))
-        .hint("rebalance").write.option("lineSep", END_OF_RECORD).text(path)
+        .write.option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", records_per_archive)
+        .text(path, compression="gzip")
     )
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of one archive, found by their declared lengths."""
-    at = 0
-    while at < len(archive):
-        head_end = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:head_end].decode("utf-8").split("\r\n")[1:]
-        fields = dict(line.split(": ", 1) for line in lines)
-        start, at = head_end + 4, head_end + 4 + int(fields["Content-Length"])
-        payload = archive[archive.index(b"\r\n\r\n", start) + 4 : at]
-        at += len(END_OF_RECORD)
+def parse_records(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one archive in turn, each read by its declared length."""
+    while archive.readline():  # the version line
+        fields = {}
+        while (line := archive.readline().rstrip(b"\r\n")):
+            name, _, value = line.decode("utf-8").partition(": ")
+            fields[name] = value
+        block = archive.read(int(fields["Content-Length"]))
+        archive.read(len(END_OF_RECORD))
         revisit = fields["WARC-Type"] == "revisit"
+        payload = None if revisit else block[block.index(b"\r\n\r\n") + 4 :]
         page_id = fields.get("WARC-Page-ID")
         yield {
             "record_id": fields["WARC-Record-ID"],
@@ -145,7 +149,7 @@ def parse_records(archive: bytes) -> Iterator[dict]:
             "url": fields.get("WARC-Target-URI"),
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")
             if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-            "payload": None if revisit else payload,
+            "payload": payload,
         }
 
 
@@ -160,7 +164,7 @@ def read_archives(spark: SparkSession, path: str, rows_per_batch: int = 500) ->
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for row in parse_records(content.as_py()):
+                for row in parse_records(gzip.open(io.BytesIO(content.as_py()))):
                     rows.append(row)
                     if len(rows) == rows_per_batch:
                         yield pa.RecordBatch.from_pylist(rows, schema)
