@@ -7,10 +7,14 @@ and returns one row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import mixing, sharding, toxicity, warc
+from cardlake.llm import fingerprints, mixing, secrets, sharding, toxicity, warc
+from cardlake.llm.neighbours import map_with_next
 from cardlake.llm.text import word_count
 from cardlake.workspace import fresh_folder
 
@@ -22,6 +26,69 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document as ``kind:start:end``, and how many look live or like copied examples.
+
+    A source owns its documents and keeps one repository per language.
+    """
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", F.col("source").alias("owner"), F.concat_ws("/", "source", "lang").alias("repository")
+    )
+    found = secrets.scan_secrets(docs)
+    known = secrets.KINDS[:-1]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS],
+        F.sha2(listed(of(*known)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).alias("n_owner_specific"),
+        F.size(F.filter("secrets", lambda s: ~s["live"])).alias("n_copied_examples"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, to see how well fingerprints survive edits.
+
+    The edited copy ends with the beginning of the next document instead of its
+    own last quarter.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    lexicon = fingerprints.build_lexicon(docs)
+
+    def prepare(text):
+        return fingerprints.fingerprint(fingerprints.terms(text), lexicon)
+
+    def describe(doc_id, text, own, next_text, following):
+        cut = len(text) // 4
+        edited = text[: len(text) - cut] + next_text[:cut]
+        changed = prepare(edited)
+        return {
+            "doc_id": doc_id,
+            "n_chars": len(text),
+            "edited_sha256": hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
+            "fingerprint": fingerprints.as_text(own),
+            "edited_fingerprint": fingerprints.as_text(changed),
+            "near_edited": fingerprints.likeness(own, changed),
+            "near_next": fingerprints.likeness(own, following),
+        }
+
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+        ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+    ])
+    returns = (
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double"
+    )
+    return map_with_next(docs, prepare, describe, schema, returns)
+
+
 def toxicity_model(spark: SparkSession, folder: str, held_out_fold: int = 0, folds: int = 5):
     """A toxicity model from the labelled documents outside one fold of document ids."""
     learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != held_out_fold

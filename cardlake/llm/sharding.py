@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.text import row_hash, without
 
 
-def _range_of(splitters: np.ndarray) -> Column:
+def range_of(splitters: np.ndarray) -> Column:
     """Number of splitters at or below a key: the range that the key falls into."""
 
     @F.pandas_udf("int")
@@ -47,13 +47,13 @@ def sampled_splitters(
     splitters = np.unique(sample[draws_per_range::draws_per_range])
     while True:
         seed += 1
-        sizes = keyed.groupBy(_range_of(splitters).alias("_range")).agg(
+        sizes = keyed.groupBy(range_of(splitters).alias("_range")).agg(
             (F.sum("_size") - F.max("_size")).alias("size"), F.min("_key").alias("first"), F.max("_key").alias("last")
         )
         overfull = sizes.where((F.col("size") > most * mean) & (F.col("first") < F.col("last"))).toPandas()
         if overfull.empty:
             return splitters
-        inside = keyed.withColumn("_range", _range_of(splitters)).where(
+        inside = keyed.withColumn("_range", range_of(splitters)).where(
             F.col("_range").isin([int(r) for r in overfull["_range"]])
         )
         sample = _draw(inside, F.lit(draws_per_range / mean), seed)
@@ -95,7 +95,7 @@ def shard_by_size(
         .withColumns({"_key": key, "_size": F.coalesce(F.col(size), F.lit(0)).cast("bigint")})
     )
     splitters = sampled_splitters(keyed.select("_key", "_hash", "_size"), shards * ranges_per_shard, seed=seed)
-    ranged = keyed.withColumn("_range", _range_of(splitters))
+    ranged = keyed.withColumn("_range", range_of(splitters))
 
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (

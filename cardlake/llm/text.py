@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +27,47 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add, whatever their case."""
     taken = {n.lower() for n in names}
     return df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
+_BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """1, base, base^2, ... modulo 2^64."""
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit values evenly, so that every bit depends on all bits."""
+    for factor, shift in ((0xBF58476D1CE4E5B9, 30), (0x94D049BB133111EB, 27)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hash of each word of a text, in order; equal words have equal hashes everywhere."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    blank = _SPACE[data]
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(data) else np.array([], int)
+    if not len(starts):
+        return np.array([], np.uint64)
+    # Bytes count by their place within the word; white space counts nothing.
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    weights = _powers(0x9E3779B97F4A7C15, int(place.max()) + 1)
+    values = np.where(blank[starts[0] :], np.uint64(0), _BYTE_VALUES[data[starts[0] :]] * weights[place])
+    return mix(np.add.reduceat(values, starts - starts[0]))
+
+
+def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hash of each run of ``length`` consecutive words; empty if there are fewer words."""
+    count = len(words) - length + 1
+    if count < 1:
+        return np.array([], np.uint64)
+    hashes = np.zeros(count, np.uint64)
+    for offset in range(length):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + count]
+    return mix(hashes)
