@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.text import mix, word_hashes
+from cardlake.llm.text import each_word_hashes, mix, word_hashes
 
 SUBSETS = 32
 LEVELS = 5
@@ -31,7 +31,8 @@ def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = 0.001, co
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(t.as_py()) for t in batch.column(0)]
+            lowered = ((t.as_py() or "").lower() for t in batch.column(0))
+            found = [np.unique(words) for words in each_word_hashes(lowered)]
             term, documents = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(term.view(np.int64)), pa.array(documents.astype(np.int32))], names=["term", "documents"]

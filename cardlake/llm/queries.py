@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import fingerprints, mixing, secrets, sharding, toxicity, warc
+from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.neighbours import map_with_next
 from cardlake.llm.text import word_count
 from cardlake.workspace import fresh_folder
@@ -111,6 +112,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, by sets of four-word shingles."""
+    return near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at target weights takes from each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))

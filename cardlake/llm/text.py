@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +50,43 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hash of each word of a text, in order; equal words have equal hashes everywhere."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+def each_word_hashes(texts: Iterable[str | bytes | None], chunk_bytes: int = 1 << 19) -> Iterator[np.ndarray]:
+    """For each text the 64-bit hashes of its words, in order; equal words have equal hashes everywhere.
+
+    Short texts are hashed together, ``chunk_bytes`` at a time.
+    """
+    waiting, held = [], 0
+    for text in texts:
+        data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
+        waiting.append(data)
+        held += len(data)
+        if held >= chunk_bytes:
+            yield from _hashed(waiting)
+            waiting, held = [], 0
+    yield from _hashed(waiting)
+
+
+def _hashed(texts: list[bytes]) -> Iterator[np.ndarray]:
+    if not texts:
+        return
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     blank = _SPACE[data]
-    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(data) else np.array([], int)
-    if not len(starts):
-        return np.array([], np.uint64)
-    # Bytes count by their place within the word; white space counts nothing.
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    weights = _powers(0x9E3779B97F4A7C15, int(place.max()) + 1)
-    values = np.where(blank[starts[0] :], np.uint64(0), _BYTE_VALUES[data[starts[0] :]] * weights[place])
-    return mix(np.add.reduceat(values, starts - starts[0]))
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    hashes = np.array([], np.uint64)
+    if len(starts):
+        # Bytes count by their place within the word; white space counts nothing.
+        place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+        place[blank[starts[0] :]] = 0
+        weights = _powers(0x9E3779B97F4A7C15, int(place.max()) + 1)
+        values = _BYTE_VALUES[data[starts[0] :]] * weights[place]
+        values[blank[starts[0] :]] = 0
+        hashes = mix(np.add.reduceat(values, starts - starts[0]))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    yield from np.split(hashes, np.searchsorted(starts, ends[:-1]))
+
+
+def word_hashes(text: str | bytes | None) -> np.ndarray:
+    return next(each_word_hashes([text]))
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
