@@ -52,7 +52,7 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     max_repeats: int = 3,
     seed: int = 0,
-    rows_per_run: int = 20_000,
+    rows_per_run: int = 2_000,
     offsets: int = 32,
 ) -> DataFrame:
     """Adds ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
