@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import fingerprints, mixing, secrets, sharding, toxicity, warc
+from cardlake.llm.decontamination import find_passages
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.neighbours import map_with_next
+from cardlake.llm.repeated_passages import remove_repeated_passages
 from cardlake.llm.text import word_count
 from cardlake.workspace import fresh_folder
 
@@ -117,6 +119,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"), words=4)
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that occur elsewhere."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat a benchmark item: one row for each document and item, with the passage."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return find_passages(docs, _table(spark, folder, "benchmark")).select("doc_id", F.inline("passages"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at target weights takes from each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
