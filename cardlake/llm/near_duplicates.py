@@ -42,16 +42,16 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
             sets = list(shingle_sets((t.as_py() for t in batch.column("text")), words))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    batch.column("doc_id"), batch.column("text_hash"),
                     pa.array([set_key(s) for s in sets], pa.binary()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([sketch(s, REGISTERS).tobytes() if len(s) else None for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "set_key", "n_shingles", "sketch"],
+                names=["doc_id", "text_hash", "set_key", "n_shingles", "sketch"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        describe, "doc_id long, set_key binary, n_shingles long, sketch binary"
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        describe, "doc_id long, text_hash long, set_key binary, n_shingles long, sketch binary"
     )
 
 
@@ -131,7 +131,10 @@ def _pairs(starts: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most: int = 2_000) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (``doc_id``, ``text``).
+    """The near-duplicate group of each row of ``docs`` (``doc_id``, ``text``).
+
+    Returns ``doc_id``, ``text_hash`` (xxHash of the text, which tells rows with
+    one ``doc_id`` apart), ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked if their shingle sets share at least ``percent``
     of their union.  ``component_id`` is the smallest ``doc_id`` reachable over
@@ -203,7 +206,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most: in
     named = grouped.join(smallest, F.col("component") == F.col("of")).select(F.col("set_key").alias("key"), "component_id")
     component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return described.join(named, F.col("set_key") == F.col("key"), "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id", "text_hash", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 

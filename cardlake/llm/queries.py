@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import fingerprints, mixing, secrets, sharding, toxicity, warc
 from cardlake.llm.decontamination import find_passages
+from cardlake.llm.licences import scan_licences
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.neighbours import map_with_next
 from cardlake.llm.repeated_passages import remove_repeated_passages
@@ -116,7 +117,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, by sets of four-word shingles."""
-    return near_duplicates(_table(spark, folder, "documents"), words=4)
+    return near_duplicates(_table(spark, folder, "documents"), words=4).drop("text_hash")
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +131,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return find_passages(docs, _table(spark, folder, "benchmark")).select("doc_id", F.inline("passages"))
 
 
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a licence notice or text: one row for each document and licence."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return scan_licences(docs).select("doc_id", F.inline("licences"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at target weights takes from each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))

@@ -56,8 +56,8 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-@F.pandas_udf("starts array<int>, kinds array<int>, ends array<int>, hashes array<bigint>")
 def _candidates(texts: pd.Series) -> pd.DataFrame:
+    """Candidates of each text as parallel lists, with the hashes of the values instead of the values."""
     rows = []
     for text in texts:
         found = find_candidates(text or "")
@@ -86,6 +86,7 @@ def scan_secrets(
     Rows are told apart by position, so repeated rows and ids are fine.  A
     column called ``secrets`` is replaced; the text column is left out.
     """
+    candidates = F.pandas_udf(_candidates, "starts array<int>, kinds array<int>, ends array<int>, hashes array<bigint>")
     kept = [c for c in docs.columns if c.lower() not in (text.lower(), "secrets")]
     found = materialize(
         docs.select(
@@ -93,7 +94,7 @@ def scan_secrets(
             F.struct(*[f"`{c}`" for c in kept]).alias("doc"),
             F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
             F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-            _candidates(F.col(text)).alias("found"),
+            candidates(F.col(text)).alias("found"),
         ).select(
             "row", "doc", "owner", "repository",
             F.arrays_zip(*[F.col(f"found.{c}").alias(c) for c in ("starts", "kinds", "ends", "hashes")]).alias("found"),
