@@ -2,7 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from cardlake.functions.parse import strict_double, strict_int, strict_timestamp
+from cardlake.functions.parse import strict_date, strict_double, strict_int, strict_timestamp
 from cardlake.functions.rates import fraud_rate_pct, round2
 from cardlake.functions.timeparts import period_of_hour, utc_hour, utc_weekday
 
@@ -60,3 +60,9 @@ def test_rounding_half_even_and_rate(spark):
     assert got == [3.12, None, 12.5]
     halves = spark.createDataFrame([(0.125,), (0.135,), (2.5,)], "x double")
     assert [r[0] for r in halves.select(round2(F.col("x"))).collect()] == [0.12, 0.14, 2.5]
+
+
+def test_text_after_a_final_line_break_is_junk(spark):
+    df = spark.createDataFrame([("12\n", "1.5\n", "2026-01-02 03:04:05\n", "2026-01-02\n")], "i string, d string, t string, y string")
+    row = df.select(strict_int(F.col("i")), strict_double(F.col("d")), strict_timestamp(F.col("t")), strict_date(F.col("y"))).first()
+    assert tuple(row) == (None, None, None, None)
