@@ -53,6 +53,26 @@ def upsert_partitions(df: DataFrame, path: str, partition_keys: Iterable[str] =
     )
 
 
+# Characters that Spark writes as %XX in the folder name of a partition value.
+ESCAPED = frozenset([*map(chr, range(1, 32)), *'"#%\'*/:=?\\\x7f{[]^'])
+
+
+def partition_folder(key: str, value: str) -> str:
+    """Name of the folder that holds the rows with ``value`` in the partition column ``key``."""
+    return f"{key}=" + "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in value)
+
+
+def empty_partition(like: DataFrame, path: str, key: str, value: str) -> None:
+    """Replace one partition by a file without rows; dynamic overwrite cannot, as it needs a row."""
+    like.limit(0).drop(key).write.mode("overwrite").parquet(f"{path}/{partition_folder(key, value)}")
+
+
+def was_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def scan_parquet_partitioned(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
