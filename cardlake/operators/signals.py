@@ -47,6 +47,17 @@ def card_order_key(df: DataFrame, card: str, tie: str, secs: str = "_secs"):
     return F.struct(*fields)
 
 
+def split_timed(df: DataFrame, card: str, ts: str, bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with a card and a time, with ``_secs`` and ``_bucket``, and the other rows.
+
+    Only the first take part in per-card windows; the others have no place in a card's order.
+    """
+    timed = F.col(card).isNotNull() & F.col(ts).isNotNull()
+    secs = F.unix_seconds(F.col(ts))
+    rows = df.where(timed).withColumns({"_secs": secs, "_bucket": F.floor(secs / bucket_seconds)})
+    return rows, df.where(~timed)
+
+
 def previous_value(
     df: DataFrame,
     column: str,
@@ -61,20 +72,14 @@ def previous_value(
     for rows before the bucket's first value, the last value of the card's
     earlier buckets from a per-bucket table (one row per active card-minute).
     """
-    secs = F.unix_seconds(F.col(ts))
-    timed = F.col(card).isNotNull() & F.col(ts).isNotNull()
-    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096))
-    rows = df.withColumns({
-        "_secs": F.when(timed, secs),
-        "_bucket": F.when(timed, F.floor(secs / bucket_seconds)).otherwise(spread),
-    })
+    rows, untimed = split_timed(df, card, ts, bucket_seconds)
     before = (
         Window.partitionBy(card, "_bucket").orderBy(*card_order(df, card, tie))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_prev", F.last(column, ignorenulls=True).over(before))
     per_bucket = (
-        rows.where(F.col("_secs").isNotNull() & F.col(column).isNotNull())
+        rows.where(F.col(column).isNotNull())
         .groupBy(card, "_bucket")
         .agg(F.max_by(F.col(column), card_order_key(df, card, tie)).alias("_bucket_last"))
         .withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(
@@ -83,46 +88,53 @@ def previous_value(
         .select(card, "_bucket", "_carry")
     )
     joined = rows.join(per_bucket, [card, "_bucket"], "left")
-    previous = F.when(F.col("_secs").isNotNull(), F.coalesce(F.col("_prev"), F.col("_carry")))
-    return joined.select(*[F.col(c) for c in df.columns], previous.alias(f"previous_{column}"))
+    previous = F.coalesce(F.col("_prev"), F.col("_carry")).alias(f"previous_{column}")
+    nothing = F.lit(None).cast(df.schema[column].dataType).alias(f"previous_{column}")
+    return joined.select(*df.columns, previous).unionByName(untimed.select("*", nothing))
 
 
-def previous_time_gap(
+def time_neighbours(
     df: DataFrame,
     card: str = "cc_num",
     ts: str = TS,
     tie: str = "trans_num",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``time_diff``: whole seconds since the card's previous timed row.
-
-    Timed rows of a card are ordered by :func:`card_order`.  Rows
-    without a time (or card) get NULL and are nobody's predecessor.
+    """Timed rows with ``time_diff`` and ``next_diff``: whole seconds since the card's previous row and until its next.
 
-    Rows are windowed per (card, bucket of ``bucket_seconds``), so a hot card is
-    spread over many tasks.  The first row of each bucket takes the last time
-    of the card's previous non-empty bucket from a per-bucket table, which has
-    at most one row per (card, bucket) and is ordered per card.
+    Rows of a card are ordered by :func:`card_order` and windowed per (card,
+    bucket of ``bucket_seconds``), so a hot card is spread over many tasks.  The
+    first and last row of a bucket take their neighbours from a per-bucket
+    table, which has one row per (card, bucket) and is ordered per card.
     """
-    secs = F.unix_seconds(F.col(ts))
-    timed = F.col(card).isNotNull() & F.col(ts).isNotNull()
-    # Untimed rows need no predecessor; spread them so they form no large group.
-    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096))
-    bucket = F.when(timed, F.floor(secs / bucket_seconds)).otherwise(spread)
-    rows = df.withColumns({"_secs": F.when(timed, secs), "_bucket": bucket})
+    rows, _ = split_timed(df, card, ts, bucket_seconds)
     in_bucket = Window.partitionBy(card, "_bucket").orderBy(*card_order(df, card, tie))
-    rows = rows.withColumn("_prev", F.lag("_secs").over(in_bucket))
-    last_per_bucket = (
-        rows.where(F.col("_secs").isNotNull())
-        .groupBy(card, "_bucket")
-        .agg(F.max("_secs").alias("_last"))
+    by_bucket = Window.partitionBy(card).orderBy("_bucket")
+    edges = rows.groupBy(card, "_bucket").agg(F.min("_secs").alias("_first"), F.max("_secs").alias("_last")).select(
+        card, "_bucket", F.lag("_last").over(by_bucket).alias("_last_before"), F.lead("_first").over(by_bucket).alias("_first_after")
     )
-    previous_bucket = last_per_bucket.withColumn(
-        "_prev_bucket_last", F.lag("_last").over(Window.partitionBy(card).orderBy("_bucket"))
-    ).select(card, "_bucket", "_prev_bucket_last")
-    joined = rows.join(previous_bucket, [card, "_bucket"], "left")
-    gap = F.col("_secs") - F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
-    return joined.select(*[F.col(c) for c in df.columns], gap.cast("bigint").alias("time_diff"))
+    rows = rows.withColumns({"_prev": F.lag("_secs").over(in_bucket), "_next": F.lead("_secs").over(in_bucket)})
+    return rows.join(edges, [card, "_bucket"]).select(
+        *df.columns,
+        (F.col("_secs") - F.coalesce("_prev", "_last_before")).cast("bigint").alias("time_diff"),
+        (F.coalesce("_next", "_first_after") - F.col("_secs")).cast("bigint").alias("next_diff"),
+    )
+
+
+def previous_time_gap(
+    df: DataFrame,
+    card: str = "cc_num",
+    ts: str = TS,
+    tie: str = "trans_num",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``time_diff``: whole seconds since the card's previous timed row.
+
+    Rows without a time (or card) get NULL and are nobody's predecessor.
+    """
+    _, untimed = split_timed(df, card, ts, bucket_seconds)
+    gaps = time_neighbours(df, card, ts, tie, bucket_seconds).drop("next_diff")
+    return gaps.unionByName(untimed.withColumn("time_diff", F.lit(None).cast("bigint")))
 
 
 def flag_fast_transactions(
@@ -141,11 +153,12 @@ def flag_fast_transactions(
 
 
 def multi_state_cards(df: DataFrame, card: str = "cc_num", state: str = "state") -> DataFrame:
-    """Per card: whether its rows carry two or more distinct non-NULL states (partial aggregate)."""
+    """The cards whose rows carry two or more distinct non-NULL states (partial aggregate)."""
     return (
         df.where(F.col(card).isNotNull() & F.col(state).isNotNull())
         .groupBy(card)
         .agg((F.min(state) != F.max(state)).alias("_multi"))
+        .where("_multi")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.rates import is_fraud, round2
-from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, card_order, flag_fast_transactions, previous_value
+from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, previous_value, split_timed, time_neighbours
 from cardlake.schema import TS
 
 
@@ -37,34 +37,30 @@ def label_bursts(
     """Timed rows of each card labelled with ``_burst``, the start time of their run.
 
     A run is a maximal sequence of a card's rows, each within the fast limit of
-    the previous one.  Within a (card, bucket) window a row takes the latest run
-    start seen so far; rows before the first start of their bucket take the
-    latest start of the card's earlier buckets, carried by a per-bucket table.
+    the previous one.  Within a (card, bucket) window a row takes the latest
+    run start seen so far.  A per-bucket table with the first and last time and
+    the last start of every bucket decides whether the first row of a bucket
+    starts a run, and carries the start of a run that began earlier.
     """
-    flagged = flag_fast_transactions(rows, limit_seconds, card, bucket_seconds=bucket_seconds)
-    timed = flagged.where(F.col(card).isNotNull() & F.col(TS).isNotNull())
-    secs = F.unix_seconds(F.col(TS))
-    timed = timed.withColumns({
-        "_secs": secs,
-        "_bucket": F.floor(secs / bucket_seconds),
-    }).withColumn(
-        "_start", F.when(F.col("possible_fraud_fast_transactions") == 0, F.col("_secs"))
+    timed, _ = split_timed(rows, card, TS, bucket_seconds)
+    in_bucket = Window.partitionBy(card, "_bucket").orderBy("_secs")
+    gap = F.col("_secs") - F.lag("_secs").over(in_bucket)
+    timed = timed.withColumn("_start", F.when(gap >= limit_seconds, F.col("_secs")))
+    buckets = timed.groupBy(card, "_bucket").agg(
+        F.min("_secs").alias("_first"), F.max("_secs").alias("_last"), F.max("_start").alias("_last_start")
     )
-    in_bucket = (
-        Window.partitionBy(card, "_bucket")
-        .orderBy(*card_order(rows, card, "trans_num"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_bucket = Window.partitionBy(card).orderBy("_bucket")
+    since_last = F.col("_first") - F.lag("_last").over(by_bucket)
+    buckets = buckets.withColumn(
+        "_first_start", F.when(since_last.isNull() | (since_last >= limit_seconds), F.col("_first"))
     )
-    timed = timed.withColumn("_run_start", F.max("_start").over(in_bucket))
-    carried = (
-        timed.groupBy(card, "_bucket").agg(F.max("_start").alias("_last_start"))
-        .withColumn("_carry", F.max("_last_start").over(
-            Window.partitionBy(card).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ))
-        .select(card, "_bucket", "_carry")
+    earlier = F.last(F.coalesce("_last_start", "_first_start"), ignorenulls=True).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     )
-    return timed.join(carried, [card, "_bucket"], "left").withColumn(
-        "_burst", F.coalesce(F.col("_run_start"), F.col("_carry"))
+    carried = buckets.select(card, "_bucket", F.coalesce(F.col("_first_start"), earlier).alias("_carry"))
+    so_far = F.max("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return timed.withColumn("_run_start", so_far).join(carried, [card, "_bucket"]).withColumn(
+        "_burst", F.coalesce("_run_start", "_carry")
     )
 
 
@@ -101,12 +97,12 @@ def merchant_burst_exposure(
 ) -> DataFrame:
     """Per merchant: timed transactions, those inside fast-burst runs, their share and frauds.
 
-    Run sizes are a partial aggregate per (card, run start) joined back to the
-    rows on that key, which spreads even a card with many runs.
+    A row is in a run of two or more exactly if it follows the card's previous
+    row, or is followed by the next one, within the limit.
     """
-    labelled = label_bursts(rows, limit_seconds, card, bucket_seconds)
-    sizes = labelled.groupBy(card, "_burst").agg(F.count(F.lit(1)).alias("_run_rows"))
-    members = labelled.join(sizes, [card, "_burst"]).withColumn("_in_burst", F.col("_run_rows") >= 2)
+    members = time_neighbours(rows, card, bucket_seconds=bucket_seconds).withColumn(
+        "_in_burst", F.coalesce(F.least("time_diff", "next_diff") < limit_seconds, F.lit(False))
+    )
     merchant = F.coalesce(F.col("merchant"), F.lit(default_merchant))
     per_merchant = members.groupBy(merchant.alias("merchant")).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -151,59 +147,47 @@ def card_velocity_features(
 
     Counts come from prefix sums over each card's time line instead of a
     per-card range window.  The time line holds one entry per (card, second)
-    with rows, plus zero-weight probe points at t and t - w; a window per
+    with rows, plus zero-weight probes at t and t - w; a window per
     (card, minute) sums the entries before each probe, and a per-card table
     with one row per active minute carries the totals of earlier minutes.  Both
-    are bounded by time, not by how many rows one card has.
+    are bounded by time, not by how many rows one card has.  The differences of
+    the probes of one second are its features, joined back once.
     """
-    timed = rows.where(F.col(card).isNotNull() & F.col(TS).isNotNull())
-    secs = F.unix_seconds(F.col(TS))
-    real = timed.groupBy(card, secs.alias("_s")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col(amount)).alias("_a")
-    ).withColumn("_kind", F.lit(1))
-    offsets = [0] + [w for _, w in windows]
-    probes = (
-        timed.select(card, F.explode(F.array(*[secs - F.lit(w) for w in offsets])).alias("_s"))
-        .distinct()
-        .select(card, "_s", F.lit(0).cast("bigint").alias("_n"), F.lit(0.0).alias("_a"), F.lit(0).alias("_kind"))
-    )
-    entries = real.unionByName(probes).withColumn("_m", F.floor(F.col("_s") / bucket_seconds))
-    before = (
-        Window.partitionBy(card, "_m").orderBy("_s", "_kind")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    timed = rows.where(F.col(card).isNotNull() & F.col(TS).isNotNull()).withColumn("_t", F.unix_seconds(F.col(TS)))
+    seconds = timed.groupBy(card, "_t").agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(amount)).alias("_a"))
+    offsets = F.array(F.lit(0), *[F.lit(w) for _, w in windows])
+    probe = F.struct(F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("a"))
+    entry = F.struct(F.lit(1).alias("kind"), F.col("_n").alias("n"), F.coalesce("_a", F.lit(0.0)).alias("a"))
+    # Each second gives its own entry, with offset -1, and a probe for every offset.
+    points = F.concat(F.array(F.struct(F.lit(-1).alias("w"), entry.alias("e"))),
+                      F.transform(offsets, lambda w: F.struct(w.alias("w"), probe.alias("e"))))
+    entries = seconds.select(card, "_t", F.inline(points)).select(
+        card, "_t", "w", (F.col("_t") - F.greatest("w", F.lit(0))).alias("_s"), "e.kind", "e.n", "e.a"
+    ).withColumn("_m", F.floor(F.col("_s") / bucket_seconds))
+    before = Window.partitionBy(card, "_m").orderBy("_s", "kind").rowsBetween(Window.unboundedPreceding, -1)
     entries = entries.withColumns({
-        "_in_n": F.coalesce(F.sum("_n").over(before), F.lit(0)),
-        "_in_a": F.coalesce(F.sum("_a").over(before), F.lit(0.0)),
+        "_in_n": F.coalesce(F.sum("n").over(before), F.lit(0)),
+        "_in_a": F.coalesce(F.sum("a").over(before), F.lit(0.0)),
     })
     earlier = Window.partitionBy(card).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = entries.groupBy(card, "_m").agg(F.sum("_n").alias("_mn"), F.sum("_a").alias("_ma")).select(
+    minutes = entries.groupBy(card, "_m").agg(F.sum("n").alias("_mn"), F.sum("a").alias("_ma")).select(
         card, "_m",
         F.coalesce(F.sum("_mn").over(earlier), F.lit(0)).alias("_cn"),
         F.coalesce(F.sum("_ma").over(earlier), F.lit(0.0)).alias("_ca"),
     )
-    # Rows and amounts strictly before each probe point.
-    points = entries.where(F.col("_kind") == 0).join(minutes, [card, "_m"]).select(
-        card, "_s",
-        (F.col("_cn") + F.col("_in_n")).alias("_count_before"),
-        (F.col("_ca") + F.col("_in_a")).alias("_amount_before"),
-    )
-    out = timed.withColumn("_t", secs)
-    for label, w in [("now", 0)] + list(windows):
-        probe = points.select(
-            F.col(card).alias(f"_c_{label}"), F.col("_s").alias(f"_s_{label}"),
-            F.col("_count_before").alias(f"_n_{label}"), F.col("_amount_before").alias(f"_a_{label}"),
-        )
-        out = out.join(
-            probe,
-            (F.col(card) == F.col(f"_c_{label}")) & (F.col(f"_s_{label}") == F.col("_t") - F.lit(w)),
-            "left",
+
+    def at(offset: int, value: Column) -> Column:
+        return F.max(F.when(F.col("w") == offset, value))
+
+    count_before, amount_before = F.col("_cn") + F.col("_in_n"), F.col("_ca") + F.col("_in_a")
+    features = entries.where("kind = 0").join(minutes, [card, "_m"]).groupBy(card, "_t").agg(*[
+        feature for label, w in windows for feature in (
+            (at(0, count_before) - at(w, count_before)).cast("bigint").alias(f"txn_count_{label}"),
+            round2(at(0, amount_before) - at(w, amount_before)).alias(f"amount_{label}"),
         )
-    features = []
-    for label, _ in windows:
-        features.append((F.col("_n_now") - F.col(f"_n_{label}")).cast("bigint").alias(f"txn_count_{label}"))
-        features.append(round2(F.col("_a_now") - F.col(f"_a_{label}")).alias(f"amount_{label}"))
-    return out.select("trans_num", card, TS, *features)
+    ])
+    names = [c for label, _ in windows for c in (f"txn_count_{label}", f"amount_{label}")]
+    return timed.join(features, [card, "_t"]).select("trans_num", card, TS, *names)
 
 
 def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.rates import fraud_rate_pct, is_fraud, round2
 from cardlake.functions.timeparts import utc_date
+from cardlake.plans.materialize import materialize
 from cardlake.schema import TS
 
 
@@ -75,13 +76,14 @@ def fraud_by_period(curated: DataFrame) -> DataFrame:
 def rank_all(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """1-based position of every row in ``order``, without gathering the rows in one task.
 
-    Rows are range-partitioned by the order, each range counts its rows, and a
-    range's first position is the count of all earlier ranges (one row per
-    range, so broadcasting the offsets is bounded by the partition count).
-    Within a range rows are numbered by a window on the range id.
+    Rows are range-partitioned by the order and written with their range number,
+    because partitioning them again would draw other range bounds.  Each range
+    counts its rows, and a range's first position is the count of all earlier
+    ranges (one row per range, so broadcasting the offsets is bounded by the
+    partition count).  Within a range rows are numbered by a window on the range id.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "ranges")
     offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
         "_offset", F.coalesce(F.sum("_rows").over(
             Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -116,14 +118,17 @@ def fraud_by_state(curated: DataFrame) -> DataFrame:
 
 
 def fraud_rate_cube(curated: DataFrame) -> DataFrame:
-    """Pairs, category subtotals, period subtotals and the grand total in one cube.
+    """Pairs, category subtotals, period subtotals and the grand total.
 
     ``level`` is the grouping id: 0 pair, 1 category subtotal, 2 period
-    subtotal, 3 grand total.
+    subtotal, 3 grand total.  Rows are counted once per pair; the subtotals are
+    sums over that small table.
     """
-    cube = curated.cube(
-        F.col("category").alias("category"), F.col("transaction_period").alias("period")
-    ).agg(F.grouping_id().alias("level"), *_counts())
+    pairs = curated.groupBy("category", F.col("transaction_period").alias("period")).agg(*_counts())
+    cube = pairs.cube("category", "period").agg(
+        F.grouping_id().alias("level"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total_transactions", "total_fraud")],
+    )
     return cube.select(
         F.col("level").cast("int").alias("level"), "category", "period",
         "total_transactions", "total_fraud", _rate(),
@@ -226,25 +231,15 @@ def amount_quantiles_by_category(curated: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def approx_distinct_cards_by_category(curated: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct cards per category (HyperLogLog++), exact for small categories.
+def approx_distinct_cards_by_category(curated: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Distinct cards per category from one theta sketch each.
 
-    Categories whose estimate is under ``exact_below`` are recounted exactly
-    over their own rows only; their pair count is bounded by that limit.
+    A sketch keeps up to 2^``log_entries`` hashes: it is exact for categories
+    with fewer cards than that and within about one percent for larger ones.
     """
-    rows = curated.where(F.col("category").isNotNull())
-    estimates = rows.groupBy("category").agg(
+    return curated.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("cc_num", rsd).alias("_estimate"),
-    )
-    small = estimates.where(F.col("_estimate") < exact_below).select("category")
-    exact = (
-        rows.join(small, "category", "left_semi")
-        .groupBy("category")
-        .agg(F.count_distinct("cc_num").alias("_exact"))
-    )
-    return estimates.join(exact, "category", "left").select(
-        "category", "rows", F.coalesce("_exact", "_estimate").cast("bigint").alias("cards")
+        F.theta_sketch_estimate(F.theta_sketch_agg("cc_num", log_entries)).cast("bigint").alias("cards"),
     )
 
 

@@ -1,4 +1,5 @@
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,38 +15,35 @@ from cardlake.plans.curation import apply_quality_rules
 from cardlake.settings import OutlierRule, QualityRules
 
 
-def test_periods_of_four_times(spark):
-    times = [datetime.datetime(2020, 1, 1, h, m) for h, m in ((3, 15), (9, 30), (14, 45), (20, 0))]
-    df = spark.createDataFrame([(t,) for t in times], "trans_date_trans_time timestamp")
-    got = [r.transaction_period for r in enrich_time_features(df).orderBy("trans_date_trans_time").collect()]
-    assert got == ["Madrugada", "Manhã", "Tarde", "Noite"]
+def test_period_changes_on_the_hour(spark):
+    edges = {0: "Madrugada", 5: "Madrugada", 6: "Manhã", 11: "Manhã", 12: "Tarde", 17: "Tarde", 18: "Noite", 23: "Noite"}
+    times = [(datetime.datetime(2026, 2, 28, h, m, s),) for h in edges for m, s in ((0, 0), (59, 59))]
+    rows = enrich_time_features(spark.createDataFrame(times, "trans_date_trans_time timestamp")).collect()
+    assert len(rows) == 16
+    assert all((r.transaction_period, r.day_of_week) == (edges[r.hour_of_day], "Sat") for r in rows)
 
 
-def test_null_time_features(spark):
-    df = spark.createDataFrame([(None,)], "trans_date_trans_time timestamp")
-    row = enrich_time_features(df).first()
-    assert (row.hour_of_day, row.day_of_week, row.transaction_period) == (None, "Unknown", "Noite")
+def test_rows_without_a_time_have_no_hour(spark):
+    rows = enrich_time_features(spark.createDataFrame([(None,)] * 2, "trans_date_trans_time timestamp")).collect()
+    assert {(r.hour_of_day, r.day_of_week, r.transaction_period) for r in rows} == {(None, "Unknown", "Noite")}
 
 
-def test_critical_null_drops_only_that_row(spark):
-    df = spark.createDataFrame([("t1", "c1", 50.0), ("t2", None, 75.0), ("t3", "c3", 30.0)],
-                               "trans_num string, cc_num string, amt double")
-    kept = apply_null_policy(df, ["cc_num"], {})
-    assert sorted(r.trans_num for r in kept.collect()) == ["t1", "t3"]
+def test_null_policy_drops_before_it_fills(spark):
+    # A filled column that is also critical cannot save a row.
+    df = spark.createDataFrame([(1, None, None), (2, "x", None), (3, "y", "Recife")], "id int, card string, city string")
+    got = apply_null_policy(df, ["card"], {"card": "none", "city": "?"}).collect()
+    assert sorted((r.id, r.card, r.city) for r in got) == [(2, "x", "?"), (3, "y", "Recife")]
 
 
-def test_non_critical_null_is_filled(spark):
-    df = spark.createDataFrame([("t1", "Loja", 50.0), ("t2", None, 75.0)],
-                               "trans_num string, merchant string, amt double")
-    got = {r.trans_num: r.merchant for r in apply_null_policy(df, [], {"merchant": "Desconhecido"}).collect()}
-    assert got == {"t1": "Loja", "t2": "Desconhecido"}
-
-
-def test_outlier_is_removed(spark):
-    rows = [(f"t{i}", 75.0) for i in range(20)] + [("t20", 8999.99)]
-    df = spark.createDataFrame(rows, "trans_num string, amt double")
-    kept = zscore_filter(df, {"amt": 3})
-    assert kept.count() == 20 and kept.where(F.col("amt") > 100).count() == 0
+def test_outlier_bounds_follow_the_factor(spark):
+    # The factor that puts the bounds at the outermost values, a little more and a little less.
+    values = [-3.0, -1.0, -1.0, 0.0, 1.0, 1.0, 3.0]
+    df = spark.createDataFrame([(v,) for v in values], "amt double")
+    stats = column_mean_stddev(df).first()
+    assert (stats.mean, round(stats.stddev, 9)) == (0.0, round((22 / 6) ** 0.5, 9))
+    factor = 3.0 / stats.stddev
+    assert zscore_filter(df, {"amt": factor * 1.000001}).count() == 7
+    assert zscore_filter(df, {"amt": factor * 0.999999}).count() == 5
 
 
 def test_nan_amount_is_missing_and_nan_coordinate_is_filled(spark):
@@ -174,12 +172,11 @@ def test_restatement_winner_rules(spark):
 
 
 def test_rank_all_matches_a_full_sort(spark):
-    import random
-
     rng = random.Random(5)
-    rows = [(rng.randint(0, 40), f"k{i:05d}") for i in range(3000)]
-    df = spark.createDataFrame(rows, "total_fraud int, category string").repartition(5)
+    # A column besides the sort keys keeps Spark from sharing one shuffle between the branches.
+    rows = [(rng.randint(0, 40), f"k{i:05d}", rng.random()) for i in range(5000)]
+    df = spark.createDataFrame(rows, "total_fraud int, category string, extra double").repartition(5)
     ranked = metrics.rank_all(df, [F.col("total_fraud").desc(), F.col("category").asc()], partitions=6)
-    got = sorted((r.position, r.total_fraud, r.category) for r in ranked.collect())
+    got = sorted((r.position, r.total_fraud, r.category, r.extra) for r in ranked.collect())
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
-    assert got == [(i + 1, a, b) for i, (a, b) in enumerate(want)]
+    assert got == [(i + 1, *row) for i, row in enumerate(want)]
