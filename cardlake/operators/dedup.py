@@ -1,8 +1,8 @@
 """One row per key, chosen by an explicit order, with partial aggregation.
 
 The survivor of each key is the minimum of a sortable struct, computed with
-``groupBy(key).agg(min(struct))``.  That is a hash aggregate with map-side
-combining: a key repeated many times collapses inside each task before the
+``groupBy(key).agg(min(struct))``.  Spark sorts and combines the rows of each task
+first: a key repeated many times collapses inside each task before the
 shuffle, so even a very hot key never concentrates its rows in one task.
 Rows whose key is NULL are never merged; each forms its own group.
 """

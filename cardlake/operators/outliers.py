@@ -47,22 +47,26 @@ def within_bounds(value: Column, mean: Column, sd: Column, k: float) -> Column:
     return finite(x) & (sd.isNull() | (sd == 0) | in_range)
 
 
-def zscore_filter(df: DataFrame, thresholds: Mapping[str, float], stats_from: DataFrame | None = None) -> DataFrame:
+def taken_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_stats`` computed now, so that several readers judge by the very same bounds."""
+    stats = column_stats(df, columns)
+    return df.sparkSession.createDataFrame([stats.first()], stats.schema)
+
+
+def zscore_filter(df: DataFrame, thresholds: Mapping[str, float], stats: DataFrame | None = None) -> DataFrame:
     """Keep rows whose every rule column lies within its z-score bounds.
 
-    The statistics row is computed once over the input (or over ``stats_from``,
-    a cheaper source holding the same values of the rule columns) and attached
-    with a broadcast join against that single row, so the plan stays lazy and
+    The statistics row is computed over the input, unless ``stats`` already
+    holds it, and attached with a broadcast join against that single row, so
     the statistics are never recomputed on the result.
     """
     if not thresholds:
         return df
     columns = list(thresholds)
-    stats = column_stats(df if stats_from is None else stats_from, columns)
-    joined = df.crossJoin(F.broadcast(stats))
+    joined = df.crossJoin(F.broadcast(column_stats(df, columns) if stats is None else stats))
     keep = F.lit(True)
     for name, k in thresholds.items():
         keep = keep & within_bounds(
             F.col(name), F.col(f"mean_{name}"), F.col(f"stddev_{name}"), k
         )
-    return joined.where(keep).select(*[F.col(c) for c in df.columns])
\ No newline at end of file
+    return joined.where(keep).select(*[F.col(c) for c in df.columns])

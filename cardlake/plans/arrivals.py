@@ -25,11 +25,11 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 
 
 def with_arrival_position(landed: DataFrame) -> DataFrame:
-    """Arrival order of a landed table: file modification time, file name, row within the file."""
+    """Arrival order of a landed table: file modification time, full file path, row within the file."""
     return landed.select(
         "*",
         F.col("_metadata.file_modification_time").alias("_arrival_time"),
-        F.col("_metadata.file_name").alias("_arrival_file"),
+        F.col("_metadata.file_path").alias("_arrival_file"),
         F.col("_metadata.row_index").alias("_arrival_row"),
     )
 
@@ -78,8 +78,8 @@ def late_arrival_profile(landed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
     counted = late.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("lateness_seconds").alias("max_lateness_seconds")
     )
-    total = late.agg(F.count(F.lit(1)).alias("_all"))
-    return counted.crossJoin(F.broadcast(total)).select(
+    everything = F.sum("rows").over(Window.partitionBy())  # over one row per band
+    return counted.select(
         order.cast("int").alias("band_order"), "band", "rows",
-        (F.col("rows") / F.col("_all")).alias("share"), "max_lateness_seconds",
+        (F.col("rows") / everything).alias("share"), "max_lateness_seconds",
     )

@@ -13,6 +13,7 @@ from cardlake.operators.outliers import zscore_filter
 from cardlake.operators.publishing import default_partition_value
 from cardlake.operators.typing import type_export
 from cardlake.plans.curation import outlier_thresholds, publishable
+from cardlake.plans.materialize import materialize
 from cardlake.schema import CURATED_COLUMNS, RESTATED_AT, TYPED_COLUMNS
 from cardlake.settings import QualityRules
 
@@ -33,9 +34,9 @@ def curate_all_feeds(export: DataFrame, merged: DataFrame, rules: QualityRules |
     """Type, enrich, drop critical NULLs, one row per trans_num over both feeds, fill, z-score, publish."""
     rules = rules or QualityRules()
     rows = enrich_time_features(typed_feeds(export, merged), rules.period_mapping, rules.period_fallback)
-    rows = drop_duplicate_transactions(drop_null_critical(rows, rules.critical))
-    rows = fill_null_defaults(rows, rules.fills)
-    return publishable(zscore_filter(rows, outlier_thresholds(rules)))
+    # Written once: the outlier statistics and the filter both read the deduplicated rows.
+    rows = materialize(drop_duplicate_transactions(drop_null_critical(rows, rules.critical)), "deduplicated-feeds")
+    return publishable(zscore_filter(fill_null_defaults(rows, rules.fills), outlier_thresholds(rules)))
 
 
 def prepared_restatements(restated: DataFrame, rules: QualityRules | None = None) -> DataFrame:

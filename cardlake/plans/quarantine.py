@@ -12,13 +12,15 @@ from cardlake.settings import QualityRules
 
 
 def quarantine_rejected_rows(raw: DataFrame, rules: QualityRules | None = None,
-                             use_z_score_filter: bool = True) -> DataFrame:
+                             use_z_score_filter: bool = True, stats: DataFrame | None = None) -> DataFrame:
     """Raw rows (text as delivered) that curation does not write, with ``reason``.
 
     'critical_null' when a critical field is missing after typing, otherwise
     'outlier' when a rule column falls outside the job's z-score bounds.  The
-    statistics are the job's own: over the typed rows that pass the drop.
-    Kept rows plus quarantined rows always equal the input rows.
+    statistics are the job's own: pass the row it used as ``stats``; otherwise they
+    are taken over the typed rows that pass the drop.  Without deduplication, kept
+    rows plus quarantined rows equal the input rows; copies that deduplication
+    merges are not rejected by a rule and not listed.
     """
     rules = rules or QualityRules()
     thresholds = {n: r.threshold for n, r in rules.outliers.items()} if use_z_score_filter else {}
@@ -34,10 +36,10 @@ def quarantine_rejected_rows(raw: DataFrame, rules: QualityRules | None = None,
     rows = rows.withColumn("_critical", critical)
     reason = F.when(F.col("_critical"), F.lit("critical_null"))
     if thresholds:
-        survivors = rows.where(~F.col("_critical")).select(
-            *[F.col(f"_t_{c}").alias(c) for c in thresholds]
-        )
-        rows = rows.crossJoin(F.broadcast(column_stats(survivors, list(thresholds))))
+        if stats is None:
+            survivors = rows.where(~F.col("_critical")).select(*[F.col(f"_t_{c}").alias(c) for c in thresholds])
+            stats = column_stats(survivors, list(thresholds))
+        rows = rows.crossJoin(F.broadcast(stats))
         keep = F.lit(True)
         for name, k in thresholds.items():
             keep = keep & within_bounds(

@@ -276,7 +276,7 @@ def amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_distinct_cards_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct cards per category, exact for small categories."""
+    """Distinct cards per category from one sketch each, exact up to tens of thousands of cards."""
     return metrics.approx_distinct_cards_by_category(curated(spark, tables_dir))
 
 
@@ -312,18 +312,13 @@ def cross_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per transaction number after the critical drop; rows without a number all stay.
 
-    The number of rows removed is computed from one aggregate (rows, keyless
-    rows, distinct numbers) and logged.
+    The number of rows removed is logged, from the counts of input and result.
     """
     kept = critical_kept(spark, tables_dir)
-    counts = kept.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("trans_num").isNull()).alias("keyless"),
-        F.count_distinct("trans_num").alias("numbers"),
-    ).first()
-    removed = counts.rows - counts.keyless - counts.numbers
-    log.warning("Deduplication by trans_num removes %d of %d rows", removed, counts.rows)
-    return _dedup(kept)
+    rows = materialize(_dedup(kept), "deduplicated")
+    before = kept.count()
+    log.warning("Deduplication by trans_num removed %d of %d rows", before - rows.count(), before)
+    return rows
 
 
 def flag_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,13 +336,11 @@ def flag_multi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.flag_multi_state(deduplicated_table(spark, tables_dir))
 
 
-
-
 # --- card-level reports ---------------------------------------------------------
 
 def multi_state_card_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with two or more states, the states, their transactions and frauds."""
-    return cards.multi_state_card_list(deduplicated_table(spark, tables_dir))
+    return cards.multi_state_card_list(deduplicated(spark, tables_dir))
 
 
 def fast_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,8 +350,8 @@ def fast_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared flag: flagged rows, flagged frauds, precision and recall (filter off)."""
-    flagged, _ = curation.curate_all_rules(export_rows(spark, tables_dir), RULES, use_z_score_filter=False)
-    return cards.flag_precision_recall(flagged)
+    rows = curation.deduplicated_rows(export_rows(spark, tables_dir), RULES)
+    return cards.flag_precision_recall(curation.curate_all_rules(rows, RULES, use_z_score_filter=False))
 
 
 # --- the job with every declared rule ---------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.plans.curation import run_curation
 from cardlake.schema import curated_schema
@@ -22,7 +23,7 @@ EXPORT = "txn_export"
 MERGED = "txn_export_merged"
 RESTATED = "txn_restated"
 
-_published: dict[tuple[str, str, str], str] = {}
+_published: dict[tuple, str] = {}
 _lock = threading.Lock()
 
 
@@ -30,28 +31,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    A landed table stored as one unsplittable file is read by a single task,
-    and all typing before the first shuffle would then run on one core.  Large
-    inputs already have many partitions and pass unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def export_settings(spark: SparkSession, tables_dir: str, name: str = EXPORT, **overrides) -> JobSettings:
     """Job settings reading a landed feed and writing to a fresh shared folder."""
     values = dict(
         raw_path=table_path(tables_dir, name),
-        spread_input=True,
         output_path=fresh_folder(spark, f"curated-{name}"),
         raw_format="parquet",
     )
@@ -59,16 +46,25 @@ def export_settings(spark: SparkSession, tables_dir: str, name: str = EXPORT, **
     return JobSettings(**values)
 
 
+def _landed(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Identifies what a landed feed holds now: its folder, number of files, rows and latest change."""
+    files = spark.read.parquet(table_path(tables_dir, name)).select("_metadata.file_path", "_metadata.file_modification_time")
+    state = files.agg(
+        F.approx_count_distinct("file_path"), F.count(F.lit(1)), F.max("file_modification_time").cast("string")
+    ).first()
+    return (spark.sparkContext.applicationId, table_path(tables_dir, name), *state)
+
+
 def publish(spark: SparkSession, tables_dir: str, path: str, name: str = EXPORT) -> None:
     """Make ``path``, a standard curation of the feed, the dataset the metrics read."""
     with _lock:
-        _published[(spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)] = path
+        _published[_landed(spark, tables_dir, name)] = path
 
 
 def published_curated_path(spark: SparkSession, tables_dir: str, name: str = EXPORT) -> str:
-    """Path of the standard curated dataset of one feed, written on first use."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    """Path of the standard curated dataset of one feed, written on first use and again when the feed changes."""
     with _lock:
+        key = _landed(spark, tables_dir, name)
         if key not in _published:
             settings = export_settings(spark, tables_dir, name)
             run_curation(spark, settings, QualityRules())

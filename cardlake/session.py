@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "cardlake", master: str | None = None, **extra: str) -> SparkSession:
-    """A session with the recommended settings; the cluster's own settings win where already set."""
+    """A session with the recommended settings, which override the cluster's defaults; ``extra`` overrides both."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -86,8 +86,6 @@ class JobSettings:
 
     ``raw_format`` is ``"csv"`` for a folder of pipe-delimited exports with a
     header, or ``"parquet"`` for an export already landed as text Parquet.
-    ``spread_input`` spreads an input of fewer partitions than cores (one
-    unsplittable file, for instance) over all cores before typing.
     """
 
     raw_path: str
@@ -98,7 +96,6 @@ class JobSettings:
     use_z_score_filter: bool = True
     compression: str = "snappy"
     quarantine_path: str | None = None
-    spread_input: bool = False
 
     @classmethod
     def from_mapping(cls, config: Mapping, **overrides) -> "JobSettings":

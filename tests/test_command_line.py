@@ -2,6 +2,8 @@ import glob
 import json
 import os
 
+import pytest
+
 from cardlake.__main__ import main
 from cardlake.schema import EXPORT_COLUMNS
 
@@ -43,3 +45,25 @@ def test_stream_command_curates_arrived_files(spark, scratch):
     export_rows(spark, rows).coalesce(1).write.parquet(os.path.join(src, "a-0"))
     main(["stream", "--job", "curate", "--source", src, "--out", out, "--checkpoint", ck, "--once"])
     assert spark.read.parquet(out).count() == 3
+
+
+def test_settings_file_and_options(spark, scratch):
+    from tests.helpers import export_rows
+
+    # Export rows made up for the test.
+    rows = [dict(cc_num="4", trans_num=f"t{i}", amt="12.5", is_fraud="0", category="food", state=s) for i, s in enumerate("ab")]
+    export_rows(spark, rows).write.parquet(f"{scratch}/raw")
+    config = f"{scratch}/settings.json"
+    with open(config, "w", encoding="utf-8") as handle:
+        json.dump({"raw_data_path": f"{scratch}/raw", "raw_format": "parquet", "optimized_data_path": f"{scratch}/one", "partition_keys": ["state"]}, handle)
+    main(["curate", "--settings", config])
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/one/*=*")) == ["state=a", "state=b"]
+    main(["curate", "--settings", config, "--out", f"{scratch}/two", "--partition-keys", "category,state"])
+    assert len(glob.glob(f"{scratch}/two/category=food/state=*")) == 2
+
+
+def test_impossible_requests_are_refused(spark, scratch):
+    with pytest.raises(SystemExit):
+        main(["curate", "--raw", "somewhere"])
+    with pytest.raises(SystemExit, match="Parquet only"):
+        main(["stream", "--job", "dedup", "--source", scratch, "--out", scratch, "--checkpoint", scratch, "--format", "csv"])
