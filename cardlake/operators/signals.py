@@ -9,7 +9,7 @@ joined back, which adaptive execution splits when one card dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.schema import TS
@@ -18,6 +18,7 @@ from cardlake.schema import TS
 # more than one card-minute of rows, and the per-card carry table has at most one
 # row per active minute of the card: both bounds depend on time, not data volume.
 DEFAULT_BUCKET_SECONDS = 60
+IMPOSSIBLE_TRAVEL = "possible_fraud_impossible_travel"
 
 
 def flag_high_value(df: DataFrame, threshold: float = 10000.0, amount: str = "amt") -> DataFrame:
@@ -172,12 +173,52 @@ def flag_multi_state(df: DataFrame, card: str = "cc_num", state: str = "state")
     )
 
 
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle (haversine) distance in kilometres between two points in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * 6371.0) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def located(lat: str, lon: str) -> Column:
+    """Both coordinates are given and are numbers."""
+    both = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    return both & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon))
+
+
+def flag_impossible_travel(df: DataFrame, min_km: float = 500.0, within_seconds: int = 3600, card: str = "cc_num") -> DataFrame:
+    """possible_fraud_impossible_travel: 1 when a card turns up too far away too soon, else 0.
+
+    That is when the merchant lies more than ``min_km`` from the cardholder's
+    home and from the merchant of the card's previous located transaction, less
+    than ``within_seconds`` before.  Rows without a time or a valid position are
+    neither judged nor a predecessor.
+    """
+
+    def valid(lat: str, lon: str) -> Column:
+        return located(lat, lon) & F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+
+    point = F.struct(F.col("merch_lat").alias("lat"), F.col("merch_long").alias("long"), F.unix_seconds(TS).alias("secs"))
+    is_placed = valid("merch_lat", "merch_long") & F.col(TS).isNotNull()
+    rows = previous_value(df.withColumn("_point", F.when(is_placed, point)), "_point", card)
+    here, before = F.col("_point"), F.col("previous__point")
+    far = (
+        valid("lat", "long") & (distance_km(F.col("lat"), F.col("long"), here["lat"], here["long"]) > min_km)
+        & (distance_km(before["lat"], before["long"], here["lat"], here["long"]) > min_km)
+        & (here["secs"] - before["secs"] < within_seconds)
+    )
+    return rows.select(*df.columns, F.coalesce(far, F.lit(False)).cast("int").alias(IMPOSSIBLE_TRAVEL))
+
+
 def add_fraud_flags(df: DataFrame, rules) -> DataFrame:
-    """All three declared flags (and ``time_diff``) on the given rows."""
+    """The declared flags (and ``time_diff``) on the given rows; the travel flag only if the rules ask for it."""
     out = flag_high_value(df, rules.high_value_threshold)
     out = flag_fast_transactions(out, rules.fast_transaction_seconds)
     if rules.multi_state_check:
         out = flag_multi_state(out)
     else:
         out = out.withColumn("possible_fraud_multi_state", F.lit(0))
+    if rules.impossible_travel_check:
+        out = flag_impossible_travel(out)
     return out

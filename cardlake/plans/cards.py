@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.rates import is_fraud, round2
-from cardlake.operators.signals import DEFAULT_BUCKET_SECONDS, previous_value, split_timed, time_neighbours
+from cardlake.operators.signals import (
+    DEFAULT_BUCKET_SECONDS,
+    IMPOSSIBLE_TRAVEL,
+    distance_km,
+    located,
+    previous_value,
+    split_timed,
+    time_neighbours,
+)
 from cardlake.schema import TS
 
 
@@ -190,19 +198,6 @@ def card_velocity_features(
     return timed.join(features, [card, "_t"]).select("trans_num", card, TS, *names)
 
 
-def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle (haversine) distance in kilometres between two points in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * 6371.0) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
-
-
-def _located(lat: str, lon: str) -> Column:
-    both = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    return both & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon))
-
-
 def merchant_distance_anomalies(
     rows: DataFrame,
     min_km: float = 500.0,
@@ -218,7 +213,7 @@ def merchant_distance_anomalies(
     """
     secs = F.unix_seconds(F.col(TS))
     point = F.when(
-        _located("merch_lat", "merch_long") & F.col(TS).isNotNull(),
+        located("merch_lat", "merch_long") & F.col(TS).isNotNull(),
         F.struct(F.col("merch_lat").alias("lat"), F.col("merch_long").alias("long"), secs.alias("secs")),
     )
     with_previous = previous_value(rows.withColumn("_point", point), "_point", card)
@@ -227,7 +222,7 @@ def merchant_distance_anomalies(
     hop_km = distance_km(prev["lat"], prev["long"], F.col("merch_lat"), F.col("merch_long"))
     hop_seconds = secs - prev["secs"]
     judged = with_previous.where(
-        F.col("_point").isNotNull() & prev.isNotNull() & _located("lat", "long")
+        F.col("_point").isNotNull() & prev.isNotNull() & located("lat", "long")
     ).select(
         "trans_num", card, TS, "is_fraud",
         home_km.alias("home_km"), hop_km.alias("hop_km"), hop_seconds.cast("bigint").alias("hop_seconds"),
@@ -240,17 +235,42 @@ def merchant_distance_anomalies(
     )
 
 
+def common_purchase_points(rows: DataFrame, days: int = 30, card: str = "cc_num") -> DataFrame:
+    """Merchants by the share of their cards whose first fraud followed a visit within ``days`` days.
+
+    A merchant where many cards were used shortly before they were abused is the
+    usual trace of stolen card data; ``lift`` compares its share with that of all
+    cards.  Visits are reduced to one row per merchant and card before they are counted.
+    """
+    timed = rows.where(F.col(TS).isNotNull() & F.col(card).isNotNull())
+    per_card = timed.groupBy(card).agg(F.min(F.when(_fraud(), F.unix_seconds(TS))).alias("_first_fraud"))
+    shares = per_card.agg((F.count("_first_fraud") / F.count(F.lit(1))).alias("_share"))
+    visits = timed.select(card, F.unix_seconds(TS).alias("_secs"), F.trim("merchant").alias("merchant")).where("merchant != ''")
+    before = F.col("_first_fraud") - F.col("_secs")
+    exposed = F.coalesce((before > 0) & (before <= days * 86400), F.lit(False))
+    frauds = per_card.where(F.col("_first_fraud").isNotNull()).withColumnRenamed(card, "_card")
+    pairs = visits.join(frauds, F.col(card) == F.col("_card"), "left").groupBy("merchant", card).agg(F.max(exposed).alias("_exposed"))
+    counted = pairs.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("cards"), F.count_if(F.col("_exposed")).alias("exposed_cards")
+    ).withColumn("exposed_share", F.col("exposed_cards") / F.col("cards"))
+    return counted.crossJoin(F.broadcast(shares)).select(
+        "merchant", "cards", "exposed_cards", "exposed_share", F.try_divide("exposed_share", "_share").alias("lift")
+    )
+
+
 FLAG_NAMES = {
     "high_value": "possible_fraud_high_value",
     "fast_transactions": "possible_fraud_fast_transactions",
     "multi_state": "possible_fraud_multi_state",
+    "impossible_travel": IMPOSSIBLE_TRAVEL,
 }
 
 
 def flag_precision_recall(flagged: DataFrame) -> DataFrame:
-    """Per declared flag: flagged rows, flagged frauds, precision and recall (fractions)."""
+    """Per declared flag that the rows carry: flagged rows, flagged frauds, precision and recall (fractions)."""
+    flags = {name: column for name, column in FLAG_NAMES.items() if column in flagged.columns}
     aggs = [F.count_if(_fraud()).alias("_frauds")]
-    for name, col in FLAG_NAMES.items():
+    for name, col in flags.items():
         hit = F.col(col) == 1
         aggs.append(F.count_if(hit).alias(f"_f_{name}"))
         aggs.append(F.count_if(hit & _fraud()).alias(f"_h_{name}"))
@@ -263,6 +283,6 @@ def flag_precision_recall(flagged: DataFrame) -> DataFrame:
             F.try_divide(F.col(f"_h_{name}").cast("double"), F.col(f"_f_{name}")).alias("precision"),
             F.try_divide(F.col(f"_h_{name}").cast("double"), F.col("_frauds")).alias("recall"),
         )
-        for name in FLAG_NAMES
+        for name in flags
     ]
     return totals.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")

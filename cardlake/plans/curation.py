@@ -28,7 +28,7 @@ from cardlake.operators.nulls import (
 )
 from cardlake.operators.outliers import column_stats, taken_stats, zscore_filter
 from cardlake.operators.publishing import default_partition_value, drop_internal_columns
-from cardlake.operators.signals import add_fraud_flags
+from cardlake.operators.signals import IMPOSSIBLE_TRAVEL, add_fraud_flags
 from cardlake.operators.typing import type_export
 from cardlake.plans.materialize import materialize
 from cardlake.plans.quarantine import quarantine_rejected_rows
@@ -112,9 +112,10 @@ def run_curation(spark: SparkSession, settings: JobSettings, rules: QualityRules
     return run
 
 
-def _write_quarantine(raw: DataFrame, settings: JobSettings, rules: QualityRules, stats: DataFrame | None) -> None:
+def _write_quarantine(raw: DataFrame, settings: JobSettings, rules: QualityRules, stats: DataFrame | None,
+                      deduplicated: bool = False) -> None:
     if settings.quarantine_path:
-        rejected = quarantine_rejected_rows(raw, rules, settings.use_z_score_filter, stats)
+        rejected = quarantine_rejected_rows(raw, rules, settings.use_z_score_filter, stats, deduplicated)
         rejected.write.mode("overwrite").option("compression", settings.compression).parquet(settings.quarantine_path)
 
 
@@ -142,7 +143,7 @@ def curate_all_rules(deduplicated: DataFrame, rules: QualityRules | None = None,
         if stats is None:
             stats = column_stats(deduplicated, list(rules.outliers))
         flagged = zscore_filter(flagged, outlier_thresholds(rules), stats)
-    return publishable(flagged, partition_keys, FLAG_COLUMNS)
+    return publishable(flagged, partition_keys, (*FLAG_COLUMNS, IMPOSSIBLE_TRAVEL))
 
 
 def run_curation_all_rules(spark: SparkSession, settings: JobSettings, rules: QualityRules | None = None) -> CurationRun:
@@ -160,7 +161,7 @@ def run_curation_all_rules(spark: SparkSession, settings: JobSettings, rules: Qu
         stats = taken_stats(deduplicated, list(rules.outliers))
     curated = curate_all_rules(deduplicated, rules, settings.use_z_score_filter, settings.partition_keys, stats)
     sink_parquet_partitioned(curated, settings.output_path, settings.partition_keys, settings.compression)
-    _write_quarantine(raw, settings, rules, stats)
+    _write_quarantine(raw, settings, rules, stats, rules.drop_duplicates)
     run.audits["type_report"] = type_report_rows(raw.agg(*type_check_aggregates(raw)).first().asDict())
     for column, expected, _, failed in run.audits["type_report"]:
         if failed:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import arrivals, cards, curation, feeds, metrics, model, restatements
+from cardlake.plans import arrivals, cards, curation, directories, feeds, history, metrics, model, restatements
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
 from cardlake.plans.materialize import materialize
@@ -477,3 +477,40 @@ def restatement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_distance_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated transactions over 500 km from home and from the card's merchant of under an hour before."""
     return cards.merchant_distance_anomalies(deduplicated_table(spark, tables_dir))
+
+
+def flag_impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated rows flagged when the card could not have travelled from its previous merchant in time."""
+    return signals.flag_impossible_travel(deduplicated_table(spark, tables_dir))
+
+
+def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where cards were used in the 30 days before their first fraud, with share and lift."""
+    return cards.common_purchase_points(deduplicated_table(spark, tables_dir))
+
+
+def quarantine_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the full-rules job with a quarantine table beside the dataset and return that table."""
+    settings = export_settings(spark, tables_dir, EXPORT)
+    settings = replace(settings, quarantine_path=settings.output_path + "-quarantine")
+    curation.run_curation_all_rules(spark, settings, RULES)
+    return spark.read.parquet(settings.quarantine_path)
+
+
+# --- directories and history -------------------------------------------------------------
+
+def merchant_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One directory entry per merchant over both feeds, joining the variants of its name."""
+    return materialize(directories.merchant_master(dedup_across_feeds(spark, tables_dir)), "merchants")
+
+
+def cardholder_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per card over both feeds with its best-supported cardholder details."""
+    rows = materialize(dedup_across_feeds(spark, tables_dir), "deduplicated-feeds")
+    return materialize(directories.cardholder_master(rows), "cardholders")
+
+
+def transaction_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known version of each transaction with the time for which it was valid."""
+    export, restated = export_rows(spark, tables_dir), read_table(spark, tables_dir, RESTATED)
+    return materialize(history.transaction_version_history(export, restated, RULES), "versions")

@@ -51,6 +51,7 @@ class QualityRules:
     high_value_threshold: float = 10000.0
     fast_transaction_seconds: int = 10
     multi_state_check: bool = True
+    impossible_travel_check: bool = False
     drop_duplicates: bool = True
     period_mapping: Mapping[str, tuple[int, ...]] = field(
         default_factory=lambda: dict(DEFAULT_PERIODS)
@@ -75,6 +76,7 @@ class QualityRules:
             high_value_threshold=float(fraud.get("high_value_threshold", 10000)),
             fast_transaction_seconds=int(fraud.get("fast_transaction_time", 10)),
             multi_state_check=bool(fraud.get("multi_state_check", True)),
+            impossible_travel_check=bool(fraud.get("impossible_travel_check", False)),
             drop_duplicates=bool(v.get("duplicates", {}).get("check", True)),
             period_mapping={k: tuple(h) for k, h in mapping.items()} if mapping else dict(DEFAULT_PERIODS),
         )

@@ -11,10 +11,12 @@ from cardlake.operators.checks import (
     validate_column_types,
     validate_schema_contract,
 )
-from cardlake.operators.signals import flag_high_value, flag_multi_state
+from cardlake.operators.signals import flag_high_value, flag_impossible_travel, flag_multi_state
 from cardlake.plans import cards, metrics
 from cardlake.plans.curation import curate, run_curation, run_curation_all_rules
+from cardlake.plans.directories import cardholder_master, merchant_master
 from cardlake.plans.feeds import restated_label_changes
+from cardlake.plans.history import transaction_version_history
 from cardlake.schema import EXPORT_COLUMNS, RESTATED_COLUMNS
 from cardlake.settings import JobSettings
 from tests.helpers import export_rows
@@ -131,7 +133,7 @@ def test_all_rules_quarantine_and_stage_counts(spark, scratch):
     run = run_curation_all_rules(spark, settings)
     assert run.audits["stages"] == [("read", 19, 19), ("critical_null", 19, 17), ("deduplicate", 17, 16), ("outlier", 16, 15)]
     found = spark.read.parquet(f"{scratch}/rejected").collect()
-    assert sorted((r.trans_num, r.reason) for r in found) == [("t20", "outlier"), ("t21", "critical_null"), ("t22", "critical_null")]
+    assert sorted((r.trans_num, r.reason) for r in found) == [("t0", "duplicate"), ("t20", "outlier"), ("t21", "critical_null"), ("t22", "critical_null")]
 
 
 def test_category_is_filled_under_other_partition_keys(spark, scratch):
@@ -139,3 +141,51 @@ def test_category_is_filled_under_other_partition_keys(spark, scratch):
     run_curation(spark, JobSettings(f"{scratch}/raw", f"{scratch}/out", "parquet", partition_keys=("state",)))
     out = spark.read.parquet(f"{scratch}/out")
     assert sorted((r.category, r.state) for r in out.collect()) == [("desconhecido", "SP"), ("food", "SP")]
+
+
+def test_impossible_travel(spark):
+    sp, rio, recife = (-23.5, -46.6), (-22.9, -43.2), (-8.0, -34.9)
+    # Home is in Sao Paulo: a jump to Recife within the hour is flagged, a slow one, a near one and the way home are not.
+    visits = [("a", 0, sp), ("b", 3599, recife), ("c", 3700, sp), ("d", 8000, recife), ("e", 8001, (float("nan"), 0.0)), ("f", None, rio), ("g", 8002, (95.0, 0.0))]
+    rows = [(t, "c", None if s is None else at(s), *sp, *place) for t, s, place in visits]
+    df = spark.createDataFrame(rows, "trans_num string, cc_num string, trans_date_trans_time timestamp, lat double, long double, merch_lat double, merch_long double")
+    found = {r.trans_num: r.possible_fraud_impossible_travel for r in flag_impossible_travel(df).collect()}
+    assert found == {"a": 0, "b": 1, "c": 0, "d": 0, "e": 0, "f": 0, "g": 0}
+
+
+def test_common_purchase_points(spark):
+    month = 30 * 86400
+    rows = [("1", "x", 0, " shop "), ("2", "x", month, "mall"), ("3", "y", 0, "shop"), ("4", "y", 5, "shop"), ("5", "y", month + 6, "mall"), ("6", "z", 9, "shop"), ("7", "z", 9, None)]
+    frauds = {"2", "5"}
+    df = spark.createDataFrame([(t, c, at(s), 1.0, int(t in frauds), "SP", m) for t, c, s, m in rows], CARD)
+    found = {r.merchant: tuple(r)[1:] for r in cards.common_purchase_points(df).collect()}
+    assert found == {"shop": (3, 1, 1 / 3, 0.5), "mall": (2, 0, 0.0, 0.0)}
+
+
+def test_merchant_spellings_share_one_entry(spark):
+    rows = [("Café  Sol", "food", "1"), ("Cafe\u0301 Sol ", " Food", "2"), ("Café  Sol", "fuel", "1"), ("Cafe Sol", None, None), ("  ", "food", "1"), (None, "food", "1")]
+    found = {r.merchant_name: r for r in merchant_master(spark.createDataFrame(rows, "merchant string, category string, cc_num string")).collect()}
+    assert {n: tuple(r)[2:] for n, r in found.items()} == {"café sol": ("Café  Sol", 2, "food", 3, 2), "cafe sol": ("Cafe Sol", 1, None, 1, 0)}
+    assert len({r.merchant_id for r in found.values()}) == 2
+
+
+def test_cardholder_details_follow_most_rows(spark):
+    row = dict(cc_num="1", gender="f", first="Ana", zip="01000", dob="1980-02-30")
+    rows = [row, row | {"gender": "F ", "first": "Eva", "zip": "900"}, row | {"first": "Eva", "dob": "1981-01-01"}, dict(cc_num="2"), dict(cc_num=None, first="x")]
+    typed = export_rows(spark, rows).withColumn("zip", F.col("zip").cast("int"))
+    found = {r.cc_num: r for r in cardholder_master(typed).collect()}
+    one, two = found["1"], found["2"]
+    assert (one.gender, one["first"], one.zip, one.dob, one.transactions, one.contested) == ("F", "Eva", 1000, "1981-01-01", 3, ["first", "zip"])
+    assert (two["first"], two.zip, two.transactions, two.contested) == (None, None, 1, []) and len(found) == 2
+
+
+def test_versions_follow_each_other(spark):
+    times = [None, "2026-03-01 00:00:00", "2026-02-01 00:00:00", "2026-02-01 00:00:00"]
+    restated = [sale(1, amt=str(20 + i), is_fraud=str(int(i == 3)), restated_at=t) for i, t in enumerate(times)] + [sale(9, restated_at=times[1])]
+    history = transaction_version_history(export_rows(spark, [sale(1), sale(1), sale(2)]), export_rows(spark, restated, RESTATED_COLUMNS))
+    day = {None: None, 2: datetime.datetime(2026, 2, 1), 3: datetime.datetime(2026, 3, 1)}
+    found = sorted((r.trans_num, r.version, r.source, r.amt, r.is_current) for r in history.collect())
+    assert found == [("t1", 1, "export", 10.0, False), ("t1", 2, "restatement", 20.0, False), ("t1", 3, "restatement", 23.0, False),
+                     ("t1", 4, "restatement", 21.0, True), ("t2", 1, "export", 10.0, True), ("t9", 1, "restatement", 10.0, True)]
+    spans = {r.version: (r.valid_from, r.valid_to) for r in history.where("trans_num = 't1'").collect()}
+    assert spans == {1: (None, None), 2: (None, day[2]), 3: (day[2], day[3]), 4: (day[3], None)}
