@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.sharding import range_of, sampled_splitters
+from cardlake.llm.text import slices
 
 # Texts are compressed before they are shuffled.
 CODEC = "zstd"
@@ -61,7 +62,7 @@ def map_with_next(
     dealt = keyed.select("range", F.lit(False).alias("guest"), "id", "tie", "text").unionByName(guests)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t.as_py().encode("utf-8", "surrogatepass") for t in batch.column("text")]
             sizes = pa.array([len(t) for t in texts], pa.int64())
             packed = pa.array([pa.compress(t, codec=CODEC, asbytes=True) for t in texts], pa.binary())
@@ -70,7 +71,7 @@ def map_with_next(
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, waiting, at = [], None, None
-        for batch in batches:
+        for batch in slices(batches):
             for row in batch.to_pylist():
                 raw = pa.decompress(row["packed"], row["bytes"], codec=CODEC, asbytes=True) if row["bytes"] else b""
                 found = raw.decode("utf-8", "surrogatepass")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Texts that a task turns into Python objects at a time.
+TEXTS_AT_ONCE = 500
+
 # A word is a maximal run of characters other than the ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,6 +35,13 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, without copying them, to bound the memory of a task."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
