@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.components import connected_components
 from cardlake.llm.sketches import may_reach, sketch
-from cardlake.llm.text import each_word_hashes, mix, window_hashes
+from cardlake.llm.text import each_word_hashes, mix, slices, window_hashes
 from cardlake.plans.materialize import materialize
 
 BANDS, ROWS_PER_BAND = 32, 4
@@ -38,7 +38,7 @@ def set_key(shingles: np.ndarray) -> bytes | None:
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets((t.as_py() for t in batch.column("text")), words))
             yield pa.RecordBatch.from_arrays(
                 [

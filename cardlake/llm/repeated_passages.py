@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.text import each_word_hashes, window_hashes
+from cardlake.llm.text import each_word_hashes, slices, window_hashes
 from cardlake.plans.materialize import materialize
 
 NOTHING = hashlib.sha256(b"").hexdigest()
@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_words: in
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             raw = _raw(batch.column("text"))
             split = [t.split() for t in raw]
             found = [anchors(words, length, anchor_words) for words in each_word_hashes(raw)]
@@ -103,7 +103,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_words: in
     )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = zip(each_word_hashes(_raw(batch.column("text"))), batch.column("firsts"), batch.column("lasts"), strict=True)
             hashes, starts = [], []
             for words, firsts, lasts in rows:
@@ -132,7 +132,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_words: in
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             removed, kept = [], []
             for text, start in zip(_raw(batch.column("text")), batch.column("starts"), strict=True):
                 words = text.split()
