@@ -51,7 +51,8 @@ def may_reach(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes
     larger, smaller = (one > other).sum(1), (one < other).sum(1)
     equal = one.shape[1] - larger - smaller
     share = sizes / (sizes + other_sizes)
-    most = np.minimum(share / (1 - share), (1 - share) / share)  # reached if one set contains the other
+    # Reached if one set contains the other; a single division rounds as the threshold does.
+    most = np.minimum(sizes, other_sizes) / np.maximum(sizes, other_sizes)
     args = [x[:, None] for x in (larger, smaller, equal, share, 1 - share)]
     grid = np.linspace(0, 1, 65)[None, :] * most[:, None]
     likely = _log_likelihood(grid, *args)
