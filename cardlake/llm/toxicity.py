@@ -36,26 +36,31 @@ class SubwordClassifier:
     def __init__(self, buckets: int = 1 << 17, dimensions: int = 8, seed: int = 0):
         draw = np.random.default_rng(seed)
         self.buckets = buckets
-        self.embeddings = draw.uniform(-1, 1, (buckets, dimensions)).astype(np.float32) / dimensions
-        self.weights = np.zeros((dimensions, 2), np.float32)
+        self.embeddings = np.zeros((buckets, dimensions), np.float32)
+        self.weights = draw.uniform(-1, 1, (dimensions, 2)).astype(np.float32)
         self.bias = np.zeros(2, np.float32)
 
     def fit(
-        self, texts: list[str], labels: list[int], min_texts: int = 60, epochs: int = 6, rate: float = 0.5,
-        batch: int = 64, seed: int = 0,
+        self, texts: list[str], labels: list[int], min_texts: int = 2, epochs: int = 6, steps: int = 150,
+        rate: float = 1.5, batch: int = 64, seed: int = 0,
     ) -> SubwordClassifier:
         """Learns embeddings and softmax together, by Adagrad steps on the log loss.
 
-        Subwords in fewer than ``min_texts`` texts keep a zero vector: they say
-        nothing, where a learned vector would only remember single texts.
+        Vectors start at zero and move by smaller steps the better chance alone
+        explains in which texts a subword is.  So a rare word of one class is
+        learned from a few texts, while the many subwords without a leaning
+        cannot add up to a memory of the texts.  Those of fewer than
+        ``min_texts`` texts stay at zero.  Few texts are passed over more than
+        ``epochs`` times, until there were ``steps`` steps.
         """
         labels = np.asarray(labels, int)
         # Without evidence a text belongs to class 0.
         self.bias[:] = np.log(np.bincount(labels, minlength=2) + (2, 1))
-        held_by = np.zeros(self.buckets, int)
-        for text in texts:
-            held_by[np.unique(subwords(text, self.buckets))] += 1
-        known = np.flatnonzero(held_by >= min_texts)
+        held_by = np.zeros((2, self.buckets), int)
+        for text, label in zip(texts, labels, strict=True):
+            held_by[label, np.unique(subwords(text, self.buckets))] += 1
+        known = np.flatnonzero(held_by.sum(0) >= min_texts)
+        pace = rate * leaning(held_by[:, known], np.bincount(labels, minlength=2))[:, None]
         place = np.full(self.buckets, -1, np.int32)
         place[known] = np.arange(len(known))
         bags = []
@@ -67,7 +72,7 @@ class SubwordClassifier:
         seen, seen_top = np.full_like(vectors, 1e-8), np.full_like(self.weights, 1e-8)
         draw = np.random.default_rng(seed)
         usable = np.array([i for i, (b, _) in enumerate(bags) if len(b)], int)
-        for _ in range(epochs if len(usable) else 0):
+        for _ in range(max(epochs, -(-steps * batch // len(usable))) if len(usable) else 0):
             for chosen in np.array_split(draw.permutation(usable), max(1, len(usable) // batch)):
                 found, share = (np.concatenate([bags[i][k] for i in chosen]) for k in (0, 1))
                 lengths = np.array([len(bags[i][0]) for i in chosen])
@@ -81,7 +86,7 @@ class SubwordClassifier:
                 top = average.T @ error
                 seen += step**2
                 seen_top += top**2
-                vectors -= rate * step / np.sqrt(seen)
+                vectors -= pace * step / np.sqrt(seen)
                 self.weights -= rate * top / np.sqrt(seen_top)
                 self.bias -= rate * error.sum(0)
         self.embeddings[:] = 0
@@ -94,6 +99,17 @@ class SubwordClassifier:
         return (self.embeddings @ towards).astype(np.float32), float(self.bias[1] - self.bias[0])
 
 
+def leaning(held_by: np.ndarray, texts: np.ndarray, doubt: float = 15.0) -> np.ndarray:
+    """How far (0 to 1) chance fails to explain the texts of each class (rows) that hold each subword.
+
+    By the likelihood ratio against the shares of the classes in ``texts``;
+    a ratio statistic of ``doubt`` gives a quarter.
+    """
+    expected = held_by.sum(0) * ((texts + 1) / (texts.sum() + 2))[:, None]
+    ratio = 2 * (held_by * np.log(np.maximum(held_by, 1) / expected)).sum(0).clip(0)
+    return (ratio / (ratio + doubt)) ** 2
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(1, keepdims=True))
     return raised / raised.sum(1, keepdims=True)

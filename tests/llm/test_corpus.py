@@ -129,6 +129,16 @@ def test_toxicity_generalises_to_misspellings(spark):
     assert scores[1] > 0.5 > scores[2] and scores[3] == scores[4] < 0.5
 
 
+def test_toxic_words_of_few_texts_are_learned(spark):
+    # The rude words are made up; each is in about 13 of the 320 training texts.
+    rude = ["grumbolt", "snarkfiend", "blotterwit"]
+    rows = [(i, prose(150, i) + (f" {rude[i % 3]} {prose(20, -i)}" if i % 8 == 0 else ""), int(i % 8 == 0)) for i in range(640)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = score(labelled.where("doc_id >= 320"), train(labelled.where("doc_id < 320"))).toPandas()
+    toxic = found["label"] == 1
+    assert (found["score"] >= 0.5)[toxic].mean() > 0.9 and (found["score"] < 0.5)[~toxic].mean() > 0.98
+
+
 def test_without_labels_every_text_is_clean(spark):
     model = train(spark.createDataFrame([("a", None)], "text string, label int"))
     assert score(spark.createDataFrame([("worst",)], "text string"), model).first().score < 0.5
