@@ -92,10 +92,11 @@ class BenchmarkIndex:
             place, weights = self._weigh(found)
             if (place < 0).all():
                 continue
+            known = weights[place >= 0].sum()
             for length, least in self.least.items():
-                count = length - size + 1
-                if min(self.words, length) != size or len(found) < count:
+                if min(self.words, length) != size or known < least - 1e-9:
                     continue
+                count = min(length - size + 1, len(found))  # a shorter text is one window
                 # Only a window with enough shingles of items of its length can match one.
                 held = (place >= 0) & self.of_length[length][place]
                 shared = np.concatenate([[0.0], np.cumsum(np.where(held, weights, 0.0))])
@@ -111,7 +112,7 @@ class BenchmarkIndex:
         for item in items.tolist():
             value = similarity(self.bags[item], bag, self.weight)
             if value >= self.threshold and value > best.get(item, (0.0,))[0]:
-                best[item] = (value, start, length)
+                best[item] = (value, start, len(shingles) + min(self.words, length) - 1)
 
 
 def find_passages(
@@ -119,9 +120,9 @@ def find_passages(
 ) -> DataFrame:
     """Adds ``passages``: the benchmark items (``item_id``, ``text``) that each document repeats.
 
-    Every window of a document that is as long as an item is compared with it by
-    SimHash and then exactly, by the weighted similarity of their shingles of
-    ``words`` words, A-Z in lower case.  ``passages`` is an array of
+    Every window of a document that is as long as an item, or the whole document
+    if it is shorter, is compared with the item by SimHash and then exactly, by
+    the weighted similarity of their shingles of ``words`` words, A-Z in lower case.  ``passages`` is an array of
     ``item_id``, ``similarity``, ``first_word`` and ``words``, with the best
     window for each item of at least ``threshold``; it is empty for clean, empty and NULL texts.
 

@@ -161,7 +161,8 @@ def test_benchmark_passages_survive_small_edits(spark, benchmark):
     for parts in (5_000, 2):
         found = {r.doc_id: {m.item_id: m.first_word for m in r.passages} for r in find_passages(docs, benchmark, items_per_part=parts).collect()}
         assert found[1][1] == 50 and found[2][1] == 30 and found[8] == {3: 1}
-        assert not any(found[i] for i in (3, 4, 5, 6, 7))
+        assert found[7] == {2: 0}  # all but the last word of an item
+        assert not any(found[i] for i in (3, 4, 5, 6))
 
 
 def test_lookups_find_all_fingerprints_within_the_radius():
