@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -14,14 +15,28 @@ from cardlake.llm.text import each_word_hashes, mix, window_hashes, without
 
 BITS, BLOCKS = 256, 16
 BLOCK_BITS = BITS // BLOCKS
+# The vote for each value of a byte.
+VOTES = np.array([NormalDist().inv_cdf((value + 0.5) / 256) for value in range(256)], np.float32)
 
 
 def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """256-bit SimHash as 16 numbers of 16 bits.  The last axis runs over the shingles of a text."""
-    words = np.stack([mix(shingles + np.uint64(k)) for k in range(1, BITS // 64 + 1)], -1)
-    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=-1)
-    votes = ((2.0 * bits - 1) * weights[..., None]).sum(-2)
-    return np.packbits(votes > 0, axis=-1).view(np.uint16)
+    """256-bit SimHash as 16 numbers of 16 bits.
+
+    Votes are normally distributed: with votes of one size, a single heavy
+    shingle would turn more bits than the angle between two texts tells.
+    """
+    votes = VOTES[mix(shingles[:, None] + np.arange(1, BITS // 8 + 1, dtype=np.uint64)).view(np.uint8)]
+    return np.packbits(weights.astype(np.float32) @ votes > 0).view(np.uint16)
+
+
+def fingerprint(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """SimHash of a bag of shingles, each of which votes with the root of its total weight.
+
+    With roots, bags of a weighted Jaccard similarity s have a cosine of at least
+    2s / (1 + s), whatever the weights, so one radius fits all benchmarks.
+    """
+    distinct, first, copies = np.unique(shingles, return_index=True, return_counts=True)
+    return simhash(distinct, np.sqrt(weights[first] * copies))
 
 
 def similarity(one: Counter, other: Counter, weight: dict[int, float]) -> float:
@@ -51,7 +66,7 @@ class BenchmarkIndex:
         self.shingles = np.array(sorted(self.weight), np.uint64)
         self.weights = np.array([self.weight[int(s)] for s in self.shingles])
         self.bags = [Counter(bag.tolist()) for bag in bags]
-        self.prints = np.array([simhash(b, self._weigh(b)[1]) for b in bags], np.uint16).reshape(-1, BLOCKS)
+        self.prints = np.array([fingerprint(b, self._weigh(b)[1]) for b in bags], np.uint16).reshape(-1, BLOCKS)
         # The least weight that a matching window of each length shares with an item.
         totals = np.array([self._weigh(b)[1].sum() for b in bags])
         self.least = {int(n): threshold * totals[self.lengths == n].min() for n in np.unique(self.lengths)}
@@ -106,7 +121,7 @@ class BenchmarkIndex:
         return [(self.ids[i], *m) for i, m in sorted(best.items())]
 
     def _verify(self, shingles, weights, start, length, best) -> None:
-        items = self.within_radius(simhash(shingles, weights))
+        items = self.within_radius(fingerprint(shingles, weights))
         items = items[self.lengths[items] == length]
         bag = Counter(shingles.tolist()) if len(items) else None
         for item in items.tolist():

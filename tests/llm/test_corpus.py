@@ -14,6 +14,7 @@ from cardlake.llm import queries
 from cardlake.llm.decontamination import BenchmarkIndex, find_passages
 from cardlake.llm.mixing import mix_sources, source_targets, take_copies
 from cardlake.llm.sharding import sampled_splitters, shard_by_size
+from cardlake.llm.text import word_hashes
 from cardlake.llm.toxicity import score, train
 from cardlake.llm.warc import deduplicated_records, read_archives, resolve_revisits, write_archives
 
@@ -165,6 +166,14 @@ def test_benchmark_passages_survive_small_edits(spark, benchmark):
         assert not any(found[i] for i in (3, 4, 5, 6))
 
 
+def test_edited_passages_of_repeated_items_are_found():
+    for seed in range(20):
+        text = prose(54, seed)
+        index = BenchmarkIndex([(i, text) for i in range(10)])
+        edited = word_hashes(f"{text.rsplit(' ', 1)[0]} other")
+        assert [m[0] for m in index.matches(edited)] == list(range(10))
+
+
 def test_lookups_find_all_fingerprints_within_the_radius():
     index = BenchmarkIndex([(i, prose(30, i // 3) + f" {i}") for i in range(120)])
     for fingerprint in index.prints:
