@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import ChainMap, Counter
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import combinations
 from statistics import NormalDist
 
@@ -39,7 +40,11 @@ def fingerprint(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return simhash(distinct, np.sqrt(weights[first] * copies))
 
 
-def similarity(one: Counter, other: Counter, weight: dict[int, float]) -> float:
+def item_words(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    return each_word_hashes((t or "").encode("utf-8", "surrogatepass").lower() for t in texts)
+
+
+def similarity(one: Counter, other: Counter, weight: Mapping[int, float]) -> float:
     """Weighted Jaccard similarity of two bags of shingles; shingles without a weight count 1."""
     shared = sum(weight.get(s, 1.0) * n for s, n in (one & other).items())
     return shared / sum(weight.get(s, 1.0) * n for s, n in (one | other).items())
@@ -52,16 +57,25 @@ class BenchmarkIndex:
     does not make a match.  Two fingerprints within ``radius`` bits differ by at
     most ``radius / 16`` bits in one of the 16 blocks.  A lookup tries all such
     values of every block, so it finds all items within the radius.
+
+    If ``items`` are a part of a benchmark, ``shared`` has the sorted shingles
+    that several items of the whole benchmark hold, and by how many.
     """
 
-    def __init__(self, items: list[tuple[int, str]], words: int = 5, threshold: float = 0.8, radius: int = 63):
+    def __init__(
+        self, items: list[tuple[int, str]], words: int = 5, threshold: float = 0.8, radius: int = 63,
+        shared: tuple[np.ndarray, np.ndarray] | None = None,
+    ):
         self.words, self.threshold, self.radius = words, threshold, radius
-        hashed = zip((i for i, _ in items), each_word_hashes((t or "").encode("utf-8", "surrogatepass").lower() for _, t in items))
+        hashed = zip((i for i, _ in items), item_words(t for _, t in items))
         kept = [(i, w) for i, w in hashed if len(w)]
         self.ids = [i for i, _ in kept]
         self.lengths = np.array([len(w) for _, w in kept], int)
         bags = [window_hashes(w, min(words, len(w))) for _, w in kept]
         holders = Counter(int(s) for bag in bags for s in set(bag.tolist()))
+        self.shared = shared
+        if shared is not None:
+            holders = dict(zip(holders, self._holders(np.array(list(holders), np.uint64)).tolist(), strict=True))
         self.weight = {s: 1 / n for s, n in holders.items()}
         self.shingles = np.array(sorted(self.weight), np.uint64)
         self.weights = np.array([self.weight[int(s)] for s in self.shingles])
@@ -80,11 +94,20 @@ class BenchmarkIndex:
         flips = (c for k in range(radius // BLOCKS + 1) for c in combinations(range(BLOCK_BITS), k))
         self.flips = np.array([sum(1 << bit for bit in c) for c in flips], np.uint16)
 
+    def _holders(self, found: np.ndarray) -> np.ndarray:
+        """How many items of the whole benchmark hold each shingle, 1 for those of none."""
+        shingles, holders = self.shared
+        if not len(shingles):
+            return np.ones(len(found), int)
+        place = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
+        return np.where(shingles[place] == found, holders[place], 1)
+
     def _weigh(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each shingle among those of the items, -1 for others, and its weight."""
         place = np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)
         known = self.shingles[place] == found
-        return np.where(known, place, -1), np.where(known, self.weights[place], 1.0)
+        others = 1.0 if self.shared is None else 1 / self._holders(found)
+        return np.where(known, place, -1), np.where(known, self.weights[place], others)
 
     def within_radius(self, fingerprint: np.ndarray) -> np.ndarray:
         """Items whose fingerprints differ in at most ``radius`` bits."""
@@ -124,8 +147,11 @@ class BenchmarkIndex:
         items = self.within_radius(fingerprint(shingles, weights))
         items = items[self.lengths[items] == length]
         bag = Counter(shingles.tolist()) if len(items) else None
+        weight = self.weight
+        if self.shared is not None and len(items):
+            weight = ChainMap(dict(zip(shingles.tolist(), weights.tolist(), strict=True)), self.weight)
         for item in items.tolist():
-            value = similarity(self.bags[item], bag, self.weight)
+            value = similarity(self.bags[item], bag, weight)
             if value >= self.threshold and value > best.get(item, (0.0,))[0]:
                 best[item] = (value, start, len(shingles) + min(self.words, length) - 1)
 
@@ -142,19 +168,34 @@ def find_passages(
     window for each item of at least ``threshold``; it is empty for clean, empty and NULL texts.
 
     The benchmark is sent to the tasks in parts of ``items_per_part`` items, one
-    pass over the texts for each part, so a benchmark of any size fits.  Items
-    without words match nothing.  A column called ``passages`` is replaced.
+    pass over the texts for each part.  Shingles that several items share are
+    counted over the whole benchmark and sent with every part, so the parts do not
+    change the result.  Items without words match nothing.  A column called ``passages`` is replaced.
     """
     parts = max(1, -(-benchmark.count() // items_per_part))
     numbered = benchmark.select(F.col("item_id").cast("bigint"), F.col("text"))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    shared = _shared_shingles(numbered, words) if parts > 1 else None
     found = [
-        _matches_of(BenchmarkIndex([tuple(row) for row in numbered.where(part == k).collect()], words, threshold), text)
+        _matches_of(BenchmarkIndex([tuple(row) for row in numbered.where(part == k).collect()], words, threshold, shared=shared), text)
         for k in range(parts)
     ]
     return without(docs, "passages").withColumn("passages", F.concat(*found))
 
 
+def _shared_shingles(benchmark: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that several items hold, and by how many."""
+
+    @F.pandas_udf("array<bigint>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(window_hashes(w, max(1, min(words, len(w))))).view(np.int64) for w in item_words(texts)])
+
+    counted = benchmark.select(F.explode(shingles("text")).alias("shingle")).groupBy("shingle").count().where("count > 1").toPandas()
+    found = counted["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = found.argsort()
+    return found[order], counted["count"].to_numpy(np.int64)[order]
+
+
 def _matches_of(index: BenchmarkIndex, text: str) -> Column:
     fields = ["item_id", "similarity", "first_word", "words"]
 

@@ -166,6 +166,18 @@ def test_benchmark_passages_survive_small_edits(spark, benchmark):
         assert not any(found[i] for i in (3, 4, 5, 6))
 
 
+def test_parts_of_a_benchmark_do_not_change_similarities(spark):
+    # Items share 38 of 50 shingles in pairs; documents change a word of the shared words.
+    items = [(i, f"{prose(42, i // 2)} {prose(12, 500 + i)}") for i in range(12)]
+    docs = [(i, " ".join(["new", *text.split()[1:]])) for i, text in items] + [(100 + i, text) for i, text in items]
+    benchmark, texts = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(docs, "doc_id long, text string")
+    whole, parts = (
+        {(r.doc_id, m.item_id): m.similarity for r in find_passages(texts, benchmark, items_per_part=n).collect() for m in r.passages}
+        for n in (5_000, 3)
+    )
+    assert len(whole) >= 12 and parts == pytest.approx(whole)
+
+
 def test_edited_passages_of_repeated_items_are_found():
     for seed in range(20):
         text = prose(54, seed)
