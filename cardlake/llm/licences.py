@@ -26,6 +26,31 @@ disclaimer.
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+        published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+        version.""",
+    ]
+
+
+def _creative_commons(short: str, name: str, version: str) -> list[str]:
+    ported = {"4.0": "International", "3.0": "Unported"}[version]
+    return [
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {ported} License.",
+    ]
+
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # SPDX identifiers with the notices and texts that announce each licence.
 TEMPLATES = {
     "Apache-2.0": [
@@ -38,17 +63,18 @@ TEMPLATES = {
         _BSD_CONDITIONS + """3. Neither the name of the copyright holder nor the names of its contributors may be used to
         endorse or promote products derived from this software without specific prior written permission.""",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
+    **{f"CC-{k}-{v}": _creative_commons(k, name, v) for k, name in _CREATIVE_COMMONS.items() for v in ("3.0", "4.0")},
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+        work.""",
     ],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -66,6 +92,11 @@ TEMPLATES = {
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
         distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     ],
+    "Unlicense": [
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
+    ],
 }
 
 # Letters in lower case, digits as they are, other ASCII characters as spaces.
@@ -90,26 +121,40 @@ class LicenceMatcher:
         named = [(name, text) for name, texts in templates.items() for text in texts]
         words = each_word_hashes(normalised(text) for _, text in named)
         found = [(name, window_hashes(w, 2)) for (name, _), w in zip(named, words, strict=True)]
-        self.templates = [(name, len(b), np.unique(b), Counter(b.tolist())) for name, b in found if len(b)]
         self.known = np.unique(np.concatenate([b for _, b in found]))
+        self.templates = [(name, len(b), np.isin(self.known, b), Counter(b.tolist())) for name, b in found if len(b)]
 
     def matches(self, words: np.ndarray) -> list[tuple[str, float, int, int]]:
-        """(licence, similarity, first word, number of words) of the best passage for each licence."""
+        """(licence, similarity, first word, number of words) of the best passage for each licence.
+
+        A passage that resembles several licences counts for the one that explains most of it.
+        """
         bigrams = window_hashes(words, 2)
-        best: dict[str, tuple[float, int, int]] = {}
-        if not len(bigrams) or not (self.known[np.searchsorted(self.known[:-1], bigrams)] == bigrams).any():
+        if not len(bigrams):
             return []
-        for name, size, distinct, bag in self.templates:
-            # A text with fewer bigrams than this cannot reach the threshold, whatever it says.
-            if len(bigrams) < size * self.threshold / (2 - self.threshold):
-                continue
+        place = np.searchsorted(self.known[:-1], bigrams)
+        known = self.known[place] == bigrams
+        alike = []
+        for name, size, own, bag in self.templates:
             window = min(size, len(bigrams))
-            held = np.concatenate([[0], np.cumsum(distinct[np.searchsorted(distinct[:-1], bigrams)] == bigrams)])
+            # A text with fewer known bigrams than this cannot reach the threshold, whatever it says.
+            if 2 * min(size, known.sum()) < self.threshold * (size + window):
+                continue
+            held = np.concatenate([[0], np.cumsum(known & own[place])])
             shared = held[window:] - held[:-window]
             for start in np.flatnonzero(2 * shared >= self.threshold * (size + window)).tolist():
                 value = dice(bag, Counter(bigrams[start : start + window].tolist()))
-                if value >= self.threshold and value > best.get(name, (0.0,))[0]:
-                    best[name] = (value, start, window + 1)
+                if value >= self.threshold:
+                    # Shared bigrams less those of only one side: a longer licence wins over one that it contains.
+                    alike.append(((1.5 * value - 1) * (size + window), name, value, start, window + 1))
+        best: dict[str, tuple[float, int, int]] = {}
+        taken = np.zeros(len(words), bool)
+        for _, name, value, start, count in sorted(alike, key=lambda a: (-a[0], a[3])):
+            passage = taken[start : start + count]
+            if 2 * passage.sum() <= count:
+                passage[:] = True
+                if value > best.get(name, (0.0,))[0]:
+                    best[name] = (value, start, count)
         return [(name, *found) for name, found in sorted(best.items())]
 
 
@@ -120,7 +165,8 @@ def scan_licences(
 
     Texts are normalised to lower-case words without punctuation.  Every
     passage as long as a template is compared with it by the Dice coefficient of
-    their word bigrams; templates too long for a text are passed over.
+    their word bigrams; templates too long for a text are passed over.  One
+    passage counts for one licence only.
     ``licences`` is an array of ``licence`` (SPDX identifier), ``similarity``,
     ``first_word`` and ``words``, with the best passage for each licence of at
     least ``threshold``.  It is empty for texts without licences, empty and NULL
