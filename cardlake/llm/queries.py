@@ -18,7 +18,10 @@ from cardlake.llm.decontamination import find_passages
 from cardlake.llm.licences import scan_licences
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.neighbours import map_with_next
+from cardlake.llm.periodic_runs import collapse_runs
+from cardlake.llm.ranked_search import search_documents
 from cardlake.llm.repeated_passages import remove_repeated_passages
+from cardlake.llm.suffix_tree import score_texts
 from cardlake.llm.text import word_count
 from cardlake.workspace import fresh_folder
 
@@ -169,3 +172,31 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.resolve_revisits(warc.read_archives(spark, path)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to review what the corpus has close to it."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def language_scores(spark: SparkSession, folder: str, held_out_fold: int = 1, folds: int = 5) -> DataFrame:
+    """Log probability of each document, by word frequencies and by contexts; the fold ``held_out`` was kept from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out_fold, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return score_texts(docs).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """For each document the number of periodic runs, the longest one, and hashes of all runs and of the text without repeats."""
+    found = collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["period"].alias("of"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"), F.col("longest.length"), F.col("longest.of").alias("period"),
+        F.expr("1000 * longest.length DIV longest.of").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,15 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iter
             yield batch.slice(start, rows)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, and for each the number of its text; NULL has none."""
+    pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    text_of = np.repeat(np.arange(len(pieces)), pc.list_value_length(pieces).to_numpy())
+    words = pieces.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), text_of[filled.to_numpy(zero_copy_only=False)]
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
