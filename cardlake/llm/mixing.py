@@ -54,6 +54,7 @@ def mix_sources(
     seed: int = 0,
     rows_per_run: int = 2_000,
     offsets: int = 32,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
 
@@ -67,21 +68,25 @@ def mix_sources(
 
     A source of any size is spread over runs of about ``rows_per_run`` rows;
     only totals per run and per source cross tasks.  Offsets and order depend
-    on ``seed`` and the rows alone, so reruns agree.
+    on ``seed`` and the columns in ``order`` (all, unless named), so reruns agree.
 
     NULL is a source of its own.  A NULL size counts as 0.  In a source without
     any words every document is taken once.  Equal rows are told apart only by
     their place in the order.  Columns of the same names are replaced.
     """
-    docs = without(docs, "source_size", "target", "copies")
-    words = F.coalesce(F.col(size), F.lit(0))
+    kept = without(docs, "source_size", "target", "copies")
+    # The columns of the caller stay in one struct, apart from those added here.
+    docs = kept.select(
+        F.struct("*").alias("row"), "source", F.coalesce(F.col(size), F.lit(0)).alias("size"),
+        row_hash(kept.select(*order) if order else kept).alias("_hash"),
+    )
+    words = F.col("size")
     totals = docs.groupBy("source").agg(F.sum(words).alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     runs_in_source = totals.select(
         F.col("source").alias("_source"), F.ceil(F.col("_rows") / rows_per_run).alias("_runs")
     )
     placed = (
-        docs.withColumn("_hash", row_hash(docs))
-        .join(runs_in_source, F.col("source").eqNullSafe(F.col("_source")))
+        docs.join(runs_in_source, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_run", F.pmod(F.xxhash64("_hash", F.lit(seed)), F.col("_runs")))
         .drop("_runs", "_source")
     )
@@ -116,7 +121,7 @@ def mix_sources(
     return (
         summed.join(chosen, F.col("source").eqNullSafe(F.col("_chosen_for")))
         .withColumn("copies", copies(F.col("_offset")).cast("int"))
-        .select(*[f"`{c}`" for c in docs.columns], "source_size", "target", "copies")
+        .select("row.*", "source_size", "target", "copies")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -71,12 +73,13 @@ def shard_by_size(
     group: str = "text_crc32",
     ranges_per_shard: int = 8,
     seed: int = 0,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
     Rows are ordered by a key whose upper half is the hash in ``group`` and
-    whose lower half spreads the rows of a group: members of a group lie side
-    by side, yet a group of any size can be cut.  Sampled splitters
+    whose lower half spreads the rows of a group by the columns in ``order`` (all,
+    unless named): members of a group lie side by side, yet a group of any size can be cut.  Sampled splitters
     range-partition the rows; the exact sizes of the ranges, summed along the
     order, then give the shard boundaries, so total sizes differ by about one row.
 
@@ -85,15 +88,18 @@ def shard_by_size(
     range cross tasks.  A NULL group counts as 0 and a NULL size as 0; equal
     rows are interchangeable.  Columns of the same names are replaced.
     """
-    docs = without(docs, "shard", "slot")
+    kept = without(docs, "shard", "slot")
+    # The columns of the caller stay in one struct, apart from those added here.
+    docs = kept.select(
+        F.struct("*").alias("row"), F.coalesce(F.col(group), F.lit(0)).cast("bigint").alias("_group"),
+        F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("_size"),
+        row_hash(kept.select(*order) if order else kept).alias("_hash"),
+    )
     # 32 bits of the group above 31 bits of the row.
-    key = F.shiftleft(F.coalesce(F.col(group), F.lit(0)).cast("bigint") - F.lit(1 << 31), 31) + F.pmod(
+    key = F.shiftleft(F.col("_group") - F.lit(1 << 31), 31) + F.pmod(
         F.col("_hash"), F.lit(1 << 31)
     )
-    keyed = (
-        docs.withColumn("_hash", row_hash(docs))
-        .withColumns({"_key": key, "_size": F.coalesce(F.col(size), F.lit(0)).cast("bigint")})
-    )
+    keyed = docs.withColumn("_key", key)
     splitters = sampled_splitters(keyed.select("_key", "_hash", "_size"), shards * ranges_per_shard, seed=seed)
     ranged = keyed.withColumn("_range", range_of(splitters))
 
@@ -130,5 +136,5 @@ def shard_by_size(
         sharded.withColumn("_place", F.row_number().over(in_part))
         .join(F.broadcast(parts), (F.col("shard") == F.col("_part_shard")) & (F.col("_range") == F.col("_part_range")))
         .withColumn("slot", (F.col("_before") + F.col("_place") - 1).cast("bigint"))
-        .select(*[f"`{c}`" for c in docs.columns], "shard", "slot")
+        .select("row.*", "shard", "slot")
     )

@@ -220,3 +220,14 @@ def test_queries_return_a_row_for_each_document(spark, small_tables):
     documents = spark.read.parquet(f"{small_tables}/documents.parquet").count()
     for query in (queries.toxic_documents, queries.document_secrets, queries.document_fingerprints, queries.mixed_sources, queries.document_shards):
         assert query(spark, small_tables).count() == documents
+
+
+def test_columns_of_the_caller_pass_through_mix_and_shards(spark):
+    names = ["row", "_hash", "_run", "_runs", "_place", "_source", "_from", "_to", "_before", "_at", "_offset", "_chosen_for",
+             "_key", "_size", "_range", "_end", "_start", "_total", "_group", "_before", "number", "content"]
+    names = list(dict.fromkeys(names))
+    docs = spark.createDataFrame([(i, f"s{i % 2}", i % 7, i) for i in range(60)], "doc_id long, source string, size int, text_crc32 long")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for found in (mix_sources(docs), shard_by_size(docs, 3)):
+        assert found.columns[: len(docs.columns)] == docs.columns
+        assert sorted(found.select(*docs.columns).collect()) == sorted(docs.collect())
