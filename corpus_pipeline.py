@@ -47,17 +47,34 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return find_passages(docs, benchmark).where(F.size("passages") == 0).drop("passages")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number each (``number``, ``doc``), written once, so that every read agrees on the numbers.
+
+    Stages that only weigh sizes work on narrow rows and meet the texts once, by number.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = docs.withColumn("_words", word_count("text"))
-    return take_copies(mix_sources(sized, size="_words")).select(*docs.columns)
+    numbered = _numbered(docs)
+    content = F.xxhash64("doc.doc_id", "doc.text").alias("content")
+    sizes = materialize(numbered.select("number", "doc.source", word_count("doc.text").alias("size"), content), "sizes")
+    copies = mix_sources(sizes, order=["content"]).where("copies > 0").select("number", "copies")
+    return take_copies(numbered.join(copies, "number")).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the shard and the slot where they belong; shards have nearly the same number of bytes."""
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.withColumns({"_bytes": F.octet_length(text) + 16, "_group": F.crc32(text.cast("binary"))})
-    return shard_by_size(sized, SHARDS, size="_bytes", group="_group").drop("_bytes", "_group")
+    numbered = _numbered(docs)
+    text = F.coalesce("doc.text", F.lit(""))
+    sizes = materialize(numbered.select(
+        "number", (F.octet_length(text) + 16).alias("size"), F.crc32(text.cast("binary")).alias("group"),
+        F.xxhash64("doc.doc_id", "doc.text").alias("content"),
+    ), "sizes")
+    places = shard_by_size(sizes, SHARDS, group="group", order=["content"]).select("number", "shard", "slot")
+    kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return numbered.join(places, "number").select(*[F.col("doc")[name].alias(name) for name in kept], "shard", "slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
