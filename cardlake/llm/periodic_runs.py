@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.text import split_words
+from cardlake.llm.text import portions, split_words
 
-# Characters of text that a task compresses together; a longer text is alone.
-CHARS_AT_ONCE = 4_000_000
+# Bytes of text that a task compresses together; a longer text is alone.
+BYTES_AT_ONCE = 4_000_000
 # Pairs of places that are compared at a time.
 PAIRS_AT_ONCE = 500_000
 
@@ -166,18 +166,6 @@ def _smallest_periods(runs: np.ndarray) -> np.ndarray:
     return runs[new]
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``CHARS_AT_ONCE`` bytes of text at most, or of one row."""
-    for batch in batches:
-        held = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            before = held[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(held, before + CHARS_AT_ONCE, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def collapse_runs(docs: DataFrame, least: int = 12) -> DataFrame:
     """The periodic runs of each row of ``docs`` (``doc_id``, ``text``), and its text without their repeats.
 
@@ -195,7 +183,7 @@ def collapse_runs(docs: DataFrame, least: int = 12) -> DataFrame:
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
+        for batch in portions(batches, BYTES_AT_ONCE):
             words, text_of = split_words(batch.column("text"))
             bounds = np.searchsorted(text_of, np.arange(batch.num_rows + 1))
             runs = find_runs(words.dictionary_encode().indices.to_numpy(), np.diff(bounds), least)

@@ -43,6 +43,18 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iter
             yield batch.slice(start, rows)
 
 
+def portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``text`` at most, or of one row with a longer text."""
+    for batch in batches:
+        held = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = held[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(held, before + most, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in order, and for each the number of its text; NULL has none."""
     pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
