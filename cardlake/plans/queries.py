@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import arrivals, cards, curation, directories, feeds, history, metrics, model, restatements
+from cardlake.plans import arrivals, cards, curation, directories, feeds, history, metrics, model, restatements, sharing
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
 from cardlake.plans.materialize import materialize
@@ -514,3 +514,17 @@ def transaction_version_history(spark: SparkSession, tables_dir: str) -> DataFra
     """Every known version of each transaction with the time for which it was valid."""
     export, restated = export_rows(spark, tables_dir), read_table(spark, tables_dir, RESTATED)
     return materialize(history.transaction_version_history(export, restated, RULES), "versions")
+
+
+def fraud_figures_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud figures of each month as known at every month's end, to see how far corrections move them."""
+    unnumbered = deduplicated(spark, tables_dir).where(F.col("trans_num").isNull())
+    return history.fraud_figures_as_known(transaction_version_history(spark, tables_dir), unnumbered)
+
+
+# --- sharing ---------------------------------------------------------------------------------
+
+def publish_pseudonymised_transactions(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Write the curated transactions without identifiers as a dataset of its own, and return it read back."""
+    shared = sharing.pseudonymised_transactions(curated(spark, tables_dir), key)
+    return materialize(shared, "shared-transactions")
