@@ -10,6 +10,8 @@ from cardlake.functions.unicode import composed
 from cardlake.plans.materialize import materialize
 
 CARDHOLDER_COLUMNS = ("ssn", "first", "last", "gender", "street", "city", "state", "zip", "job", "dob")
+# Added to a 32-bit number, it leaves none below zero.
+ABOVE_ZERO = 1 << 31
 
 
 def _most_frequent(value: str, count: str = "n") -> Column:
@@ -55,8 +57,10 @@ def cardholder_master(rows: DataFrame) -> DataFrame:
     """
     rows = rows.where(F.col("cc_num").isNotNull())
     values = F.array(*[
-        # Numbers are padded, so that they sort as text.
-        F.struct(F.lit(c).alias("column"), (F.lpad(F.col(c).cast("string"), 10, "0") if c == "zip" else F.col(c)).alias("value"))
+        # Numbers are moved above zero and padded, so that they sort as text.
+        F.struct(F.lit(c).alias("column"), (
+            F.lpad((F.col(c).cast("bigint") + ABOVE_ZERO).cast("string"), 10, "0") if c == "zip" else F.col(c)
+        ).alias("value"))
         for c in CARDHOLDER_COLUMNS
     ])
     counted = rows.select("cc_num", F.inline(values)).where(F.col("value").isNotNull()).groupBy(
@@ -75,7 +79,7 @@ def cardholder_master(rows: DataFrame) -> DataFrame:
         )
     )
     cards = rows.groupBy("cc_num").agg(F.count(F.lit(1)).alias("transactions"))
-    details = [F.col(c).cast("int") if c == "zip" else F.col(c) for c in CARDHOLDER_COLUMNS]
+    details = [(F.col(c).cast("bigint") - ABOVE_ZERO).cast("int").alias(c) if c == "zip" else F.col(c) for c in CARDHOLDER_COLUMNS]
     return cards.join(best, "cc_num", "left").select(
         "cc_num", *details, "transactions", F.coalesce("contested", F.array().cast("array<string>")).alias("contested")
     )

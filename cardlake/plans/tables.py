@@ -46,12 +46,16 @@ def export_settings(spark: SparkSession, tables_dir: str, name: str = EXPORT, **
     return JobSettings(**values)
 
 
+def landed_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Path, bytes and time of the files of a landed feed; none of them is opened."""
+    files = spark.read.format("binaryFile").load(table_path(tables_dir, name))
+    return files.select("path", "length", "modificationTime")
+
+
 def _landed(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    """Identifies what a landed feed holds now: its folder, number of files, rows and latest change."""
-    files = spark.read.parquet(table_path(tables_dir, name)).select("_metadata.file_path", "_metadata.file_modification_time")
-    state = files.agg(
-        F.approx_count_distinct("file_path"), F.count(F.lit(1)), F.max("file_modification_time").cast("string")
-    ).first()
+    """Identifies what a landed feed holds now: its folder, the number of files, their bytes and a sum over all of them."""
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20)")
+    state = landed_files(spark, tables_dir, name).agg(F.count(F.lit(1)), F.sum("length"), F.sum(each)).first()
     return (spark.sparkContext.applicationId, table_path(tables_dir, name), *state)
 
 
