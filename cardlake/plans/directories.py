@@ -20,6 +20,11 @@ def _most_frequent(value: str, count: str = "n") -> Column:
     return F.min(F.when(F.col(value).isNotNull(), order))["v"]
 
 
+def merchant_name(merchant: Column) -> Column:
+    """The text that all spellings of a merchant share: composed, in lower case, with single inner spaces."""
+    return F.lower(F.regexp_replace(F.trim(composed(merchant)), " +", " "))
+
+
 def merchant_master(rows: DataFrame) -> DataFrame:
     """One entry per merchant over the spelling variants of its name.
 
@@ -29,10 +34,9 @@ def merchant_master(rows: DataFrame) -> DataFrame:
     those counts are normalised and read by the three reports.
     """
     counted = rows.where(F.col("merchant").isNotNull()).groupBy("merchant", "category", "cc_num").agg(F.count(F.lit(1)).alias("n"))
-    name = F.lower(F.regexp_replace(F.trim(composed(F.col("merchant"))), " +", " "))
     category = F.nullif(F.trim(F.lower("category")), F.lit(""))
     named = materialize(
-        counted.select(name.alias("merchant_name"), "merchant", category.alias("category"), "cc_num", "n").where("merchant_name != ''"),
+        counted.select(merchant_name(F.col("merchant")).alias("merchant_name"), "merchant", category.alias("category"), "cc_num", "n").where("merchant_name != ''"),
         "merchant-visits",
     )
     texts = named.groupBy("merchant_name", "merchant").agg(F.sum("n").alias("n")).groupBy("merchant_name").agg(

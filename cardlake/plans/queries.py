@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import arrivals, cards, curation, directories, feeds, history, metrics, model, restatements, sharing
+from cardlake.plans import arrivals, cards, curation, directories, feeds, history, metrics, misspellings, model, restatements, rings, sharing
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
 from cardlake.plans.materialize import materialize
@@ -504,6 +504,16 @@ def merchant_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(directories.merchant_master(dedup_across_feeds(spark, tables_dir)), "merchants")
 
 
+def merchant_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of merchant names a few letters apart, to review and merge entries of the directory."""
+    return misspellings.similar_names(merchant_master(spark, tables_dir))
+
+
+def card_merchant_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of cards and merchants tied together by fraud."""
+    return rings.card_merchant_rings(deduplicated(spark, tables_dir))
+
+
 def cardholder_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per card over both feeds with its best-supported cardholder details."""
     rows = materialize(dedup_across_feeds(spark, tables_dir), "deduplicated-feeds")
