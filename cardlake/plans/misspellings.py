@@ -50,28 +50,31 @@ def similar_names(merchants: DataFrame, most: int = 2, letters_per_edit: int = 5
 
     def rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch.column("merchant_name"):
+            for number, name in zip(batch.column("number"), batch.column("merchant_name").to_pylist(), strict=True):
                 # The other name may be longer by as many letters as are allowed.
-                allowed = min(most, (len(name.as_py()) + most) // letters_per_edit)
+                allowed = min(most, (len(name) + most) // letters_per_edit)
                 if allowed:
-                    hashes = shortened_hashes(name.as_py(), allowed)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.repeat(name, len(hashes))], names=["rest", "name"])
+                    hashes = shortened_hashes(name, allowed)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.repeat(number, len(hashes))], names=["rest", "number"])
 
-    names = materialize(merchants.where("merchant_name IS NOT NULL").select("merchant_name", "transactions"), "merchant-names")
-    keyed = materialize(names.mapInArrow(rests, "rest long, name string"), "name-rests")
+    # Names may be long, so numbers stand for them until they meet.
+    numbered = merchants.where("merchant_name IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("number"), "merchant_name", "transactions"
+    )
+    names = materialize(numbered, "merchant-names")
+    keyed = materialize(names.select("number", "merchant_name").mapInArrow(rests, "rest long, number long"), "name-rests")
     shared = materialize(keyed.groupBy("rest").count().where("count > 1").select("rest"), "shared-rests")
     meeting = materialize(keyed.join(shared, "rest"), "meeting-names")
-    other = meeting.select("rest", F.col("name").alias("other"))
-    pairs = meeting.join(other, "rest").where("name < other").select("name", "other").distinct()
+    pairs = meeting.join(meeting.select("rest", F.col("number").alias("second")), "rest").where("number < second")
+    compared = pairs.select("number", "second").distinct().join(
+        names.select("number", F.col("merchant_name").alias("name"), F.col("transactions").alias("n")), "number"
+    ).join(names.select(F.col("number").alias("second"), F.col("merchant_name").alias("other"), F.col("transactions").alias("m")), "second")
     longer = F.greatest(F.char_length("name"), F.char_length("other"))
     distance = F.levenshtein("name", "other", most)
-    near = pairs.withColumn("distance", distance).where((F.col("distance") > 0) & (F.col("distance") * letters_per_edit <= longer))
-    counted = near.join(names.select(F.col("merchant_name").alias("name"), F.col("transactions").alias("n")), "name").join(
-        names.select(F.col("merchant_name").alias("other"), F.col("transactions").alias("m")), "other"
-    )
+    near = compared.withColumn("distance", distance).where((F.col("distance") > 0) & (F.col("distance") * letters_per_edit <= longer))
     # With equal numbers the greater name counts as misspelt.
-    first = F.col("n") < F.col("m")
-    return counted.select(
+    first = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("name") > F.col("other")))
+    return near.select(
         F.when(first, F.col("name")).otherwise(F.col("other")).alias("misspelling"),
         F.when(first, F.col("other")).otherwise(F.col("name")).alias("merchant_name"),
         "distance",
