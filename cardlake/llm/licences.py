@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -99,6 +100,8 @@ TEMPLATES = {
     ],
 }
 
+# Identifiers that end in a version.
+VERSIONED = re.compile(r"-\d+\.\d+$")
 # Letters in lower case, digits as they are, other ASCII characters as spaces.
 _NORMAL = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
@@ -118,16 +121,27 @@ class LicenceMatcher:
 
     def __init__(self, templates: dict[str, list[str]], threshold: float):
         self.threshold = threshold
-        named = [(name, text) for name, texts in templates.items() for text in texts]
+        named = [
+            (name, text) for name, texts in templates.items() for text in [*texts, f"SPDX-License-Identifier: {name}"]
+        ]
         words = each_word_hashes(normalised(text) for _, text in named)
         found = [(name, window_hashes(w, 2)) for (name, _), w in zip(named, words, strict=True)]
         self.known = np.unique(np.concatenate([b for _, b in found]))
-        self.templates = [(name, len(b), np.isin(self.known, b), Counter(b.tolist())) for name, b in found if len(b)]
+        # The bigrams that end in a number state the version, if the licence has one.
+        versions = [
+            {b for b, word in zip(bigrams.tolist(), normalised(text).split()[1:], strict=True) if word.isdigit()} if VERSIONED.search(name) else set()
+            for (name, text), (_, bigrams) in zip(named, found, strict=True)
+        ]
+        self.templates = [
+            (name, len(b), np.isin(self.known, b), Counter(b.tolist()), version)
+            for (name, b), version in zip(found, versions, strict=True) if len(b)
+        ]
 
     def matches(self, words: np.ndarray) -> list[tuple[str, float, int, int]]:
         """(licence, similarity, first word, number of words) of the best passage for each licence.
 
-        A passage that resembles several licences counts for the one that explains most of it.
+        A passage that resembles several licences counts for the one that explains most of it, and
+        for none if it states another version than that one.
         """
         bigrams = window_hashes(words, 2)
         if not len(bigrams):
@@ -135,7 +149,7 @@ class LicenceMatcher:
         place = np.searchsorted(self.known[:-1], bigrams)
         known = self.known[place] == bigrams
         alike = []
-        for name, size, own, bag in self.templates:
+        for name, size, own, bag, version in self.templates:
             window = min(size, len(bigrams))
             # A text with fewer known bigrams than this cannot reach the threshold, whatever it says.
             if 2 * min(size, known.sum()) < self.threshold * (size + window):
@@ -146,14 +160,15 @@ class LicenceMatcher:
                 value = dice(bag, Counter(bigrams[start : start + window].tolist()))
                 if value >= self.threshold:
                     # Shared bigrams less those of only one side: a longer licence wins over one that it contains.
-                    alike.append(((1.5 * value - 1) * (size + window), name, value, start, window + 1))
+                    alike.append(((1.5 * value - 1) * (size + window), name, value, start, window + 1, version))
         best: dict[str, tuple[float, int, int]] = {}
         taken = np.zeros(len(words), bool)
-        for _, name, value, start, count in sorted(alike, key=lambda a: (-a[0], a[3])):
+        for _, name, value, start, count, version in sorted(alike, key=lambda a: (-a[0], a[3])):
             passage = taken[start : start + count]
             if 2 * passage.sum() <= count:
                 passage[:] = True
-                if value > best.get(name, (0.0,))[0]:
+                stated = version <= set(bigrams[start : start + count - 1].tolist())
+                if stated and value > best.get(name, (0.0,))[0]:
                     best[name] = (value, start, count)
         return [(name, *found) for name, found in sorted(best.items())]
 
@@ -166,7 +181,8 @@ def scan_licences(
     Texts are normalised to lower-case words without punctuation.  Every
     passage as long as a template is compared with it by the Dice coefficient of
     their word bigrams; templates too long for a text are passed over.  One
-    passage counts for one licence only.
+    passage counts for one licence only.  The version must be the same, so a notice
+    of a version without a template is not reported.
     ``licences`` is an array of ``licence`` (SPDX identifier), ``similarity``,
     ``first_word`` and ``words``, with the best passage for each licence of at
     least ``threshold``.  It is empty for texts without licences, empty and NULL
