@@ -3,8 +3,8 @@
 A single fleet card may carry a large share of all rows, so no signal puts all
 of a card's rows into one task.  Per-card ordering is done per (card, minute)
 and stitched across minute edges through a per-bucket table with one row per
-active card-minute; per-card facts come from partially aggregated tables
-joined back, which adaptive execution splits when one card dominates.
+active card-minute; per-card facts come from aggregated tables that are written
+before they are joined back, so that adaptive execution can split a dominant card.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.plans.materialize import materialize
 from cardlake.schema import TS
 
+EARTH_RADIUS_KM = 6371.0
+
 # Width of the time buckets that split a card's rows.  No window group then holds
 # more than one card-minute of rows, and the per-card carry table has at most one
 # row per active minute of the card: both bounds depend on time, not data volume.
@@ -79,10 +82,11 @@ def previous_value(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_prev", F.last(column, ignorenulls=True).over(before))
+    # Minutes without a value have rows too, which take theirs from the minutes before.
+    valued = F.when(F.col(column).isNotNull(), card_order_key(df, card, tie))
     per_bucket = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(card, "_bucket")
-        .agg(F.max_by(F.col(column), card_order_key(df, card, tie)).alias("_bucket_last"))
+        rows.groupBy(card, "_bucket")
+        .agg(F.max_by(F.col(column), valued).alias("_bucket_last"))
         .withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(
             Window.partitionBy(card).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         ))
@@ -164,8 +168,12 @@ def multi_state_cards(df: DataFrame, card: str = "cc_num", state: str = "state")
 
 
 def flag_multi_state(df: DataFrame, card: str = "cc_num", state: str = "state") -> DataFrame:
-    """possible_fraud_multi_state: 1 on every row of a card seen with two or more states."""
-    cards = multi_state_cards(df, card, state)
+    """possible_fraud_multi_state: 1 on every row of a card seen with two or more states.
+
+    Spark cannot split a hot key of a join whose other side is an aggregate on that
+    key, so the cards are written first.
+    """
+    cards = materialize(multi_state_cards(df, card, state), "multi-state-cards")
     joined = df.join(cards, on=card, how="left")
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -178,7 +186,7 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * 6371.0) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
 def located(lat: str, lon: str) -> Column:
@@ -187,6 +195,11 @@ def located(lat: str, lon: str) -> Column:
     return both & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon))
 
 
+def valid_position(lat: str, lon: str) -> Column:
+    """Both coordinates are given and lie on the globe."""
+    return located(lat, lon) & F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+
+
 def flag_impossible_travel(df: DataFrame, min_km: float = 500.0, within_seconds: int = 3600, card: str = "cc_num") -> DataFrame:
     """possible_fraud_impossible_travel: 1 when a card turns up too far away too soon, else 0.
 
@@ -196,15 +209,12 @@ def flag_impossible_travel(df: DataFrame, min_km: float = 500.0, within_seconds:
     neither judged nor a predecessor.
     """
 
-    def valid(lat: str, lon: str) -> Column:
-        return located(lat, lon) & F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
-
     point = F.struct(F.col("merch_lat").alias("lat"), F.col("merch_long").alias("long"), F.unix_seconds(TS).alias("secs"))
-    is_placed = valid("merch_lat", "merch_long") & F.col(TS).isNotNull()
+    is_placed = valid_position("merch_lat", "merch_long") & F.col(TS).isNotNull()
     rows = previous_value(df.withColumn("_point", F.when(is_placed, point)), "_point", card)
     here, before = F.col("_point"), F.col("previous__point")
     far = (
-        valid("lat", "long") & (distance_km(F.col("lat"), F.col("long"), here["lat"], here["long"]) > min_km)
+        valid_position("lat", "long") & (distance_km(F.col("lat"), F.col("long"), here["lat"], here["long"]) > min_km)
         & (distance_km(before["lat"], before["long"], here["lat"], here["long"]) > min_km)
         & (here["secs"] - before["secs"] < within_seconds)
     )

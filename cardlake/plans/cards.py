@@ -15,6 +15,7 @@ from cardlake.operators.signals import (
     split_timed,
     time_neighbours,
 )
+from cardlake.plans.materialize import materialize
 from cardlake.schema import TS
 
 
@@ -248,7 +249,8 @@ def common_purchase_points(rows: DataFrame, days: int = 30, card: str = "cc_num"
     visits = timed.select(card, F.unix_seconds(TS).alias("_secs"), F.trim("merchant").alias("merchant")).where("merchant != ''")
     before = F.col("_first_fraud") - F.col("_secs")
     exposed = F.coalesce((before > 0) & (before <= days * 86400), F.lit(False))
-    frauds = per_card.where(F.col("_first_fraud").isNotNull()).withColumnRenamed(card, "_card")
+    # Written first: Spark cannot split a hot card of a join with an aggregate on cards.
+    frauds = materialize(per_card.where(F.col("_first_fraud").isNotNull()).withColumnRenamed(card, "_card"), "first-frauds")
     pairs = visits.join(frauds, F.col(card) == F.col("_card"), "left").groupBy("merchant", card).agg(F.max(exposed).alias("_exposed"))
     counted = pairs.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("cards"), F.count_if(F.col("_exposed")).alias("exposed_cards")

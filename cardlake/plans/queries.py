@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import checks, enrich, nulls, outliers, publishing, signals, typing
 from cardlake.operators.dedup import drop_duplicate_transactions as _dedup
-from cardlake.plans import arrivals, cards, curation, directories, feeds, history, metrics, misspellings, model, restatements, rings, sharing, shifts
+from cardlake.plans import arrivals, cards, curation, directories, feeds, history, hotspots, metrics, misspellings, model, restatements, rings, sharing, shifts
 from cardlake.plans.curation import apply_quality_rules as _apply_rules
 from cardlake.plans.curation import run_curation
 from cardlake.plans.materialize import materialize
@@ -514,6 +514,11 @@ def category_fraud_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.category_fraud_shifts(curated(spark, tables_dir))
 
 
+def merchant_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places around which fraud hits several cards at twice the usual rate or more."""
+    return hotspots.merchant_hotspots(deduplicated_table(spark, tables_dir))
+
+
 def card_merchant_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of cards and merchants tied together by fraud."""
     return rings.card_merchant_rings(deduplicated(spark, tables_dir))

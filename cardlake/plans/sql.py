@@ -499,3 +499,18 @@ MERCHANT_DISTANCE_ANOMALIES_SQL = (
     f"SELECT trans_num, cc_num, trans_date_trans_time, {_round2('home_km')} AS home_km, {_round2('hop_km')} AS hop_km, "
     "hop_seconds, is_fraud FROM j WHERE home_km > 500 AND hop_km > 500 AND hop_seconds < 3600"
 )
+
+
+# Compares every place with every transaction.
+MERCHANT_HOTSPOTS_SQL = (
+    f"WITH {_DEDUP_CTE}, t AS (SELECT merch_lat AS lat, merch_long AS long, cc_num, is_fraud FROM dedup "
+    "WHERE merch_lat BETWEEN -90 AND 90 AND merch_long BETWEEN -180 AND 180), "
+    "p AS (SELECT DISTINCT CAST(floor(10 * lat) AS INTEGER) AS lat_cell, CAST(floor(10 * long) AS INTEGER) AS long_cell "
+    "FROM t WHERE is_fraud = 1), "
+    "s AS (SELECT lat_cell, long_cell, CAST(count(*) AS BIGINT) AS transactions, "
+    "CAST(count_if(coalesce(is_fraud = 1, false)) AS BIGINT) AS frauds, "
+    "CAST(count(DISTINCT CASE WHEN is_fraud = 1 THEN cc_num END) AS BIGINT) AS fraud_cards "
+    f"FROM p JOIN t ON {_km('(p.lat_cell + 0.5) / 10', '(p.long_cell + 0.5) / 10', 't.lat', 't.long')} <= 25 GROUP BY ALL) "
+    "SELECT s.* FROM s, (SELECT count(*) AS n, count_if(is_fraud = 1) AS f FROM t) "
+    "WHERE fraud_cards >= 3 AND frauds * n >= 2 * f * transactions"
+)

@@ -71,6 +71,7 @@ PAIRS = {
     "merchant_category_drift": "MERCHANT_CATEGORY_DRIFT_SQL",
     "daily_card_spend_outliers": "DAILY_CARD_SPEND_OUTLIERS_SQL",
     "merchant_distance_anomalies": "MERCHANT_DISTANCE_ANOMALIES_SQL",
+    "merchant_hotspots": "MERCHANT_HOTSPOTS_SQL",
 }
 
 

@@ -3,8 +3,9 @@
 import datetime
 import random
 
+from pyspark.sql import functions as F
 
-from cardlake.operators.signals import flag_fast_transactions, flag_multi_state
+from cardlake.operators.signals import flag_fast_transactions, flag_multi_state, previous_value
 from cardlake.plans.cards import fast_burst_sessions, multi_state_card_list
 
 
@@ -99,3 +100,36 @@ def test_previous_state_matches_direct_computation(spark):
                 last = row.state
     assert got == sorted(want)
     assert len(want) > 10
+
+
+def test_previous_value_reaches_rows_without_one(spark):
+    # States and times are made up for the test; the later rows carry no state.
+    start = datetime.datetime(2026, 1, 1)
+    rows = [(f"t{i}", "c1", start + datetime.timedelta(minutes=5 * i), 1.0, 0, s) for i, s in enumerate([None, "SP", None, None, "RJ"])]
+    got = previous_value(spark.createDataFrame(rows, SCHEMA), "state").collect()
+    assert {r.trans_num: r.previous_state for r in got} == {"t0": None, "t1": None, "t2": "SP", "t3": "SP", "t4": "SP"}
+
+
+def test_a_dominant_card_is_split_over_tasks(spark):
+    # Cards are made up for the test; half of the rows belong to one of them.
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, 'HOT', concat('c', id)) AS cc_num", "IF(id % 4 = 0, 'SP', 'RJ') AS state", "sha2(string(id), 256) AS trans_num"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # A single card is too few for a side that is shuffled, so others have two states as well.
+        several = rows.unionByName(rows.where("cc_num != 'HOT'").withColumn("state", F.lit("MG")))
+        flagged = flag_multi_state(several)
+        assert flagged.where("possible_fraud_multi_state = 0").count() == 0
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
