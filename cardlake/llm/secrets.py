@@ -45,12 +45,17 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX_DIGITS.finditer(text)]
     known = sorted((start, end) for start, _, end, _ in found)
+    # Both lists are in order, so one walk along them finds what is covered.
+    passed, covered_to = 0, 0
     for m in RANDOM_LOOKING.finditer(text):
         value = m[0]
+        while passed < len(known) and known[passed][0] < m.end():
+            covered_to = max(covered_to, known[passed][1])
+            passed += 1
         if (
-            any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+            covered_to <= m.start()
+            and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
             and _bits_per_character(value) >= MIN_BITS_PER_CHARACTER
-            and not any(start < m.end() and m.start() < end for start, end in known)
         ):
             found.append((m.start(), 3, m.end(), value))
     return sorted(found)
@@ -102,10 +107,12 @@ def scan_secrets(
         "secret-candidates",
     )
     spans = found.select("row", "owner", "repository", F.inline("found"))
-    holders = (
+    # Written first: Spark cannot split a value that very many texts hold in a join with an aggregate on values.
+    holders = materialize(
         spans.select("hashes", "owner", "repository").distinct().groupBy("hashes")
         .agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-        .withColumnRenamed("hashes", "held")
+        .withColumnRenamed("hashes", "held"),
+        "secret-holders",
     )
     live = F.col("owners") < example_owners
     kind = F.get(F.array(*[F.lit(k) for k in KINDS]), F.col("kinds"))
