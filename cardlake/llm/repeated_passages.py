@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cardlake.llm.text import each_word_hashes, slices, window_hashes
 from cardlake.plans.materialize import materialize
 
+# Of the second half of a window's hash.
+SECOND_BASE = 0xD6E8FEB86659FD93
 NOTHING = hashlib.sha256(b"").hexdigest()
 
 
@@ -53,10 +55,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_words: in
        stands for it from here on.
     2. Each text sends its anchors (see ``anchors``), a tenth of its words.
        Windows can only repeat if their anchors do.
-    3. Texts with repeated anchors send the hashes of the windows there, and
-       get back those that were sent more than once.
+    3. Texts with repeated anchors send the 128-bit hashes of the windows there,
+       and get back those that were sent more than once.
 
-    Counts are partial aggregates and joins are split by adaptive execution, so
+    Counts are partial aggregates.  They are written before they are joined back, since
+    adaptive execution splits a frequent key only of a join without an aggregate on it; so
     a passage in every third document stays spread over tasks.  A NULL text is
     empty.  Rows with equal ``doc_id`` are told apart by their texts.
     """
@@ -85,12 +88,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_words: in
         describe,
         "doc_id long, key long, bytes int, n_words long, sha256 string, anchors array<long>, firsts array<int>, lasts array<int>",
     ), "anchors")
-    copies = described.groupBy("key", "bytes").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"))
+    copies = materialize(
+        described.groupBy("key", "bytes").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id")), "text-copies"
+    )
     counted = described.join(copies, ["key", "bytes"])
     standing = counted.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
         "doc_id", "key", "bytes", F.inline(F.arrays_zip("anchors", "firsts", "lasts"))
     )
-    common = standing.groupBy("anchors").count().where("count > 1").select(F.col("anchors").alias("common"))
+    common = materialize(
+        standing.groupBy("anchors").count().where("count > 1").select(F.col("anchors").alias("common")), "common-anchors"
+    )
     suspects = (
         standing.join(common, F.col("anchors") == F.col("common"), "left_semi")
         .groupBy("doc_id", "key", "bytes").agg(F.collect_list(F.struct("firsts", "lasts")).alias("ranges"))
@@ -105,29 +112,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_words: in
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = zip(each_word_hashes(_raw(batch.column("text"))), batch.column("firsts"), batch.column("lasts"), strict=True)
-            hashes, starts = [], []
+            hashes, seconds, starts = [], [], []
             for words, firsts, lasts in rows:
                 edges = np.zeros(len(words) + 1, int)
                 np.add.at(edges, firsts.values.to_numpy(), 1)
                 np.add.at(edges, lasts.values.to_numpy() + 1, -1)
                 start = np.flatnonzero(np.cumsum(edges) > 0)
                 hashes.append(window_hashes(words, length)[start])
+                seconds.append(window_hashes(words, length, SECOND_BASE)[start])
                 starts.append(start)
             owner = pa.array(np.repeat(np.arange(len(starts)), [len(s) for s in starts]))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key").take(owner), batch.column("bytes").take(owner),
-                    pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int32)),
+                    pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(seconds).view(np.int64)),
+                    pa.array(np.concatenate(starts).astype(np.int32)),
                 ],
-                names=["key", "bytes", "window", "start"],
+                names=["key", "bytes", "window", "second", "start"],
             )
 
     sent = candidates.select("key", "bytes", "text", "firsts", "lasts").mapInArrow(
-        windows, "key long, bytes int, window long, start int"
+        windows, "key long, bytes int, window long, second long, start int"
     )
-    repeated = sent.groupBy("window").count().where("count > 1").select(F.col("window").alias("repeated"))
+    repeated = materialize(sent.groupBy("window", "second").count().where("count > 1").drop("count"), "repeated-windows")
     starts = (
-        sent.join(repeated, F.col("window") == F.col("repeated"), "left_semi")
+        sent.join(repeated, ["window", "second"], "left_semi")
         .groupBy("key", "bytes").agg(F.collect_list("start").alias("starts"))
     )
 

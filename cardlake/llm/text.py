@@ -122,12 +122,15 @@ def word_hashes(text: str | bytes | None) -> np.ndarray:
     return next(each_word_hashes([text]))
 
 
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """64-bit hash of each run of ``length`` consecutive words; empty if there are fewer words."""
+def window_hashes(words: np.ndarray, length: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    """64-bit hash of each run of ``length`` consecutive words; empty if there are fewer words.
+
+    Hashes with another odd ``base`` are independent of these, so two together tell 128 bits apart.
+    """
     count = len(words) - length + 1
     if count < 1:
         return np.array([], np.uint64)
     hashes = np.zeros(count, np.uint64)
     for offset in range(length):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + count]
+        hashes = hashes * np.uint64(base) + words[offset : offset + count]
     return mix(hashes)
