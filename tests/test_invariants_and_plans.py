@@ -66,3 +66,9 @@ def test_metric_scans_prune_columns_and_partitions(spark, small_tables):
     assert "ReadSchema: struct<amt:double,is_fraud:int>" in summary_plan.replace(" ", "").replace("ReadSchema:", "ReadSchema: ")
     drill = _plan(queries.category_fraud_drilldown(spark, small_tables))
     assert "PartitionFilters: [isnotnull(category" in drill and "online_retail" in drill
+
+
+def test_quarantine_orders_only_rows_of_repeated_transactions(spark, small_tables):
+    plan = _plan(quarantine_rejected_rows(read_table(spark, small_tables, EXPORT), deduplicated=True))
+    assert "LeftSemi" in plan[plan.index("Window"):]
+    assert "LeftAnti" in plan
