@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.operators.dedup import drop_duplicate_transactions, latest_restatement
+from cardlake.operators.dedup import drop_duplicate_transactions, latest_restatement, split_repeated
 from cardlake.operators.enrich import enrich_time_features, period_from_mapping
 from cardlake.operators.nulls import apply_null_policy, drop_null_critical, fill_null_defaults, null_drop_audit
 from cardlake.operators.outliers import column_mean_stddev, zscore_filter
@@ -154,6 +154,16 @@ def test_duplicates_keep_earliest_and_all_null_keys(spark):
     assert got == [("", 4.0), ("", 4.0), ("k", 2.0)]
 
 
+def test_rows_with_a_number_of_their_own_are_set_apart(spark):
+    rows = [("a", 1.0), ("b", 2.0), ("b", 3.0), (None, 4.0), (None, 4.0), ("c", 5.0)]
+    df = spark.createDataFrame(rows, "trans_num string, amt double")
+    parts = [sorted(r.amt for r in part.collect()) for part in split_repeated(df, "trans_num")]
+    assert parts == [[1.0, 4.0, 4.0, 5.0], [2.0, 3.0]]
+    # With more repeated numbers than are sent to every task, all rows with a number are compared.
+    parts = [sorted(r.amt for r in part.collect()) for part in split_repeated(df, "trans_num", most_sent=0)]
+    assert parts == [[4.0, 4.0], [1.0, 2.0, 3.0, 5.0]]
+
+
 def test_duplicate_ties_use_remaining_columns(spark):
     t = datetime.datetime(2026, 1, 1)
     rows = [("k", t, 9.0, None), ("k", t, 1.0, "z"), ("k", t, 1.0, "a"), ("k", t, 1.0, None)]
