@@ -3,6 +3,10 @@
 The tree predicts the next symbol from the longest run of preceding symbols that it
 has kept as a context.  Frequent words are symbols of their own; all other words
 share a symbol for each last byte, and are told apart by their counts.
+
+The tree covers every context of the corpus and grows with it, so it is never in one
+place.  The few most frequent contexts are its trunk, which every task has.  Each branch
+off the trunk is counted and grown by one task, which also gets the tokens to score there.
 """
 
 from __future__ import annotations
@@ -17,18 +21,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.text import portions, split_words
+from cardlake.llm.text import mix, portions, split_words
 from cardlake.plans.materialize import materialize
 from cardlake.workspace import fresh_folder
 
-# Least share of all tokens for a word that is a symbol, a context, and a symbol after a context.
-# They bound the tree: there are at most 10,000 such words, and per depth 100,000 contexts and 1,000,000 entries.
-WORD_SHARE, CONTEXT_SHARE, ENTRY_SHARE = 1e-4, 1e-5, 1e-6
+# Least share of all tokens for a word that is a symbol of its own, and for a context of the trunk.
+# There are at most 10,000 such words and, per depth, 1,000 such contexts.  A branch has a smaller share of the tokens.
+WORD_SHARE, TRUNK_SHARE = 1e-4, 1e-3
 DEPTH = 3
 DISCOUNT = 0.5
 # A symbol takes 14 bits, so a context of three symbols and the next one fit in 64.
 BITS = 14
 END = 0
+# Stands where a text has no symbol, before its beginning.
+NONE = (1 << BITS) - 1
+# Most tokens, about, whose branches are grown together; a smaller corpus is dealt to up to ``TASKS`` groups of a least size.
+# A text has a partial score from each group that its tokens are in, so from no more groups than it has tokens.
+TOKENS_AT_ONCE, LEAST_TOKENS, TASKS = 3_000_000, 100_000, 64
 # Bytes of text whose words are looked up together, and that a task turns into arrays at a time.
 BLOCK_BYTES, BYTES_AT_ONCE = 16 << 20, 4 << 20
 
@@ -71,6 +80,21 @@ def contexts(sequence: np.ndarray, before: np.ndarray, depth: int) -> tuple[np.n
     return places, key
 
 
+def with_contexts(sequence: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Each symbol of the sequence but the first as an entry: the ``DEPTH`` symbols before it and itself, in one number."""
+    entries = np.zeros(len(before), np.int64)
+    for back in range(DEPTH, 0, -1):
+        symbols = np.full(len(before), NONE)
+        symbols[back - 1 :] = sequence[: max(0, len(before) + 1 - back)]
+        entries = entries << BITS | np.where(before >= back, symbols, NONE)
+    return entries << BITS | sequence[1:]
+
+
+def latest(entries: np.ndarray, symbols: int) -> np.ndarray:
+    """The entries cut to their last ``symbols`` symbols."""
+    return entries & ((1 << BITS * symbols) - 1)
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys are among the sorted ones, and where."""
     place = np.minimum(np.searchsorted(sorted_keys, keys), max(0, len(sorted_keys) - 1))
@@ -90,26 +114,34 @@ class SuffixTree:
 
     def probabilities(self, sequence: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Probability of each symbol of the sequence but the first, from its longest context in the tree."""
-        found = self.root[sequence[1:]]
+        return self.of_entries(with_contexts(sequence, before))
+
+    def of_entries(self, whole: np.ndarray) -> np.ndarray:
+        """Probability of the last symbol of each entry after the ``DEPTH`` symbols before it."""
+        found = self.root[latest(whole, 1)]
         for depth, (keys, weights, entries, own) in enumerate(self.levels, 1):
-            places, key = contexts(sequence, before, depth)
-            kept, at = find(keys, key)
-            places, key, at = places[kept], key[kept], at[kept]
-            known, entry = find(entries, key << BITS | sequence[places + 1])
-            found[places] *= weights[at]
+            part = latest(whole, depth + 1)
+            kept, at = find(keys, part >> BITS)
+            places = np.flatnonzero(kept)
+            known, entry = find(entries, part[places])
+            found[places] *= weights[at[places]]
             found[places[known]] += own[entry[known]]
         return found
 
 
-def grow_tree(root: np.ndarray, counted: list[tuple[np.ndarray, ...]]) -> SuffixTree:
+def grow_tree(
+    root: np.ndarray, counted: list[tuple[np.ndarray, ...]], total: int | None = None, trunk: float = math.inf
+) -> SuffixTree:
     """The tree over contexts whose next symbols differ enough from what the shorter context predicts.
 
     ``counted`` has for each depth contexts with their counts, and entries with theirs, both sorted.
     A context is kept if the gain in log likelihood of its counts over the shorter context exceeds
     half the logarithm of all tokens for each entry, or if a longer context is kept.
+    Contexts that occur at least ``trunk`` times are always kept.  ``total`` is the number of
+    all tokens, where ``counted`` has only some branches.
     """
     levels, passed = [], []
-    total = max(2, int(counted[0][1].sum())) if counted else 2
+    total = max(2, int(counted[0][1].sum()) if total is None and counted else total or 0)
     for keys, sizes, entries, counts in counted:
         depth = len(levels) + 1
         _, of = find(keys, entries >> BITS)
@@ -129,7 +161,7 @@ def grow_tree(root: np.ndarray, counted: list[tuple[np.ndarray, ...]]) -> Suffix
         rest = sizes - np.bincount(of, counts, len(keys))
         expected = np.maximum(1 - np.bincount(of, shorter, len(keys)), 1e-12)
         gain += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / sizes / expected), 0)
-        passed.append(gain > 0.5 * math.log(total) * np.bincount(of, minlength=len(keys)))
+        passed.append((gain > 0.5 * math.log(total) * np.bincount(of, minlength=len(keys))) | (sizes >= trunk))
         levels.append((keys, weights, entries, own))
     for depth in range(len(levels), 0, -1):
         keys, weights, entries, own = levels[depth - 1]
@@ -143,21 +175,23 @@ def grow_tree(root: np.ndarray, counted: list[tuple[np.ndarray, ...]]) -> Suffix
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:
-    """The documents with A-Z in lower case, in blocks of about ``BLOCK_BYTES`` of text."""
+    """The documents with A-Z in lower case, in blocks of about ``BLOCK_BYTES`` of text, each with a ``row`` number of its own."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+        before = rows = 0
         for batch in batches:
             text = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
             held = before + np.cumsum(pc.binary_length(text).to_numpy().astype(np.int64))
             block = (TaskContext.get().partitionId() << 32) + held // BLOCK_BYTES
-            before = int(held[-1]) if len(held) else before
+            row = (TaskContext.get().partitionId() << 32) + rows + np.arange(len(text))
+            before, rows = int(held[-1]) if len(held) else before, rows + len(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block), batch.column("doc_id"), batch.column("learn"), text], ["block", "doc_id", "learn", "text"]
+                [pa.array(block), pa.array(row), batch.column("doc_id"), batch.column("learn"), text],
+                ["block", "row", "doc_id", "learn", "text"],
             )
 
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("learn", F.lit(False)).alias("learn"), "text").mapInArrow(
-        cut, "block long, doc_id long, learn boolean, text string"
+        cut, "block long, row long, doc_id long, learn boolean, text string"
     )
 
 
@@ -207,26 +241,96 @@ def _sorted(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
-def _learn(blocks: DataFrame, symbols: Symbols, tokens: int) -> SuffixTree:
-    """Counts contexts over all documents to learn from, one depth after the other, and grows the tree."""
+def _count_trunk(blocks: DataFrame, symbols: Symbols, tokens: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """How often each symbol follows another, and for each depth the contexts of the trunk with all symbols that follow them."""
     counted, allowed = [], None
     root = np.zeros(symbols.count)
     for depth in range(1, DEPTH + 1):
-        entries = materialize(_count_entries(blocks, symbols, depth, allowed), "contexts")
+        entries = materialize(_count_entries(blocks, symbols, depth, allowed), "contexts", free_shuffles=True)
         if depth == 1:
             # Every token follows one symbol at least.
-            followed = _sorted(entries.groupBy(F.col("entry").bitwiseAND((1 << BITS) - 1).alias("symbol")).agg(F.sum("n")))
+            followed = _sorted(entries.groupBy(F.col("entry").bitwiseAND(NONE).alias("symbol")).agg(F.sum("n")))
             root[followed[0]] = followed[1]
-        sizes = _sorted(
-            entries.groupBy(F.shiftright("entry", BITS).alias("context")).agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= CONTEXT_SHARE * tokens)
-        )
-        frequent = _sorted(entries.where(F.col("n") >= ENTRY_SHARE * tokens).select("entry", "n"))
-        of_context = find(sizes[0], frequent[0] >> BITS)[0]
-        counted.append((*sizes, frequent[0][of_context], frequent[1][of_context]))
-        # A frequent context with a frequent next symbol is a context of the next depth.
-        allowed = frequent[0][frequent[1] >= CONTEXT_SHARE * tokens]
-    return grow_tree((root + 0.5) / (root.sum() + 0.5 * symbols.count), counted)
+        context = F.shiftright("entry", BITS).alias("context")
+        frequent = entries.groupBy(context).agg(F.sum("n").alias("size")).where(F.col("size") >= TRUNK_SHARE * tokens)
+        sizes = _sorted(frequent)
+        of_trunk = _sorted(entries.select("entry", "n", context).join(F.broadcast(frequent), "context").select("entry", "n"))
+        counted.append((*sizes, *of_trunk))
+        # A frequent context with a frequent next symbol may be a context of the trunk at the next depth.
+        allowed = of_trunk[0][of_trunk[1] >= TRUNK_SHARE * tokens]
+    return root, counted
+
+
+def branches(entries: np.ndarray, trunk: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The shortest context of each entry that is not in the trunk; entries without one are dealt out in turn."""
+    branch = np.arange(len(entries))
+    undecided = np.ones(len(entries), bool)
+    for depth, (keys, *_) in enumerate(trunk, 1):
+        context = latest(entries >> BITS, depth)
+        undecided &= context >> BITS * (depth - 1) != NONE
+        off = undecided & ~find(keys, context)[0]
+        branch[off] = context[off]
+        undecided &= ~off
+    return branch
+
+
+def with_trunk(entries: np.ndarray, counts: np.ndarray, trunk: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]:
+    """The counted contexts and entries of the trunk and, from whole ``entries``, those of their branches, for each depth."""
+    counted = []
+    for depth, (keys, sizes, known, followed) in enumerate(trunk, 1):
+        context = latest(entries >> BITS, depth)
+        off = (context >> BITS * (depth - 1) != NONE) & ~find(keys, context)[0]
+        part, of = np.unique(latest(entries[off], depth + 1), return_inverse=True)
+        n = np.bincount(of, counts[off], len(part)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part >> BITS, prepend=-1))
+        own_sizes = np.add.reduceat(n, starts) if len(starts) else n
+        all_keys, all_entries = np.concatenate([keys, part[starts] >> BITS]), np.concatenate([known, part])
+        by_key, by_entry = np.argsort(all_keys, kind="stable"), np.argsort(all_entries, kind="stable")
+        counted.append((
+            all_keys[by_key], np.concatenate([sizes, own_sizes])[by_key],
+            all_entries[by_entry], np.concatenate([followed, n])[by_entry],
+        ))
+    return counted
+
+
+def _context_scores(blocks: DataFrame, symbols: Symbols, tokens: int, all_tokens: int) -> DataFrame:
+    """For each ``row`` the log probability of its symbols, each after its longest context in the tree over all contexts."""
+    root, trunk = _count_trunk(blocks, symbols, tokens)
+    root = (root + 0.5) / (root.sum() + 0.5 * symbols.count)
+    groups = 1 + max(all_tokens // TOKENS_AT_ONCE, min(TASKS - 1, all_tokens // LEAST_TOKENS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 2 * BYTES_AT_ONCE):
+            words, text_of = split_words(batch.column("text"))
+            sequence, before = with_ends(symbols.of(words), text_of, batch.num_rows)
+            entries = with_contexts(sequence, before)
+            of = np.repeat(np.arange(batch.num_rows), np.bincount(text_of, minlength=batch.num_rows) + 1)
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)[of]
+            # Entries to learn from and others apart, for each group of branches.
+            part = (mix(branches(entries, trunk).astype(np.uint64)) % np.uint64(groups)).astype(np.int64) * 2 + learn
+            order = np.argsort(part, kind="stable")
+            part, entries, rows = part[order], entries[order], batch.column("row").to_numpy()[of[order]]
+            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+            pieces = list(zip(cuts[:-1], cuts[1:], strict=True))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part[cuts[:-1]] >> 1), pa.array(part[cuts[:-1]] & 1 == 1),
+                pa.array([entries[a:b].tobytes() for a, b in pieces], pa.binary()),
+                pa.array([rows[a:b].tobytes() for a, b in pieces], pa.binary()),
+            ], ["branches", "learn", "entries", "rows"])
+
+    def score(dealt: pa.Table) -> pa.Table:
+        pieces = dealt.column("entries").to_pylist()
+        learn = np.repeat(dealt.column("learn").to_numpy(), [len(p) // 8 for p in pieces])
+        whole, of = np.unique(np.frombuffer(b"".join(pieces), np.int64), return_inverse=True)
+        counts = np.bincount(of[learn], minlength=len(whole))
+        learned = counts > 0
+        tree = grow_tree(root, with_trunk(whole[learned], counts[learned], trunk), tokens, TRUNK_SHARE * tokens)
+        likely = np.log10(tree.of_entries(whole))[of]
+        rows, at = np.unique(np.frombuffer(b"".join(dealt.column("rows").to_pylist()), np.int64), return_inverse=True)
+        return pa.table({"row": rows, "likely": np.bincount(at, likely, len(rows))})
+
+    dealt = blocks.select("row", "learn", "text").mapInArrow(deal, "branches long, learn boolean, entries binary, rows binary")
+    return dealt.groupBy("branches").applyInArrow(score, "row long, likely double").groupBy("row").agg(F.sum("likely").alias("likely"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -239,10 +343,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` (each token by its own frequency, half an occurrence added) and
     ``score`` (each token after the longest context that the suffix tree has for it).
 
-    The tree and the frequent words are bounded by the shares above, whatever the
-    size of the corpus, and go to every task.  The counts of all words grow with the
-    corpus.  They are never in one place: documents are cut into blocks, and the
-    words of a block meet their counts in a join and then the documents of the block.
+    The trunk of the tree and the frequent words are bounded by the shares above, whatever
+    the size of the corpus, and go to every task.  The branches and the counts of all words
+    grow with the corpus.  They are never in one place: the tokens of a branch meet in one
+    task; documents are cut into blocks, and the words of a block meet their counts in a
+    join and then the documents of the block.
 
     A NULL text is empty and is one end; a NULL ``learn`` is false.  Rows may repeat.
     Without anything to learn from, all symbols are equally likely and ``n_known`` is 0.
@@ -251,7 +356,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     _in_blocks(docs).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
     block_words = materialize(_block_words(blocks), "block-words")
-    vocabulary = materialize(block_words.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "vocabulary")
+    vocabulary = materialize(block_words.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "vocabulary", free_shuffles=True)
     texts = blocks.where("learn").count()
     words, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, kinds = words + texts, kinds + (texts > 0)
@@ -261,7 +366,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     held, different = np.zeros(256), np.zeros(256)
     for last, count, words in rare.groupBy(F.expr("right(hex(word), 2)").alias("last")).agg(F.sum("count"), F.count(F.lit(1))).collect():
         held[int(last, 16)], different[int(last, 16)] = count, words
-    tree = _learn(blocks, symbols, tokens)
     # Logarithm of what the counts of a word are divided by: those of its symbol.
     shared = np.concatenate([np.full(1 + len(symbols.frequent), np.nan), np.log10(held + 0.5 * (different + 1))])
     everything = math.log10(tokens + 0.5 * (kinds + 1))
@@ -274,20 +378,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in portions(docs.to_batches(), BYTES_AT_ONCE):
             words, text_of = split_words(batch.column("text"))
             word = pc.index_in(words, names).to_numpy()
-            sequence, before = with_ends(symbol_of[word], text_of, batch.num_rows)
             rows = batch.num_rows
             n_tokens = np.bincount(text_of, minlength=rows) + 1
-            of = np.repeat(np.arange(rows), n_tokens)
-            likely = np.bincount(of, np.log10(tree.probabilities(sequence, before)), rows) + np.bincount(text_of, within[word], rows)
             base = np.bincount(text_of, log_counts[word], rows) + math.log10(texts + 0.5) - everything * n_tokens
             parts.append(pa.table({
-                "doc_id": batch.column("doc_id"), "learn": batch.column("learn"), "n_tokens": n_tokens,
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "learn": batch.column("learn"), "n_tokens": n_tokens,
                 "n_known": np.bincount(text_of, counts[word] > 0, rows).astype(np.int64) + (texts > 0),
-                "train_tokens": np.full(rows, tokens), "base_score": base, "score": likely,
+                "train_tokens": np.full(rows, tokens), "base_score": base, "within": np.bincount(text_of, within[word], rows),
             }))
         return pa.concat_tables(parts)
 
     looked_up = block_words.select("block", "word").join(vocabulary, "word", "left")
-    return blocks.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(
-        score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    by_words = materialize(blocks.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(
+        score, "row long, doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, within double"
+    ), "word-scores", free_shuffles=True)
+    all_tokens = by_words.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    return by_words.join(_context_scores(blocks, symbols, tokens, all_tokens), "row").select(
+        "doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", (F.col("within") + F.col("likely")).alias("score")
     )

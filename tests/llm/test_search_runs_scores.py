@@ -168,6 +168,20 @@ def test_scores_count_words_and_learn_from_context(spark):
     assert all(r.score <= 0 for r in found)
 
 
+def test_scores_learn_from_contexts_that_occur_twice(spark, monkeypatch):
+    draw = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    passage = " ".join(draw.choices(vocabulary, k=60))
+    rows = [(i, " ".join(draw.choices(vocabulary, k=1000)), True) for i in range(300)]
+    rows += [(300, passage, True), (301, passage, True), (302, passage, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r for r in score_texts(docs).collect()}
+    assert found[302].score > 0.2 * found[302].base_score
+    # The scores don't depend on how the contexts are dealt to tasks.
+    monkeypatch.setattr(suffix_tree, "LEAST_TOKENS", 30_000)
+    assert {r.doc_id: r.score for r in score_texts(docs).collect()} == pytest.approx({i: r.score for i, r in found.items()})
+
+
 def test_scores_without_anything_to_learn_from(spark):
     schema = "doc_id long, text string, learn boolean"
     assert score_texts(spark.createDataFrame([], schema)).collect() == []
